@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.fields import split_trimmed
 
 SPACE = " "
-NON_WORD = "[^A-Za-z0-9_]"
+NON_WORD = "[^A-Za-z0-9_]+"
 
 
 def space_tokens(text):
