@@ -15,9 +15,10 @@ from tessera.functions.ip import ipv6_to_hex, is_ipv6_candidate
 from tessera.operators.iplookup import locate_ipv6
 from tessera.operators.tiles import add_distance, assign_tiles
 from tessera.plans.adlog_sql import LOG_FIELDS_CTE, quadkey_sql
-from tessera.plans.locate import ENRICHED_COLUMNS, enriched, locate, location_counts, quarantine
+from tessera.plans.locate import ENRICHED_COLUMNS, enriched, locate, location_counts
 from tessera.sources.ad_log import delimited_scan
-from tessera.sources.ranges import ip6_ranges_scan, ip_ranges_scan
+from tessera.session import fresh_path, join_path
+from tessera.sources.ranges import ip6_ranges_rejected, ip6_ranges_scan, ip_ranges_scan
 from tessera.sources.tables import read_table
 
 
@@ -127,7 +128,10 @@ FROM located_all"""
 
 
 def ad_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quarantine(_log(spark, base_dir), valid_ip_ranges(spark, base_dir))
+    """Write the unlocatable records to their own table and return it."""
+    from tessera.plans.enrichment import write_quarantine
+    return write_quarantine(spark, join_path(base_dir, "ad_log.parquet"), join_path(base_dir, "ip_ranges.parquet"),
+                            fresh_path(spark, "ad_log_quarantine"))
 
 
 AD_LOG_QUARANTINE_SQL = f"""WITH {LOG_FIELDS_CTE}
@@ -151,7 +155,11 @@ FROM located_all WHERE matched"""
 
 
 def ip_ranges_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return valid_ip_ranges(spark, base_dir)
+    """Write the validated range table and the rejected rows, return the former."""
+    from tessera.plans.enrichment import write_validated_ranges
+    out = fresh_path(spark, "ip_ranges_scan")
+    return write_validated_ranges(spark, join_path(base_dir, "ip_ranges.parquet"), join_path(out, "valid"),
+                                  join_path(out, "rejected"))
 
 
 IP_RANGES_SCAN_SQL = """
@@ -164,7 +172,10 @@ WHERE r.start_ip >= 0 AND r.start_ip <= r.end_ip AND r.end_ip <= 4294967295
 
 
 def ip6_ranges_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ip6_ranges_scan(read_table(spark, base_dir, "ip6_ranges"))
+    """Write the rejected IPv6 ranges with reasons, return the valid ones."""
+    ranges = read_table(spark, base_dir, "ip6_ranges")
+    ip6_ranges_rejected(ranges).write.mode("errorifexists").parquet(fresh_path(spark, "ip6_ranges_rejected"))
+    return ip6_ranges_scan(ranges)
 
 
 IP6_RANGES_SCAN_SQL = """

@@ -22,6 +22,7 @@ from tessera.operators.travel import device_travel_distance
 from tessera.plans.adlog_sql import LOCATED_CTE, LOG_FIELDS_CTE, counts_sql
 from tessera.plans.locate import LOCATED, locate, located_events
 from tessera.sources.ad_log import delimited_scan, events
+from tessera.session import fresh_path
 from tessera.sources.ranges import ip_ranges_scan
 from tessera.sources.tables import read_parquet, read_table
 from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_rejected, region_tiles_scan
@@ -104,7 +105,10 @@ AD_REGION_REPORT_ONCE_SQL = (f"WITH {LOCATED_CTE}, once AS (SELECT DISTINCT e.rn
 
 
 def ad_log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_delivery(read_table(spark, base_dir, "ad_log"))
+    """Write the deduplicated log as a table and return it."""
+    out = fresh_path(spark, "ad_log_dedup")
+    first_delivery(read_table(spark, base_dir, "ad_log")).write.mode("errorifexists").parquet(out)
+    return read_parquet(spark, out)
 
 
 AD_LOG_DEDUP_SQL = """
@@ -168,7 +172,10 @@ FROM located GROUP BY 1"""
 
 
 def region_tiles_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return region_tiles_scan(read_table(spark, base_dir, "region_tiles")).select("region", "tier", "quadkey")
+    """Write malformed tiles aside with their reason, return the valid tiles."""
+    tiles = read_table(spark, base_dir, "region_tiles")
+    region_tiles_rejected(tiles).write.mode("errorifexists").parquet(fresh_path(spark, "region_tiles_rejected"))
+    return region_tiles_scan(tiles).select("region", "tier", "quadkey")
 
 
 REGION_TILES_SCAN_SQL = """
@@ -179,7 +186,8 @@ DEFAULT_REGION_LIST = ("Harbor North", "Saltmoor")
 
 
 def filter_regions_query(spark: SparkSession, base_dir: str, regions=DEFAULT_REGION_LIST) -> DataFrame:
-    return filter_regions(region_tiles_scan_query(spark, base_dir), regions)
+    tiles = region_tiles_scan(read_table(spark, base_dir, "region_tiles")).select("region", "tier", "quadkey")
+    return filter_regions(tiles, regions)
 
 
 FILTER_REGIONS_SQL = REGION_TILES_SCAN_SQL + " AND region IN ('Harbor North', 'Saltmoor')"

@@ -49,7 +49,10 @@ def _ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratings_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _ratings(spark, base_dir)
+    """Write unparsable lines aside and return the typed ratings."""
+    lines = read_table(spark, base_dir, "rating_lines")
+    ratings_rejected(lines).write.mode("errorifexists").parquet(fresh_path(spark, "ratings_rejected"))
+    return ratings_scan(lines)
 
 
 RATINGS_SCAN_SQL = f"WITH {RATINGS_CTE} SELECT user_id, item_id, rating FROM ratings"
@@ -62,8 +65,17 @@ def co_rated_pairs_query(spark: SparkSession, base_dir: str) -> DataFrame:
 CO_RATED_PAIRS_SQL = f"WITH {RATINGS_CTE} SELECT user_id, item_a, item_b, rating_a, rating_b FROM pairs"
 
 
+def store_pair_table(spark: SparkSession, ratings_path: str, pair_table_path: str) -> DataFrame:
+    """Score every co-rated pair of the ratings at ``ratings_path``, write the
+    table for later lookups, and return it as stored."""
+    item_similarity(ratings_scan(read_parquet(spark, ratings_path))).write.mode("errorifexists").parquet(
+        pair_table_path)
+    return read_parquet(spark, pair_table_path)
+
+
 def item_similarity_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return item_similarity(_ratings(spark, base_dir))
+    from tessera.session import join_path
+    return store_pair_table(spark, join_path(base_dir, "rating_lines.parquet"), fresh_path(spark, "item_similarity"))
 
 
 ITEM_SIMILARITY_SQL = f"WITH {RATINGS_CTE} SELECT item_a, item_b, similarity, n_pairs FROM similarity"
@@ -161,3 +173,10 @@ def similar_item_pairs_from_table(spark: SparkSession, pair_table_path: str, ite
     return similar_items(read_parquet(spark, pair_table_path), item_id, min_similarity, min_pairs)
 
 
+
+
+def rating_prediction_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of an ALS model trained on the other ratings:
+    user_id, item_id, rating, prediction."""
+    from tessera.operators.model import held_out_predictions
+    return held_out_predictions(_ratings(spark, base_dir))
