@@ -139,13 +139,17 @@ def similarity_clusters(spark: SparkSession, similarity: DataFrame, min_similari
 def strong_pairs_pruned(ratings: DataFrame, min_similarity: float = 0.9, min_pairs: int = 20) -> DataFrame:
     """Strong pairs found without pairing items that cannot reach the support.
 
-    An item rated by at most ``min_pairs`` distinct users can only reach
-    ``n_pairs > min_pairs`` through repeated ratings, so such items are left
-    out before the quadratic self-join. Scores of the pairs that remain are
-    exact; recall is lost only for pairs whose support comes from repeats.
+    A pair's support is ``sum over users of r_a(u) * r_b(u)``, where r counts
+    a user's rating rows on an item, so it is at most ``n_a * M``: item a's
+    rating rows times the largest number of rows any user has on one item.
+    Items with ``n_a * M <= min_pairs`` can never qualify and are removed
+    before the quadratic self-join; scores of the remaining pairs are exact.
     """
-    raters = ratings.groupBy("item_id").agg(F.countDistinct("user_id").alias("_raters"))
-    kept = ratings.join(raters.where(F.col("_raters") > min_pairs).select("item_id"), "item_id", "left_semi")
+    per_user_item = ratings.groupBy("item_id", "user_id").agg(F.count("*").alias("_r"))
+    max_repeat = per_user_item.agg(F.max("_r")).first()[0] or 0
+    per_item = per_user_item.groupBy("item_id").agg(F.sum("_r").alias("_n"))
+    eligible = per_item.where(F.col("_n") * F.lit(max_repeat) > min_pairs).select("item_id")
+    kept = ratings.join(eligible, "item_id", "left_semi")
     return item_similarity(kept).where((F.col("similarity") > min_similarity) & (F.col("n_pairs") > min_pairs))
 
 

@@ -131,3 +131,11 @@ def enriched_log_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = ip_ranges_scan(read_table(spark, base_dir, "ip_ranges"))
     write_enriched_by_day(enriched_with_day(log, valid), table)
     return read_enriched_by_day(spark, table)
+
+
+def _enriched_by_day_sql() -> str:
+    from tessera.plans.adlog import ENRICHED_SQL
+    return f"SELECT *, substr(split_part(line, ',', 1), 1, 10) AS event_day FROM ({ENRICHED_SQL})"
+
+
+ENRICHED_BY_DAY_SQL = _enriched_by_day_sql()

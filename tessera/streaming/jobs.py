@@ -318,3 +318,15 @@ def stream_daily_mean_temperature(spark: SparkSession, base_dir: str) -> DataFra
     out = fresh_path(spark, "stream_daily_means")
     stream_daily_means(spark, _table_stream(spark, base_dir, "weather_lines"), out)
     return daily_means_view(spark, out)
+
+
+def _hourly_counts_sql() -> str:
+    from tessera.plans.adlog_sql import LOG_FIELDS_CTE
+    return f"""WITH {LOG_FIELDS_CTE}
+SELECT ad_id, substr(event_time, 1, 13) AS hour,
+       count(*) FILTER (WHERE log_type IS NOT DISTINCT FROM '1')::BIGINT AS impressions,
+       count(*) FILTER (WHERE log_type IS DISTINCT FROM '1')::BIGINT AS clicks
+FROM log_events WHERE n_fields >= 5 GROUP BY 1, 2"""
+
+
+HOURLY_COUNTS_SQL = _hourly_counts_sql()
