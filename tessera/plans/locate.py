@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import quadkey
-from tessera.functions.ip import ipv4_to_number, is_ipv6_candidate, is_ipv4_text
+from tessera.functions.ip import is_ipv6_candidate, is_ipv4_text
 from tessera.operators.iplookup import IPV4_PAYLOAD, locate_ipv4
 from tessera.sources.ad_log import IP, events
+from tessera.sources.tables import spread
 
 LOCATED = "_matched"
 ENRICH_PAYLOAD = ("country_name", "city", "latitude", "longitude")
@@ -27,7 +28,7 @@ def locate(log: DataFrame, valid_ranges: DataFrame, payload: Sequence[str] = IPV
            keep: Sequence[str] = ("seq",)) -> DataFrame:
     """Every log row with its parsed fields, ``ip_num``, the matched range's
     ``payload`` (NULL on a miss) and the boolean ``_matched``."""
-    ev = events(log, keep=tuple(keep)).withColumn("ip_num", ipv4_to_number(F.col("ip")))
+    ev = events(spread(log), keep=tuple(keep), ip_number=True)
     return locate_ipv4(ev, valid_ranges, payload, matched=LOCATED)
 
 

@@ -9,7 +9,7 @@ from tessera.operators.words import (count_by_value, distinct_words_estimate, he
                                      top_words, word_count)
 from tessera.session import fresh_path
 from tessera.sources.sinks import write_tuple_text
-from tessera.sources.tables import read_parquet, read_table
+from tessera.sources.tables import read_parquet, read_table, spread
 
 SPACE_TOKENS_CTE = r"""
 space_lines AS (
@@ -31,7 +31,7 @@ word_tokens AS (
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "book_lines")
+    return spread(read_table(spark, base_dir, "book_lines"))
 
 
 def tokenize_space_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> Da
 
     Returns the counts read from nothing but the same plan (lazy).
     """
-    counts = word_count(read_parquet(spark, input_path))
+    counts = word_count(spread(read_parquet(spark, input_path)))
     write_tuple_text(counts, "word", "count", output_path)
     return counts
 
@@ -70,7 +70,7 @@ def word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_count_sorted(spark: SparkSession, input_path: str) -> DataFrame:
     """Lower-cased word counts, ordered ascending by word."""
-    return sorted_by_word(normalized_word_count(read_parquet(spark, input_path)))
+    return sorted_by_word(normalized_word_count(spread(read_parquet(spark, input_path))))
 
 
 def word_count_sorted_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.barrier import with_parsed
 from tessera.functions.fields import field, split_fields
 
 EVENT_TIME = 0
@@ -26,28 +27,36 @@ def with_fields(log: DataFrame, line: str = "line", name: str = "_f") -> DataFra
     return log.withColumn(name, split_fields(F.col(line)))
 
 
+def _parsed(fields: dict, ip_number: bool) -> dict:
+    if ip_number:
+        from tessera.functions.ip import ipv4_to_number
+        fields["ip_num"] = ipv4_to_number(fields["ip"])
+    return fields
+
+
 def delimited_scan(log: DataFrame) -> DataFrame:
     """One typed row per log row: seq, received_at, n_fields and six fields."""
-    f = F.col("_f")
-    return (with_fields(log)
-            .select("seq", "received_at",
-                    F.size(f).alias("n_fields"),
-                    field(f, EVENT_TIME).alias("event_time"),
-                    field(f, REQUEST_ID).alias("request_id"),
-                    field(f, LOG_TYPE).alias("log_type"),
-                    field(f, AD_ID).alias("ad_id"),
-                    field(f, IP).alias("ip"),
-                    field(f, DEVICE_ID).alias("device_id")))
-
-
-def events(log: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """The fields the reports use, next to the columns named in ``keep``."""
-    f = F.col("_f")
-    return (with_fields(log)
-            .select(*keep,
-                    F.size(f).alias("n_fields"),
-                    field(f, EVENT_TIME).alias("event_time"),
-                    field(f, LOG_TYPE).alias("log_type"),
-                    field(f, AD_ID).alias("ad_id"),
-                    field(f, IP).alias("ip"),
-                    field(f, DEVICE_ID).alias("device_id")))
+    f = split_fields(F.col("line"))
+    return with_parsed(log, ["seq", "received_at"], {
+        "n_fields": F.size(f),
+        "event_time": field(f, EVENT_TIME),
+        "request_id": field(f, REQUEST_ID),
+        "log_type": field(f, LOG_TYPE),
+        "ad_id": field(f, AD_ID),
+        "ip": field(f, IP),
+        "device_id": field(f, DEVICE_ID),
+    })
+
+
+def events(log: DataFrame, keep: tuple[str, ...] = ("seq",), ip_number: bool = False) -> DataFrame:
+    """The fields the reports use, next to the columns named in ``keep``;
+    with ``ip_number`` also the IPv4 address as a number (``ip_num``)."""
+    f = split_fields(F.col("line"))
+    return with_parsed(log, list(keep), _parsed({
+        "n_fields": F.size(f),
+        "event_time": field(f, EVENT_TIME),
+        "log_type": field(f, LOG_TYPE),
+        "ad_id": field(f, AD_ID),
+        "ip": field(f, IP),
+        "device_id": field(f, DEVICE_ID),
+    }, ip_number))

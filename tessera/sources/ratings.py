@@ -12,20 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.barrier import with_parsed
 from tessera.functions.fields import field, split_fields
 from tessera.functions.numbers import int32_or_null, is_decimal_text
+from tessera.sources.tables import spread
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
     f = split_fields(F.col("value"), "\t")
-    return (lines
-            .withColumn("_f", f)
-            .withColumn("user_id", int32_or_null(field("_f", 0)))
-            .withColumn("item_id", int32_or_null(field("_f", 1)))
-            .withColumn("rating", F.when(is_decimal_text(field("_f", 2)),
-                                         field("_f", 2).try_cast("double")))
-            .withColumn("_valid", (F.size("_f") >= 3) & F.col("user_id").isNotNull()
-                        & F.col("item_id").isNotNull() & F.col("rating").isNotNull()))
+    user_id = int32_or_null(field(f, 0))
+    item_id = int32_or_null(field(f, 1))
+    rating = F.when(is_decimal_text(field(f, 2)), field(f, 2).try_cast("double"))
+    valid = (F.size(f) >= 3) & user_id.isNotNull() & item_id.isNotNull() & rating.isNotNull()
+    return with_parsed(spread(lines), ["value"], {"user_id": user_id, "item_id": item_id, "rating": rating,
+                                                  "_valid": F.coalesce(valid, F.lit(False))})
 
 
 def ratings_scan(lines: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.barrier import with_parsed
 from tessera.functions.fields import field, split_fields
 from tessera.functions.numbers import is_int_text
+from tessera.sources.tables import spread
 
 DAY_POS = 1
 TEMP_POS = 10
@@ -23,17 +25,13 @@ def with_outcome(lines: DataFrame) -> DataFrame:
     """Add day, temp and outcome ('short', 'not_integer', 'overflow' or 'valid')."""
     f = split_fields(F.col("value"))
     raw = field(f, TEMP_POS)
-    return (lines
-            .withColumn("_f", f)
-            .withColumn("day", field("_f", DAY_POS))
-            .withColumn("_raw", field("_f", TEMP_POS))
-            .withColumn("temp", F.when(is_int_text(F.col("_raw")), F.col("_raw").try_cast("int")))
-            .withColumn("outcome",
-                        F.when(F.size("_f") < MIN_FIELDS, F.lit("short"))
-                        .when(~is_int_text(F.col("_raw")), F.lit("not_integer"))
-                        .when(F.col("temp").isNull(), F.lit("overflow"))
-                        .otherwise(F.lit("valid")))
-            .drop("_f", "_raw"))
+    temp = F.when(is_int_text(raw), raw.try_cast("int"))
+    outcome = (F.when(F.size(f) < MIN_FIELDS, F.lit("short"))
+               .when(~is_int_text(raw), F.lit("not_integer"))
+               .when(temp.isNull(), F.lit("overflow"))
+               .otherwise(F.lit("valid")))
+    keep = [c for c in lines.columns]
+    return with_parsed(spread(lines), keep, {"day": field(f, DAY_POS), "temp": temp, "outcome": outcome})
 
 
 def filter_valid_int(lines: DataFrame) -> DataFrame:
