@@ -16,7 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_parsed(df: DataFrame, keep: Sequence[str], parsed: Mapping[str, Column]) -> DataFrame:
-    """``keep`` columns plus the ``parsed`` columns, each computed once per row."""
+def with_parsed(df: DataFrame, keep: Sequence[str], parsed: Mapping[str, Column],
+                shared: Mapping[str, Column] | None = None) -> DataFrame:
+    """``keep`` columns plus the ``parsed`` columns, each computed once per row.
+
+    ``shared`` columns (for example a split field array) are computed first in
+    a projection, where Spark evaluates common subexpressions once; the
+    ``parsed`` expressions may refer to them by name. A generator does not
+    share subexpressions between its fields, so each ``parsed`` expression
+    should itself be cheap given the shared columns.
+    """
+    if shared:
+        df = df.select(*keep, *[c.alias(name) for name, c in shared.items()])
     packed = F.struct(*[c.alias(name) for name, c in parsed.items()])
     return df.select(*keep, F.inline(F.array(packed)))

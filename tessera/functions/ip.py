@@ -35,15 +35,25 @@ def is_ipv6_candidate(ip: Column) -> Column:
     return F.coalesce(F.contains(ip, F.lit(":")) & ~is_mapped_ipv4(ip), F.lit(False))
 
 
-def ipv4_to_number(ip: Column) -> Column:
-    """Unsigned 32-bit value of an IPv4 address; NULL when not valid IPv4 text."""
+def ipv4_octets(ip: Column) -> Column:
+    """The four octets of valid-looking IPv4 text as BIGINTs; NULL otherwise."""
     octets = F.split(F.regexp_replace(ip, MAPPED_PREFIX, ""), r"\.", -1)
-    parts = [F.get(octets, F.lit(i)).try_cast("bigint") for i in range(4)]
+    return F.when(is_ipv4_text(ip), F.transform(octets, lambda o: o.try_cast("bigint")))
+
+
+def octets_to_number(octets: Column) -> Column:
+    """Unsigned 32-bit value from four octets; NULL when any exceeds 255."""
+    parts = [F.get(octets, F.lit(i)) for i in range(4)]
     in_range = parts[0] <= 255
     for p in parts[1:]:
         in_range = in_range & (p <= 255)
     number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return F.when(is_ipv4_text(ip) & in_range, number)
+    return F.when(in_range, number)
+
+
+def ipv4_to_number(ip: Column) -> Column:
+    """Unsigned 32-bit value of an IPv4 address; NULL when not valid IPv4 text."""
+    return octets_to_number(ipv4_octets(ip))
 
 
 def _hex_groups(text: Column) -> Column:

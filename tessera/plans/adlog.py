@@ -19,7 +19,8 @@ from tessera.plans.locate import ENRICHED_COLUMNS, enriched, locate, location_co
 from tessera.sources.ad_log import delimited_scan
 from tessera.session import fresh_path, join_path
 from tessera.sources.ranges import ip6_ranges_rejected, ip6_ranges_scan, ip_ranges_scan
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
+from tessera.functions.barrier import with_parsed
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,9 +191,9 @@ WHERE regexp_full_match(r.start_hex, '[0-9a-f]{32}') AND regexp_full_match(r.end
 
 
 def ip6_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    scanned = delimited_scan(_log(spark, base_dir))
-    v6 = (scanned.where(is_ipv6_candidate(F.col("ip")))
-          .select("seq", ipv6_to_hex(F.col("ip")).alias("ip_hex")))
+    scanned = delimited_scan(spread(_log(spark, base_dir)))
+    v6 = with_parsed(scanned.where(is_ipv6_candidate(F.col("ip"))), ["seq"],
+                     {"ip_hex": ipv6_to_hex(F.col("ip"))})
     ranges = ip6_ranges_scan(read_table(spark, base_dir, "ip6_ranges"))
     located = locate_ipv6(v6, ranges)
     return located.select("seq", "ip_hex", F.coalesce("country_code", F.lit("--")).alias("country_code"),

@@ -27,36 +27,36 @@ def with_fields(log: DataFrame, line: str = "line", name: str = "_f") -> DataFra
     return log.withColumn(name, split_fields(F.col(line)))
 
 
-def _parsed(fields: dict, ip_number: bool) -> dict:
-    if ip_number:
-        from tessera.functions.ip import ipv4_to_number
-        fields["ip_num"] = ipv4_to_number(fields["ip"])
-    return fields
-
-
-def delimited_scan(log: DataFrame) -> DataFrame:
-    """One typed row per log row: seq, received_at, n_fields and six fields."""
-    f = split_fields(F.col("line"))
-    return with_parsed(log, ["seq", "received_at"], {
+def _fields(f) -> dict:
+    return {
         "n_fields": F.size(f),
         "event_time": field(f, EVENT_TIME),
-        "request_id": field(f, REQUEST_ID),
         "log_type": field(f, LOG_TYPE),
         "ad_id": field(f, AD_ID),
         "ip": field(f, IP),
         "device_id": field(f, DEVICE_ID),
-    })
+    }
+
+
+def delimited_scan(log: DataFrame) -> DataFrame:
+    """One typed row per log row: seq, received_at, n_fields and six fields."""
+    f = F.col("_f")
+    parsed = _fields(f)
+    parsed["request_id"] = field(f, REQUEST_ID)
+    cols = ["n_fields", "event_time", "request_id", "log_type", "ad_id", "ip", "device_id"]
+    return (with_parsed(log, ["seq", "received_at"], parsed, shared={"_f": split_fields(F.col("line"))})
+            .select("seq", "received_at", *cols))
 
 
 def events(log: DataFrame, keep: tuple[str, ...] = ("seq",), ip_number: bool = False) -> DataFrame:
     """The fields the reports use, next to the columns named in ``keep``;
     with ``ip_number`` also the IPv4 address as a number (``ip_num``)."""
-    f = split_fields(F.col("line"))
-    return with_parsed(log, list(keep), _parsed({
-        "n_fields": F.size(f),
-        "event_time": field(f, EVENT_TIME),
-        "log_type": field(f, LOG_TYPE),
-        "ad_id": field(f, AD_ID),
-        "ip": field(f, IP),
-        "device_id": field(f, DEVICE_ID),
-    }, ip_number))
+    f = F.col("_f")
+    parsed = _fields(f)
+    if ip_number:
+        from tessera.functions.ip import ipv4_octets, octets_to_number
+        parsed["_octets"] = ipv4_octets(field(f, IP))
+    out = with_parsed(log, list(keep), parsed, shared={"_f": split_fields(F.col("line"))})
+    if ip_number:
+        out = out.withColumn("ip_num", octets_to_number(F.col("_octets"))).drop("_octets")
+    return out

@@ -19,13 +19,14 @@ from tessera.sources.tables import spread
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    f = split_fields(F.col("value"), "\t")
+    f = F.col("_f")
     user_id = int32_or_null(field(f, 0))
     item_id = int32_or_null(field(f, 1))
     rating = F.when(is_decimal_text(field(f, 2)), field(f, 2).try_cast("double"))
     valid = (F.size(f) >= 3) & user_id.isNotNull() & item_id.isNotNull() & rating.isNotNull()
     return with_parsed(spread(lines), ["value"], {"user_id": user_id, "item_id": item_id, "rating": rating,
-                                                  "_valid": F.coalesce(valid, F.lit(False))})
+                                                  "_valid": F.coalesce(valid, F.lit(False))},
+                       shared={"_f": split_fields(F.col("value"), "\t")})
 
 
 def ratings_scan(lines: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ MIN_FIELDS = TEMP_POS + 1
 
 def with_outcome(lines: DataFrame) -> DataFrame:
     """Add day, temp and outcome ('short', 'not_integer', 'overflow' or 'valid')."""
-    f = split_fields(F.col("value"))
+    f = F.col("_f")
     raw = field(f, TEMP_POS)
     temp = F.when(is_int_text(raw), raw.try_cast("int"))
     outcome = (F.when(F.size(f) < MIN_FIELDS, F.lit("short"))
@@ -31,7 +31,8 @@ def with_outcome(lines: DataFrame) -> DataFrame:
                .when(temp.isNull(), F.lit("overflow"))
                .otherwise(F.lit("valid")))
     keep = [c for c in lines.columns]
-    return with_parsed(spread(lines), keep, {"day": field(f, DAY_POS), "temp": temp, "outcome": outcome})
+    return with_parsed(spread(lines), keep, {"day": field(f, DAY_POS), "temp": temp, "outcome": outcome},
+                       shared={"_f": split_fields(F.col("value"))})
 
 
 def filter_valid_int(lines: DataFrame) -> DataFrame:
