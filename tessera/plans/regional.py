@@ -267,3 +267,21 @@ t AS (SELECT substr(event_time, 1, 10) AS day,
 SELECT day, count(*)::BIGINT AS rows, count(*) FILTER (WHERE delay > 3600)::BIGINT AS late_rows,
        max(delay)::BIGINT AS max_delay_s
 FROM t GROUP BY day"""
+
+
+def region_report_from_enriched(enriched: DataFrame, tiles: DataFrame,
+                                regions: Sequence[str] | str = ALL_REGIONS) -> DataFrame:
+    """The regional report from stored enriched records (line plus quadkey),
+    without locating the addresses again."""
+    template = filter_regions(region_tiles_scan(tiles), regions)
+    ev = events(enriched, keep=("quadkey",)).select("log_type", "ad_id", "device_id", "quadkey")
+    return activity_counts(region_prefix_join(ev, template), ["ad_id", "region"]).select(*REPORT_COLUMNS)
+
+
+def ad_region_report_from_table(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
+    """Store the enriched log partitioned by event day, then report from the stored table."""
+    from tessera.plans.enrichment import enriched_with_day, read_enriched_by_day, write_enriched_by_day
+    log, valid, tiles = _inputs(spark, base_dir)
+    table = fresh_path(spark, "enriched_by_day")
+    write_enriched_by_day(enriched_with_day(log, valid), table)
+    return region_report_from_enriched(read_enriched_by_day(spark, table), tiles, regions)
