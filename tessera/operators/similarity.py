@@ -74,11 +74,11 @@ def similar_items_batch(similarity: DataFrame, requests: DataFrame,
 
 def both_sides(similarity: DataFrame) -> DataFrame:
     """Each pair seen from both of its items: item_id, partner, similarity, n_pairs."""
-    fwd = similarity.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("partner"),
-                            "similarity", "n_pairs")
-    rev = similarity.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("partner"),
-                            "similarity", "n_pairs")
-    return fwd.unionByName(rev)
+    # One scan of the pair table: each pair emits both orientations.
+    sides = F.array(F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("partner")),
+                    F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("partner")))
+    return (similarity.select(F.explode(sides).alias("_s"), "similarity", "n_pairs")
+            .select("_s.item_id", "_s.partner", "similarity", "n_pairs"))
 
 
 def top_similar_items(similarity: DataFrame, k: int = 10, min_pairs: int = 10) -> DataFrame:
