@@ -35,18 +35,19 @@ def ipv4_lookup_table(ranges: DataFrame, payload: Sequence[str]) -> DataFrame:
 
 def locate_ipv4(events: DataFrame, ranges: DataFrame, payload: Sequence[str] = IPV4_PAYLOAD,
                 ip_num: str = "ip_num", matched: str | None = "_matched",
-                broadcast_limit_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                broadcast_limit_rows: int = DEFAULT_BROADCAST_ROWS, range_rows: int | None = None) -> DataFrame:
     """Left-join each event to the validated range holding ``ip_num``.
 
     ``ranges`` must be disjoint (the output of ``ip_ranges_scan``). Adds the
     ``payload`` columns (NULL on a miss) and, when ``matched`` is given, a
-    boolean column telling whether a range matched.
+    boolean column telling whether a range matched. ``range_rows``, an upper
+    bound on the rows of ``ranges`` when the caller knows one, saves counting.
     """
     table = ipv4_lookup_table(ranges, payload)
     if matched:
         table = table.withColumn(matched, F.lit(True))
     # Disjoint ranges listed per /16 block add at most 65,536 rows.
-    bound = ranges.count() + 65_536
+    bound = (range_rows if range_rows is not None else ranges.count()) + 65_536
     table = broadcast_if_small(table, bound, broadcast_limit_rows)
     probe = events.withColumn("_probe_block", F.shiftright(F.col(ip_num), IPV4_BLOCK_BITS))
     cond = ((probe["_probe_block"] == table["_block"])

@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 from tessera.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
+def template_shape(tiles: DataFrame) -> tuple[int, list[int]]:
+    """Row count and distinct quadkey lengths of a template, in one job.
+
+    The lengths are at most one per tile level, so collecting them is bounded.
+    """
+    row = tiles.agg(F.count("*").alias("n"), F.collect_set(F.length("quadkey")).alias("lengths")).first()
+    return row["n"], sorted(n for n in row["lengths"] if n)
+
+
 def tile_lengths(tiles: DataFrame) -> list[int]:
     """Distinct quadkey lengths in a template (at most one per level)."""
-    return sorted(r[0] for r in tiles.select(F.length("quadkey")).distinct().collect() if r[0])
+    return template_shape(tiles)[1]
 
 
 def region_prefix_join(events: DataFrame, tiles: DataFrame, quadkey: str = "quadkey",
@@ -28,12 +37,14 @@ def region_prefix_join(events: DataFrame, tiles: DataFrame, quadkey: str = "quad
     Adds ``region`` and ``tile_quadkey``; events matching nothing drop out.
     """
     if lengths is None:
-        lengths = tile_lengths(tiles)
+        n_tiles, lengths = template_shape(tiles)
+    else:
+        n_tiles = tiles.count()
     if not lengths:
         return (events.withColumn("region", F.lit(None).cast("string"))
                 .withColumn("tile_quadkey", F.lit(None).cast("string")).limit(0))
     side = tiles.select(F.col("region"), F.col("quadkey").alias("tile_quadkey"))
-    side = broadcast_if_small(side, tiles.count(), broadcast_limit_rows)
+    side = broadcast_if_small(side, n_tiles, broadcast_limit_rows)
     key = F.col(quadkey)
     prefixes = F.filter(
         F.array(*[F.when(F.length(key) >= n, F.substring(key, 1, n)) for n in lengths]),

@@ -32,7 +32,7 @@ def valid_ip_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delimited_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delimited_scan(_log(spark, base_dir))
+    return delimited_scan(spread(_log(spark, base_dir)))
 
 
 DELIMITED_SCAN_SQL = f"""WITH {LOG_FIELDS_CTE}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.dedup import first_delivery
 from tessera.operators.regions import region_prefix_join
-from tessera.operators.reports import (activity_counts, activity_counts_approx, has_device,
+from tessera.operators.reports import (activity_counts, activity_counts_approx, has_device, is_impression,
                                        late_arrival_report, tile_event_counts, top_regions_per_ad)
 from tessera.operators.tiles import minimal_cover
 from tessera.operators.travel import device_travel_distance
@@ -24,7 +24,7 @@ from tessera.plans.locate import LOCATED, locate, located_events
 from tessera.sources.ad_log import delimited_scan, events
 from tessera.session import fresh_path
 from tessera.sources.ranges import ip_ranges_scan
-from tessera.sources.tables import read_parquet, read_table
+from tessera.sources.tables import read_parquet, read_table, spread
 from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_rejected, region_tiles_scan
 
 REPORT_COLUMNS = ("ad_id", "region", "impressions", "viewers", "clicks", "clickers")
@@ -138,7 +138,7 @@ AD_COUNTRY_REPORT_SQL = (f"WITH {LOG_FIELDS_CTE}, located AS (SELECT * FROM loca
 
 
 def ad_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = (events(read_table(spark, base_dir, "ad_log"), keep=())
+    ev = (events(spread(read_table(spark, base_dir, "ad_log")), keep=())
           .where(F.col("n_fields") >= 5)
           .withColumn("day", F.substring("event_time", 1, 10)))
     return activity_counts(ev, ["ad_id", "day"]).select(
@@ -254,7 +254,7 @@ def ad_region_reach_approx(spark: SparkSession, base_dir: str, regions=ALL_REGIO
 
 
 def late_arrival_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return late_arrival_report(delimited_scan(read_table(spark, base_dir, "ad_log"))).select(
+    return late_arrival_report(delimited_scan(spread(read_table(spark, base_dir, "ad_log")))).select(
         "day", "rows", "late_rows", "max_delay_s")
 
 
@@ -285,3 +285,21 @@ def ad_region_report_from_table(spark: SparkSession, base_dir: str, regions=ALL_
     table = fresh_path(spark, "enriched_by_day")
     write_enriched_by_day(enriched_with_day(log, valid), table)
     return region_report_from_enriched(read_enriched_by_day(spark, table), tiles, regions)
+
+
+def ad_hourly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions and clicks per ad and event hour over every row with at
+    least five fields; the batch result that the streaming hourly counts
+    converge to."""
+    ev = (events(spread(read_table(spark, base_dir, "ad_log")), keep=())
+          .where(F.col("n_fields") >= 5)
+          .withColumn("hour", F.substring("event_time", 1, 13)))
+    imp = is_impression(F.col("log_type"))
+    return ev.groupBy("ad_id", "hour").agg(F.count_if(imp).alias("impressions"), F.count_if(~imp).alias("clicks"))
+
+
+AD_HOURLY_REPORT_SQL = f"""WITH {LOG_FIELDS_CTE}
+SELECT ad_id, substr(event_time, 1, 13) AS hour,
+       count(*) FILTER (WHERE log_type IS NOT DISTINCT FROM '1')::BIGINT AS impressions,
+       count(*) FILTER (WHERE log_type IS DISTINCT FROM '1')::BIGINT AS clicks
+FROM log_events WHERE n_fields >= 5 GROUP BY 1, 2"""
