@@ -31,6 +31,16 @@ def valid_ip_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return ip_ranges_scan(read_table(spark, base_dir, "ip_ranges"))
 
 
+def range_rows(spark: SparkSession, base_dir: str) -> int:
+    """Rows of the stored range table: an upper bound on the validated rows."""
+    return read_table(spark, base_dir, "ip_ranges").count()
+
+
+def _locate(spark: SparkSession, base_dir: str, payload, keep=("seq",)) -> DataFrame:
+    return locate(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), payload=payload, keep=keep,
+                  range_rows=range_rows(spark, base_dir))
+
+
 def delimited_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return delimited_scan(spread(_log(spark, base_dir)))
 
@@ -43,7 +53,7 @@ FROM log_events"""
 def ip_city(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ("country_code", "country_name", "region", "city", "postal_code", "latitude", "longitude",
             "metro_code", "area_code")
-    return (locate(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), payload=cols)
+    return (_locate(spark, base_dir, payload=cols)
             .select("seq", "ip", "ip_num", *cols))
 
 
@@ -54,8 +64,7 @@ FROM located_all"""
 
 
 def ip_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    located = locate(_log(spark, base_dir), valid_ip_ranges(spark, base_dir),
-                     payload=("country_code", "country_name"))
+    located = _locate(spark, base_dir, payload=("country_code", "country_name"))
     return located.select("seq", F.coalesce("country_code", F.lit("--")).alias("country_code"),
                           F.coalesce("country_name", F.lit("N/A")).alias("country_name"))
 
@@ -68,8 +77,7 @@ REGION_COUNTRIES = ("XA", "XB")
 
 
 def ip_region(spark: SparkSession, base_dir: str, region_countries=REGION_COUNTRIES) -> DataFrame:
-    located = locate(_log(spark, base_dir), valid_ip_ranges(spark, base_dir),
-                     payload=("country_code", "country_name", "region"))
+    located = _locate(spark, base_dir, payload=("country_code", "country_name", "region"))
     region = F.when(F.col("country_code").isin(list(region_countries)), F.col("region"))
     return located.select("seq", F.coalesce("country_code", F.lit("")).alias("country_code"),
                           F.coalesce("country_name", F.lit("")).alias("country_name"),
@@ -83,7 +91,7 @@ FROM located_all"""
 
 
 def ip_org(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (locate(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), payload=("org",))
+    return (_locate(spark, base_dir, payload=("org",))
             .select("seq", "org"))
 
 
@@ -92,7 +100,7 @@ SELECT seq, org FROM located_all"""
 
 
 def ip_class(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (locate(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), payload=("class_id",))
+    return (_locate(spark, base_dir, payload=("class_id",))
             .select("seq", F.coalesce("class_id", F.lit(0)).alias("class_id")))
 
 
@@ -101,7 +109,7 @@ SELECT seq, coalesce(class_id, 0)::INT AS class_id FROM located_all"""
 
 
 def ip_prefix_len(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (locate(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), payload=("prefix_len",))
+    return (_locate(spark, base_dir, payload=("prefix_len",))
             .select("seq", "prefix_len"))
 
 
@@ -110,8 +118,7 @@ SELECT seq, prefix_len FROM located_all"""
 
 
 def ip_quadkey(spark: SparkSession, base_dir: str) -> DataFrame:
-    located = locate(_log(spark, base_dir), valid_ip_ranges(spark, base_dir),
-                     payload=("latitude", "longitude"))
+    located = _locate(spark, base_dir, payload=("latitude", "longitude"))
     return assign_tiles(located, 15).select("seq", "quadkey")
 
 
@@ -120,7 +127,7 @@ SELECT seq, {quadkey_sql('latitude', 'longitude')} AS quadkey FROM located_all""
 
 
 def enrichment_counters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return location_counts(_log(spark, base_dir), valid_ip_ranges(spark, base_dir))
+    return location_counts(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), range_rows(spark, base_dir))
 
 
 ENRICHMENT_COUNTERS_SQL = f"""WITH {LOG_FIELDS_CTE}
@@ -147,7 +154,7 @@ FROM located_all WHERE NOT matched"""
 
 def enriched_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched log as a DataFrame (no files written)."""
-    return enriched(_log(spark, base_dir), valid_ip_ranges(spark, base_dir))
+    return enriched(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), range_rows=range_rows(spark, base_dir))
 
 
 ENRICHED_SQL = f"""WITH {LOG_FIELDS_CTE}

@@ -40,10 +40,10 @@ class EnrichmentRun:
 
 
 def observed_enrichment(log: DataFrame, valid_ranges: DataFrame, observation: Observation,
-                        level: int = 15, extra: tuple[str, ...] = ()) -> DataFrame:
+                        level: int = 15, extra: tuple[str, ...] = (), range_rows: int | None = None) -> DataFrame:
     """Enriched rows; ``observation`` receives located and unlocated counts
     when the rows are first computed."""
-    located = locate(log, valid_ranges, payload=ENRICH_PAYLOAD, keep=("seq", "line"))
+    located = locate(log, valid_ranges, payload=ENRICH_PAYLOAD, keep=("seq", "line"), range_rows=range_rows)
     located = located.observe(observation, F.count_if(F.col(LOCATED)).alias("located"),
                               F.count_if(~F.col(LOCATED)).alias("unlocated"))
     return (located.where(F.col(LOCATED))
@@ -68,8 +68,8 @@ def run_enrichment(spark: SparkSession, log_path: str, ranges_path: str, text_pa
     """
     obs = Observation("enrichment")
     log = read_parquet(spark, log_path)
-    valid = ip_ranges_scan(read_parquet(spark, ranges_path))
-    rows = observed_enrichment(log, valid, obs, level)
+    raw_ranges = read_parquet(spark, ranges_path)
+    rows = observed_enrichment(log, ip_ranges_scan(raw_ranges), obs, level, range_rows=raw_ranges.count())
     if table_path:
         rows.write.mode("errorifexists").parquet(table_path)
         counts = obs.get

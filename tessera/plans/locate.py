@@ -25,24 +25,30 @@ ENRICHED_COLUMNS = ("seq", "line", "country_name", "city", "latitude", "longitud
 
 
 def locate(log: DataFrame, valid_ranges: DataFrame, payload: Sequence[str] = IPV4_PAYLOAD,
-           keep: Sequence[str] = ("seq",)) -> DataFrame:
+           keep: Sequence[str] = ("seq",), range_rows: int | None = None) -> DataFrame:
     """Every log row with its parsed fields, ``ip_num``, the matched range's
-    ``payload`` (NULL on a miss) and the boolean ``_matched``."""
+    ``payload`` (NULL on a miss) and the boolean ``_matched``.
+
+    ``range_rows`` bounds the rows of ``valid_ranges`` (the raw table's row
+    count does); without it the validated table is counted.
+    """
     ev = events(spread(log), keep=tuple(keep), ip_number=True)
-    return locate_ipv4(ev, valid_ranges, payload, matched=LOCATED)
+    return locate_ipv4(ev, valid_ranges, payload, matched=LOCATED, range_rows=range_rows)
 
 
 def located_events(log: DataFrame, valid_ranges: DataFrame, level: int = 15,
-                   keep: Sequence[str] = ("seq",), payload: Sequence[str] = ENRICH_PAYLOAD) -> DataFrame:
+                   keep: Sequence[str] = ("seq",), payload: Sequence[str] = ENRICH_PAYLOAD,
+                   range_rows: int | None = None) -> DataFrame:
     """Rows that matched a range, with the level-``level`` quadkey of its position."""
-    return (locate(log, valid_ranges, payload, keep)
+    return (locate(log, valid_ranges, payload, keep, range_rows)
             .where(F.col(LOCATED))
             .withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), level)))
 
 
-def enriched(log: DataFrame, valid_ranges: DataFrame, level: int = 15) -> DataFrame:
+def enriched(log: DataFrame, valid_ranges: DataFrame, level: int = 15, range_rows: int | None = None) -> DataFrame:
     """The enriched log: seq, line and the five appended columns."""
-    return located_events(log, valid_ranges, level, keep=("seq", "line")).select(*ENRICHED_COLUMNS)
+    return located_events(log, valid_ranges, level, keep=("seq", "line"),
+                          range_rows=range_rows).select(*ENRICHED_COLUMNS)
 
 
 def unlocated_reason(n_fields, ip, matched):
@@ -53,16 +59,16 @@ def unlocated_reason(n_fields, ip, matched):
             .when(~matched, F.lit("no_range")))
 
 
-def quarantine(log: DataFrame, valid_ranges: DataFrame) -> DataFrame:
+def quarantine(log: DataFrame, valid_ranges: DataFrame, range_rows: int | None = None) -> DataFrame:
     """Every row that cannot be located: seq, reason and the raw line."""
-    located = locate(log, valid_ranges, payload=(), keep=("seq", "line"))
+    located = locate(log, valid_ranges, payload=(), keep=("seq", "line"), range_rows=range_rows)
     return (located.where(~F.col(LOCATED))
             .select("seq", unlocated_reason(F.col("n_fields"), F.col("ip"), F.col(LOCATED)).alias("reason"),
                     "line"))
 
 
-def location_counts(log: DataFrame, valid_ranges: DataFrame) -> DataFrame:
+def location_counts(log: DataFrame, valid_ranges: DataFrame, range_rows: int | None = None) -> DataFrame:
     """One row: located and unlocated row counts."""
-    return (locate(log, valid_ranges, payload=())
+    return (locate(log, valid_ranges, payload=(), range_rows=range_rows)
             .agg(F.count_if(F.col(LOCATED)).alias("located"),
                  F.count_if(~F.col(LOCATED)).alias("unlocated")))

@@ -33,7 +33,7 @@ EVENT_COLUMNS = ("seq", "event_time", "log_type", "ad_id", "device_id")
 
 def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
                   regions: Sequence[str] | str = ALL_REGIONS, once_per_region: bool = False,
-                  observation: Observation | None = None) -> DataFrame:
+                  observation: Observation | None = None, range_rows: int | None = None) -> DataFrame:
     """Impressions, viewers, clicks and clickers per (ad, region).
 
     Every (event, tile row) pair whose tile contains the event contributes, so
@@ -44,7 +44,7 @@ def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
     template = filter_regions(region_tiles_scan(tiles), regions)
     if once_per_region:
         template = minimal_cover(template)
-    located = locate(log, valid_ranges, payload=("latitude", "longitude"), keep=("seq",))
+    located = locate(log, valid_ranges, payload=("latitude", "longitude"), keep=("seq",), range_rows=range_rows)
     if observation is not None:
         located = located.observe(observation, F.count_if(F.col(LOCATED)).alias("located"),
                                   F.count_if(~F.col(LOCATED)).alias("unlocated"))
@@ -84,9 +84,13 @@ def _inputs(spark: SparkSession, base_dir: str):
             read_table(spark, base_dir, "region_tiles"))
 
 
+def _range_rows(spark: SparkSession, base_dir: str) -> int:
+    return read_table(spark, base_dir, "ip_ranges").count()
+
+
 def ad_region_report_job(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
     log, valid, tiles = _inputs(spark, base_dir)
-    return region_report(log, valid, tiles, regions)
+    return region_report(log, valid, tiles, regions, range_rows=_range_rows(spark, base_dir))
 
 
 AD_REGION_REPORT_SQL = f"WITH {LOCATED_CTE}" + counts_sql("contributions", "ad_id, region")
@@ -94,7 +98,7 @@ AD_REGION_REPORT_SQL = f"WITH {LOCATED_CTE}" + counts_sql("contributions", "ad_i
 
 def ad_region_report_once(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
     log, valid, tiles = _inputs(spark, base_dir)
-    return region_report(log, valid, tiles, regions, once_per_region=True)
+    return region_report(log, valid, tiles, regions, once_per_region=True, range_rows=_range_rows(spark, base_dir))
 
 
 AD_REGION_REPORT_ONCE_SQL = (f"WITH {LOCATED_CTE}, once AS (SELECT DISTINCT e.rn, e.ad_id, e.log_type, "
@@ -118,7 +122,7 @@ SELECT seq, received_at, source_file, line FROM (
 
 def ad_region_report_dedup(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
     log, valid, tiles = _inputs(spark, base_dir)
-    return region_report(first_delivery(log), valid, tiles, regions)
+    return region_report(first_delivery(log), valid, tiles, regions, range_rows=_range_rows(spark, base_dir))
 
 
 AD_REGION_REPORT_DEDUP_SQL = (
@@ -128,7 +132,8 @@ AD_REGION_REPORT_DEDUP_SQL = (
 
 def ad_country_report(spark: SparkSession, base_dir: str) -> DataFrame:
     log, valid, _ = _inputs(spark, base_dir)
-    located = locate(log, valid, payload=("country_name",)).where(F.col(LOCATED))
+    located = locate(log, valid, payload=("country_name",), range_rows=_range_rows(spark, base_dir)).where(
+        F.col(LOCATED))
     return activity_counts(located, ["ad_id", "country_name"]).select(
         "ad_id", "country_name", "impressions", "viewers", "clicks", "clickers")
 
@@ -161,7 +166,8 @@ SELECT ad_id, rank::INT AS rank, region, impressions, clicks FROM (
 
 def tile_event_counts_query(spark: SparkSession, base_dir: str, level: int = 10) -> DataFrame:
     log, valid, _ = _inputs(spark, base_dir)
-    return tile_event_counts(located_events(log, valid, keep=("seq",)), level)
+    return tile_event_counts(located_events(log, valid, keep=("seq",), range_rows=_range_rows(spark, base_dir)),
+                             level)
 
 
 TILE_EVENT_COUNTS_SQL = f"""WITH {LOCATED_CTE}
@@ -195,7 +201,8 @@ FILTER_REGIONS_SQL = REGION_TILES_SCAN_SQL + " AND region IN ('Harbor North', 'S
 
 def region_prefix_join_query(spark: SparkSession, base_dir: str) -> DataFrame:
     log, valid, tiles = _inputs(spark, base_dir)
-    located = located_events(log, valid, keep=("seq",)).select("seq", F.col("quadkey").alias("event_quadkey"))
+    located = located_events(log, valid, keep=("seq",), range_rows=_range_rows(spark, base_dir)).select(
+        "seq", F.col("quadkey").alias("event_quadkey"))
     return region_prefix_join(located, region_tiles_scan(tiles), quadkey="event_quadkey").select(
         "seq", "event_quadkey", "region", "tile_quadkey")
 
@@ -221,7 +228,8 @@ FROM t WHERE NOT EXISTS (SELECT 1 FROM t p WHERE p.region = t.region AND length(
 
 def device_travel_distance_query(spark: SparkSession, base_dir: str) -> DataFrame:
     log, valid, _ = _inputs(spark, base_dir)
-    located = located_events(log, valid, keep=("seq",)).where(has_device(F.col("device_id")))
+    located = located_events(log, valid, keep=("seq",), range_rows=_range_rows(spark, base_dir)).where(
+        has_device(F.col("device_id")))
     return device_travel_distance(located).select("device_id", "n_events", "distance_km")
 
 
@@ -246,7 +254,8 @@ def ad_region_reach_approx(spark: SparkSession, base_dir: str, regions=ALL_REGIO
     log, valid, tiles = _inputs(spark, base_dir)
     from tessera.functions.geo import quadkey
     template = filter_regions(region_tiles_scan(tiles), regions)
-    tiled = (locate(log, valid, payload=("latitude", "longitude")).where(F.col(LOCATED))
+    tiled = (locate(log, valid, payload=("latitude", "longitude"), range_rows=_range_rows(spark, base_dir))
+             .where(F.col(LOCATED))
              .withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), 15)))
     contributions = region_prefix_join(tiled, template)
     return activity_counts_approx(contributions, ["ad_id", "region"]).select(
