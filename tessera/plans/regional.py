@@ -312,3 +312,22 @@ SELECT ad_id, substr(event_time, 1, 13) AS hour,
        count(*) FILTER (WHERE log_type IS NOT DISTINCT FROM '1')::BIGINT AS impressions,
        count(*) FILTER (WHERE log_type IS DISTINCT FROM '1')::BIGINT AS clicks
 FROM log_events WHERE n_fields >= 5 GROUP BY 1, 2"""
+
+
+def region_report_from_text(enriched_lines: DataFrame, tiles: DataFrame,
+                            regions: Sequence[str] | str = ALL_REGIONS) -> DataFrame:
+    """The regional report from enriched text lines written by the enrichment job."""
+    from tessera.sources.ad_log import project_enriched_events
+    template = filter_regions(region_tiles_scan(tiles), regions)
+    ev = project_enriched_events(spread(enriched_lines))
+    return activity_counts(region_prefix_join(ev, template), ["ad_id", "region"]).select(*REPORT_COLUMNS)
+
+
+def ad_region_report_from_text(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
+    """Run the enrichment job to text, read the text back as lines, and report from it."""
+    from tessera.plans.enrichment import run_enrichment
+    from tessera.session import join_path
+    from tessera.sources.text import read_lines
+    out = fresh_path(spark, "enriched_text")
+    run_enrichment(spark, join_path(base_dir, "ad_log.parquet"), join_path(base_dir, "ip_ranges.parquet"), out)
+    return region_report_from_text(read_lines(spark, out), read_table(spark, base_dir, "region_tiles"), regions)

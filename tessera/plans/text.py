@@ -100,3 +100,15 @@ def word_heavy_hitters_approx(spark: SparkSession, base_dir: str, phi: float = 0
 
 def distinct_words_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_words_estimate(_lines(spark, base_dir))
+
+
+def text_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the stored lines as a text folder and read them back, one row per line."""
+    from tessera.sources.sinks import write_text_lines
+    from tessera.sources.text import read_lines
+    out = fresh_path(spark, "text_lines")
+    write_text_lines(read_table(spark, base_dir, "book_lines").select("value"), out)
+    return read_lines(spark, out)
+
+
+TEXT_SCAN_SQL = "SELECT value FROM book_lines"

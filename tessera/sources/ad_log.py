@@ -60,3 +60,19 @@ def events(log: DataFrame, keep: tuple[str, ...] = ("seq",), ip_number: bool = F
     if ip_number:
         out = out.withColumn("ip_num", octets_to_number(F.col("_octets"))).drop("_octets")
     return out
+
+
+def project_enriched_events(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Report fields from enriched text lines (a log line followed by country
+    name, city, latitude, longitude and quadkey): log_type (field 3), ad_id
+    (field 4), device_id (field 15) and the quadkey read from the last field,
+    which stays correct when a country name contains a comma. A log line of
+    only 14 or 15 fields would expose an appended field as its device id;
+    the Parquet hand-off (``enriched_log_table_write``) has no such limit."""
+    f = F.col("_f")
+    return with_parsed(lines, [], {
+        "log_type": field(f, LOG_TYPE),
+        "ad_id": field(f, AD_ID),
+        "device_id": field(f, DEVICE_ID),
+        "quadkey": F.try_element_at(f, F.lit(-1)),
+    }, shared={"_f": split_fields(F.col(value))})
