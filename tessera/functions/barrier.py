@@ -2,7 +2,7 @@
 
 Catalyst inlines column aliases into later filters and joins, so a filter on a
 parsed field (for example the ``IS NOT NULL`` it infers for a join key) would
-re-run the whole split-and-parse expression for every reference. Emitting the
+re-run the whole split-and-parse expression for every use. Emitting the
 parsed fields through ``inline(array(struct(...)))`` puts a Generate node in
 the plan; expressions are not inlined across it, so the parse runs once and
 later filters read the generated columns.

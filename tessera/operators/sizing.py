@@ -1,6 +1,6 @@
 """Broadcasting only what has a proven size bound.
 
-A reference table (IP ranges, region tiles) is broadcast to every task when a
+A lookup table (IP ranges, region tiles, requests) is broadcast to every task when a
 row count shows it is small; otherwise it is returned unchanged and Spark plans
 a shuffle join, with adaptive execution splitting skewed partitions.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ad-log jobs, over views named after
+"""Expected-result SQL (DuckDB dialect) for the ad-log jobs, over views named after
 the input tables. It is written the plain way - BETWEEN range joins,
 ``starts_with`` prefix matches, ``count(DISTINCT ...) FILTER`` and per-bit
 quadkey digits - so that it checks the Spark plans independently.
