@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tessera.sources.ranges import IPV4_BLOCK_BITS
 
+NULL_KEY_SPREAD = 4096
 IPV4_PAYLOAD = ("prefix_len", "country_code", "country_name", "region", "city", "postal_code",
                 "latitude", "longitude", "metro_code", "area_code", "org", "class_id")
 
@@ -48,8 +49,15 @@ def locate_ipv4(events: DataFrame, ranges: DataFrame, payload: Sequence[str] = I
         table = table.withColumn(matched, F.lit(True))
     # Disjoint ranges listed per /16 block add at most 65,536 rows.
     bound = (range_rows if range_rows is not None else ranges.count()) + 65_536
+    broadcast = bound <= broadcast_limit_rows
     table = broadcast_if_small(table, bound, broadcast_limit_rows)
-    probe = events.withColumn("_probe_block", F.shiftright(F.col(ip_num), IPV4_BLOCK_BITS))
+    block = F.shiftright(F.col(ip_num), IPV4_BLOCK_BITS)
+    if not broadcast:
+        # Rows without an address would all share the NULL key and meet in one
+        # task of the shuffle; give them spread-out negative keys instead,
+        # which match no block.
+        block = F.coalesce(block, -1 - F.floor(F.rand(17) * NULL_KEY_SPREAD).cast("bigint"))
+    probe = events.withColumn("_probe_block", block)
     cond = ((probe["_probe_block"] == table["_block"])
             & probe[ip_num].between(table["start_ip"], table["end_ip"]))
     out = probe.join(table, cond, "left").drop("_probe_block", "_block", "start_ip", "end_ip")

@@ -128,3 +128,32 @@ def test_travel_distance_splits_hot_device(spark):
     got = {r.device_id: (r.n_events, round(r.distance_km, 3)) for r in
            device_travel_distance(df, partitions=7).collect()}
     assert got == {"d": (40, round(39 * 111.3206, 3)), "e": (1, 0.0)}
+
+
+def test_lookup_paths_agree_with_and_without_broadcast(spark, base_dir):
+    from tessera.operators.iplookup import locate_ipv4
+    from tessera.sources.ad_log import events
+    from tessera.sources.tables import read_table
+    log = read_table(spark, base_dir, "ad_log")
+    ranges = ip_ranges_scan(read_table(spark, base_dir, "ip_ranges"))
+    ev = events(log, keep=("seq",), ip_number=True)
+    small = locate_ipv4(ev, ranges, ("city", "prefix_len"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = locate_ipv4(ev, ranges, ("city", "prefix_len"), broadcast_limit_rows=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "NestedLoop" not in plan
+        cols = ["seq", "ip_num", "city", "prefix_len", "_matched"]
+        assert sorted(map(tuple, shuffled.select(*cols).collect())) == sorted(map(tuple, small.select(*cols).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_prefix_join_paths_agree(spark):
+    tiles = spark.createDataFrame([("A", "1"), ("B", "13"), ("A", "132"), ("A", "132")], "region string, quadkey string")
+    ev = spark.createDataFrame([(i, q) for i, q in enumerate(["1320", "1000", "1300", "0200", "3"])],
+                               "seq int, quadkey string")
+    a = sorted(map(tuple, region_prefix_join(ev, tiles).collect()))
+    b = sorted(map(tuple, region_prefix_join(ev, tiles, broadcast_limit_rows=0).collect()))
+    assert a == b and len(a) == 7
