@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.similarity import (co_rated_pairs, item_rating_summary, item_similarity,
                                           similar_items, similar_items_batch, similarity_clusters,

@@ -36,7 +36,10 @@ def test_repeated_ratings_multiply(spark):
 
 def test_lookups(spark):
     sim = item_similarity(_ratings(spark))
-    pairs = lambda df: {(r.item_a, r.item_b) for r in df.collect()}
+
+    def pairs(df):
+        return {(r.item_a, r.item_b) for r in df.collect()}
+
     assert pairs(similar_items(sim, 20, 0.9, 0)) == {(10, 20), (20, 40)}
     assert pairs(similar_items(sim, 20, 0.9, 1)) == {(10, 20)}
     assert pairs(similar_items(sim, 20, 1.0, 0)) == set()
