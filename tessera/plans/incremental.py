@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.plans.enrichment import ENRICHED_SCHEMA, observed_enrichment
-from tessera.session import join_path
+from tessera.session import join_path, work_dir
 from tessera.sources.ranges import ip_ranges_scan
 from tessera.sources.tables import read_parquet
 from tessera.streaming.batches import commit_batch, committed, new_attempt, read_committed, write_batch
@@ -43,7 +43,9 @@ def enrich_new_files(spark: SparkSession, landing_glob: str, ranges_path: str, o
     at that point.
     """
     run_id = uuid.uuid4().hex
-    valid = ip_ranges_scan(read_parquet(spark, ranges_path))
+    work_dir(spark)
+    # Validated once per run and read by every micro-batch.
+    valid = ip_ranges_scan(read_parquet(spark, ranges_path)).checkpoint()
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

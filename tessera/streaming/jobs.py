@@ -266,8 +266,11 @@ def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def _valid_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The validated range table, materialised once for every micro-batch."""
+    from tessera.session import work_dir
     from tessera.sources.ranges import ip_ranges_scan
-    return ip_ranges_scan(spark.read.parquet(join_path(base_dir, "ip_ranges.parquet")))
+    work_dir(spark)
+    return ip_ranges_scan(spark.read.parquet(join_path(base_dir, "ip_ranges.parquet"))).checkpoint()
 
 
 def stream_enrich_ad_log(spark: SparkSession, base_dir: str) -> DataFrame:
