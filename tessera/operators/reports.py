@@ -89,9 +89,10 @@ EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def event_timestamp(text: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' read as a UTC timestamp; NULL when not such a time."""
+    """'YYYY-MM-DD HH:MM:SS' read as a UTC instant, whatever the session time
+    zone (the offset is part of the parsed text); NULL when not such a time."""
     return F.when(F.coalesce(text.rlike(EVENT_TIME_TEXT), F.lit(False)),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+                  F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 
 def late_arrival_report(scanned_log: DataFrame, late_after_s: int = 3600) -> DataFrame:

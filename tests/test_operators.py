@@ -160,3 +160,18 @@ def test_prefix_join_paths_agree(spark):
     a = sorted(map(tuple, region_prefix_join(ev, tiles).collect()))
     b = sorted(map(tuple, region_prefix_join(ev, tiles, broadcast_limit_rows=0).collect()))
     assert a == b and len(a) == 7
+
+
+def test_event_times_are_utc_in_any_session_zone(spark):
+    from tessera.operators.reports import late_arrival_report
+    import datetime
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        arrived = datetime.datetime(2026, 6, 1, 2, 0, 5, tzinfo=datetime.timezone.utc)
+        df = spark.createDataFrame([("2026-06-01 00:00:00", arrived), ("2026-02-30 00:00:00", arrived)],
+                                   "event_time string, received_at timestamp")
+        r = late_arrival_report(df).collect()
+        assert [(x.day, x.rows, x.late_rows, x.max_delay_s) for x in r] == [("2026-06-01", 1, 1, 7205)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
