@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.barrier import with_parsed
 from tessera.functions.ip import ipv6_to_hex, is_ipv6_candidate
 from tessera.operators.iplookup import locate_ipv6
 from tessera.operators.tiles import add_distance, assign_tiles
-from tessera.plans.adlog_sql import LOG_FIELDS_CTE, quadkey_sql
+from tessera.plans.adlog_sql import ENRICHED_SQL, LOG_FIELDS_CTE, quadkey_sql
+from tessera.plans.enrichment import write_quarantine, write_validated_ranges
 from tessera.plans.locate import ENRICHED_COLUMNS, enriched, locate, location_counts
-from tessera.sources.ad_log import delimited_scan
 from tessera.session import fresh_path, join_path
+from tessera.sources.ad_log import delimited_scan
 from tessera.sources.ranges import ip6_ranges_rejected, ip6_ranges_scan, ip_ranges_scan
 from tessera.sources.tables import read_table, spread
-from tessera.functions.barrier import with_parsed
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +138,6 @@ FROM located_all"""
 
 def ad_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the unlocatable records to their own table and return it."""
-    from tessera.plans.enrichment import write_quarantine
     return write_quarantine(spark, join_path(base_dir, "ad_log.parquet"), join_path(base_dir, "ip_ranges.parquet"),
                             fresh_path(spark, "ad_log_quarantine"))
 
@@ -157,14 +157,10 @@ def enriched_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return enriched(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), range_rows=range_rows(spark, base_dir))
 
 
-ENRICHED_SQL = f"""WITH {LOG_FIELDS_CTE}
-SELECT seq, line, country_name, city, latitude, longitude, {quadkey_sql('latitude', 'longitude')} AS quadkey
-FROM located_all WHERE matched"""
 
 
 def ip_ranges_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the validated range table and the rejected rows, return the former."""
-    from tessera.plans.enrichment import write_validated_ranges
     out = fresh_path(spark, "ip_ranges_scan")
     return write_validated_ranges(spark, join_path(base_dir, "ip_ranges.parquet"), join_path(out, "valid"),
                                   join_path(out, "rejected"))

@@ -67,3 +67,8 @@ SELECT {keys},
        count(*) FILTER (WHERE log_type IS DISTINCT FROM '1')::BIGINT AS clicks,
        count(DISTINCT device_id) FILTER (WHERE log_type IS DISTINCT FROM '1' AND device_id <> '')::BIGINT AS clickers
 FROM {source} GROUP BY {keys}"""
+
+# The enriched log: located rows with the five appended columns.
+ENRICHED_SQL = f"""WITH {LOG_FIELDS_CTE}
+SELECT seq, line, country_name, city, latitude, longitude, {quadkey_sql('latitude', 'longitude')} AS quadkey
+FROM located_all WHERE matched"""

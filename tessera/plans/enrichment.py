@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (FloatType, LongType, StringType, StructField, StructType)
 
 from tessera.functions.geo import quadkey
-from tessera.plans.locate import ENRICH_PAYLOAD, ENRICHED_COLUMNS, LOCATED, locate, quarantine
+from tessera.plans.adlog_sql import ENRICHED_SQL
+from tessera.plans.locate import ENRICHED_COLUMNS, ENRICH_PAYLOAD, LOCATED, locate, quarantine
 from tessera.session import fresh_path, join_path
 from tessera.sources.ranges import ip_ranges_rejected, ip_ranges_scan
 from tessera.sources.sinks import delimited_text, write_text_lines
@@ -133,9 +134,4 @@ def enriched_log_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_enriched_by_day(spark, table)
 
 
-def _enriched_by_day_sql() -> str:
-    from tessera.plans.adlog import ENRICHED_SQL
-    return f"SELECT *, substr(split_part(line, ',', 1), 1, 10) AS event_day FROM ({ENRICHED_SQL})"
-
-
-ENRICHED_BY_DAY_SQL = _enriched_by_day_sql()
+ENRICHED_BY_DAY_SQL = f"SELECT *, substr(split_part(line, ',', 1), 1, 10) AS event_day FROM ({ENRICHED_SQL})"

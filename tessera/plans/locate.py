@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import quadkey
-from tessera.functions.ip import is_ipv6_candidate, is_ipv4_text
+from tessera.functions.ip import is_ipv4_text, is_ipv6_candidate
 from tessera.operators.iplookup import IPV4_PAYLOAD, locate_ipv4
 from tessera.sources.ad_log import IP, events
 from tessera.sources.tables import spread

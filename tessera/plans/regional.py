@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.geo import quadkey
 from tessera.operators.dedup import first_delivery
 from tessera.operators.regions import region_prefix_join
 from tessera.operators.reports import (activity_counts, activity_counts_approx, has_device, is_impression,
@@ -20,11 +21,14 @@ from tessera.operators.reports import (activity_counts, activity_counts_approx,
 from tessera.operators.tiles import minimal_cover
 from tessera.operators.travel import device_travel_distance
 from tessera.plans.adlog_sql import LOCATED_CTE, LOG_FIELDS_CTE, counts_sql
-from tessera.plans.locate import LOCATED, locate, located_events
-from tessera.sources.ad_log import delimited_scan, events
-from tessera.session import fresh_path
+from tessera.plans.enrichment import (enriched_with_day, read_enriched_by_day, run_enrichment,
+                                      write_enriched_by_day)
+from tessera.plans.locate import LOCATED, enriched, locate, located_events
+from tessera.session import fresh_path, join_path
+from tessera.sources.ad_log import delimited_scan, events, project_enriched_events
 from tessera.sources.ranges import ip_ranges_scan
 from tessera.sources.tables import read_parquet, read_table, spread
+from tessera.sources.text import read_lines
 from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_rejected, region_tiles_scan
 
 REPORT_COLUMNS = ("ad_id", "region", "impressions", "viewers", "clicks", "clickers")
@@ -48,7 +52,6 @@ def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
     if observation is not None:
         located = located.observe(observation, F.count_if(F.col(LOCATED)).alias("located"),
                                   F.count_if(~F.col(LOCATED)).alias("unlocated"))
-    from tessera.functions.geo import quadkey
     tiled = (located.where(F.col(LOCATED))
              .withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), 15))
              .select("log_type", "ad_id", "device_id", "quadkey"))
@@ -72,7 +75,6 @@ def run_region_report(spark: SparkSession, log_path: str, ranges_path: str, tile
     if rejected_tiles_path:
         region_tiles_rejected(tiles).write.mode("errorifexists").parquet(rejected_tiles_path)
     if enriched_path:
-        from tessera.plans.locate import enriched
         enriched(log, valid).write.mode("errorifexists").parquet(enriched_path)
     obs = Observation("region_report")
     return region_report(log, valid, tiles, regions, observation=obs), obs
@@ -252,7 +254,6 @@ FROM d GROUP BY device_id"""
 
 def ad_region_reach_approx(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
     log, valid, tiles = _inputs(spark, base_dir)
-    from tessera.functions.geo import quadkey
     template = filter_regions(region_tiles_scan(tiles), regions)
     tiled = (locate(log, valid, payload=("latitude", "longitude"), range_rows=_range_rows(spark, base_dir))
              .where(F.col(LOCATED))
@@ -289,7 +290,6 @@ def region_report_from_enriched(enriched: DataFrame, tiles: DataFrame,
 
 def ad_region_report_from_table(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
     """Store the enriched log partitioned by event day, then report from the stored table."""
-    from tessera.plans.enrichment import enriched_with_day, read_enriched_by_day, write_enriched_by_day
     log, valid, tiles = _inputs(spark, base_dir)
     table = fresh_path(spark, "enriched_by_day")
     write_enriched_by_day(enriched_with_day(log, valid), table)
@@ -317,7 +317,6 @@ FROM log_events WHERE n_fields >= 5 GROUP BY 1, 2"""
 def region_report_from_text(enriched_lines: DataFrame, tiles: DataFrame,
                             regions: Sequence[str] | str = ALL_REGIONS) -> DataFrame:
     """The regional report from enriched text lines written by the enrichment job."""
-    from tessera.sources.ad_log import project_enriched_events
     template = filter_regions(region_tiles_scan(tiles), regions)
     ev = project_enriched_events(spread(enriched_lines))
     return activity_counts(region_prefix_join(ev, template), ["ad_id", "region"]).select(*REPORT_COLUMNS)
@@ -325,9 +324,6 @@ def region_report_from_text(enriched_lines: DataFrame, tiles: DataFrame,
 
 def ad_region_report_from_text(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
     """Run the enrichment job to text, read the text back as lines, and report from it."""
-    from tessera.plans.enrichment import run_enrichment
-    from tessera.session import join_path
-    from tessera.sources.text import read_lines
     out = fresh_path(spark, "enriched_text")
     run_enrichment(spark, join_path(base_dir, "ad_log.parquet"), join_path(base_dir, "ip_ranges.parquet"), out)
     return region_report_from_text(read_lines(spark, out), read_table(spark, base_dir, "region_tiles"), regions)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators.words import (count_by_value, distinct_words_estimate, heavy_hitters,
                                      normalized_word_count, sorted_by_word, tokenize_space, tokenize_words,
                                      top_words, word_count)
-from tessera.session import fresh_path
-from tessera.sources.sinks import write_tuple_text
+from tessera.session import fresh_path, join_path
+from tessera.sources.sinks import write_text_lines, write_tuple_text
 from tessera.sources.tables import read_parquet, read_table, spread
+from tessera.sources.text import read_lines
 
 SPACE_TOKENS_CTE = r"""
 space_lines AS (
@@ -64,7 +65,6 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 
 def word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.session import join_path
     return run_word_count(spark, join_path(base_dir, "book_lines.parquet"), fresh_path(spark, "word_count"))
 
 
@@ -74,7 +74,6 @@ def word_count_sorted(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def word_count_sorted_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.session import join_path
     return word_count_sorted(spark, join_path(base_dir, "book_lines.parquet"))
 
 
@@ -104,8 +103,6 @@ def distinct_words_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the stored lines as a text folder and read them back, one row per line."""
-    from tessera.sources.sinks import write_text_lines
-    from tessera.sources.text import read_lines
     out = fresh_path(spark, "text_lines")
     write_text_lines(read_table(spark, base_dir, "book_lines").select("value"), out)
     return read_lines(spark, out)

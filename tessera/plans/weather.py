@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from tessera.operators.temperature import daily_means, daily_quantiles, day_partials, quality_counts, with_mean
+from tessera.operators.temperature import (daily_means, daily_quantiles, day_partials, quality_counts,
+                                           with_mean)
 from tessera.session import fresh_path, join_path
 from tessera.sources.sinks import write_tuple_text
 from tessera.sources.tables import read_parquet, read_table

@@ -26,15 +26,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.functions.geo import quadkey
+from tessera.functions.text import space_tokens
 from tessera.operators.regions import region_prefix_join, tile_lengths
-from tessera.operators.reports import IMPRESSION, has_device, is_impression
+from tessera.operators.reports import IMPRESSION, event_timestamp, has_device, is_impression
+from tessera.plans.adlog_sql import LOG_FIELDS_CTE
 from tessera.plans.enrichment import ENRICHED_SCHEMA, observed_enrichment
 from tessera.plans.locate import LOCATED, locate
-from tessera.session import join_path
+from tessera.session import fresh_path, join_path, work_dir
 from tessera.sources.ad_log import events
+from tessera.sources.ranges import ip_ranges_scan
 from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_scan
 from tessera.sources.weather import project_day_temp
-from tessera.functions.text import space_tokens
 from tessera.streaming.batches import commit_batch, new_attempt, read_committed, read_latest, write_batch
 
 
@@ -164,7 +166,6 @@ def stream_windowed_counts(spark: SparkSession, log_stream: DataFrame, output_di
     watermark (latest event time seen minus ``lateness``) passes the hour's
     end; rows older than the watermark are dropped. Finalised hours are
     appended to a Parquet folder through Spark's exactly-once file sink."""
-    from tessera.operators.reports import event_timestamp
     ev = (events(log_stream, keep=()).where(F.col("n_fields") >= 5)
           .withColumn("event_ts", event_timestamp(F.col("event_time")))
           .where(F.col("event_ts").isNotNull()))
@@ -267,21 +268,17 @@ def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def _valid_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """The validated range table, materialised once for every micro-batch."""
-    from tessera.session import work_dir
-    from tessera.sources.ranges import ip_ranges_scan
     work_dir(spark)
     return ip_ranges_scan(spark.read.parquet(join_path(base_dir, "ip_ranges.parquet"))).checkpoint()
 
 
 def stream_enrich_ad_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.session import fresh_path
     out = fresh_path(spark, "stream_enrich")
     stream_enrichment(spark, _table_stream(spark, base_dir, "ad_log"), _valid_ranges(spark, base_dir), out)
     return enriched_stream_output(spark, out)
 
 
 def stream_ad_region_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.session import fresh_path
     out = fresh_path(spark, "stream_region_report")
     tiles = spark.read.parquet(join_path(base_dir, "region_tiles.parquet"))
     stream_region_report(spark, _table_stream(spark, base_dir, "ad_log"), _valid_ranges(spark, base_dir), tiles, out)
@@ -289,42 +286,36 @@ def stream_ad_region_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_ad_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.session import fresh_path
     out = fresh_path(spark, "stream_hourly")
     stream_hourly_counts(spark, _table_stream(spark, base_dir, "ad_log"), out)
     return hourly_counts_view(spark, out)
 
 
 def stream_ad_windowed_counts_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.session import fresh_path
     out = fresh_path(spark, "stream_windowed")
     stream_windowed_counts(spark, _table_stream(spark, base_dir, "ad_log"), out)
     return windowed_counts_view(spark, out)
 
 
 def stream_ad_log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.session import fresh_path
     out = fresh_path(spark, "stream_dedup")
     stream_dedup(spark, _table_stream(spark, base_dir, "ad_log"), out)
     return dedup_view(spark, out)
 
 
 def stream_word_count_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.session import fresh_path
     out = fresh_path(spark, "stream_word_count")
     stream_word_count(spark, _table_stream(spark, base_dir, "book_lines"), out)
     return word_count_view(spark, out)
 
 
 def stream_daily_mean_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tessera.session import fresh_path
     out = fresh_path(spark, "stream_daily_means")
     stream_daily_means(spark, _table_stream(spark, base_dir, "weather_lines"), out)
     return daily_means_view(spark, out)
 
 
 def _hourly_counts_sql() -> str:
-    from tessera.plans.adlog_sql import LOG_FIELDS_CTE
     return f"""WITH {LOG_FIELDS_CTE}
 SELECT ad_id, substr(event_time, 1, 13) AS hour,
        count(*) FILTER (WHERE log_type IS NOT DISTINCT FROM '1')::BIGINT AS impressions,
