@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,20 @@ def test_incremental_similarity_order_and_replay(spark, base_dir):
     want = {(r.item_a, r.item_b): (round(r.similarity, 9), r.n_pairs)
             for r in item_similarity(ratings_scan(lines)).collect()}
     assert got == want
+
+
+def test_command_line_jobs(spark, base_dir, capsys):
+    from tessera import cli
+    out = fresh_path(spark, "test_cli")
+    log, ranges = join_path(base_dir, "ad_log.parquet"), join_path(base_dir, "ip_ranges.parquet")
+    assert cli.main(["enrich", log, ranges, join_path(out, "text")]) == 0
+    assert cli.main(["region-report", log, ranges, join_path(base_dir, "region_tiles.parquet"),
+                     join_path(out, "report"), "--regions", "Harbor North,Saltmoor"]) == 0
+    assert cli.main(["daily-means-saved", join_path(base_dir, "weather_lines.parquet"), join_path(out, "means")]) == 0
+    lines = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines()]
+    total = read_table(spark, base_dir, "ad_log").count()
+    assert lines[0]["located"] + lines[0]["unlocated"] == total
+    assert lines[1]["located"] == lines[0]["located"]
+    regions = {r.region for r in spark.read.parquet(join_path(out, "report")).collect()}
+    assert regions <= {"Harbor North", "Saltmoor"}
+    assert lines[2]["days"] == spark.read.text(join_path(out, "means")).count()
