@@ -1,6 +1,6 @@
 """Command-line entry points for the whole jobs, for ``spark-submit``.
 
-    python -m tessera.cli enrich LOG RANGES TEXT_OUT [--table TABLE_OUT]
+    python -m tessera.cli enrich LOG RANGES TEXT_OUT [--table TABLE_OUT] [--log-format text]
     python -m tessera.cli region-report LOG RANGES TILES OUT [--regions A,B] [--rejected-tiles P] [--enriched P]
     python -m tessera.cli word-count LINES OUT
     python -m tessera.cli word-count-sorted LINES OUT
@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     for a in ("log", "ranges", "text_out"):
         p.add_argument(a)
     p.add_argument("--table")
+    p.add_argument("--log-format", default="parquet", choices=("parquet", "text"))
 
     p = sub.add_parser("region-report")
     for a in ("log", "ranges", "tiles", "out"):
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--regions", default=ALL_REGIONS)
     p.add_argument("--rejected-tiles")
     p.add_argument("--enriched")
+    p.add_argument("--log-format", default="parquet", choices=("parquet", "text"))
 
     for name in ("word-count", "word-count-sorted", "daily-means", "daily-means-saved"):
         p = sub.add_parser(name)
@@ -64,11 +66,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"tessera-{args.job}")
     report: dict = {"job": args.job}
     if args.job == "enrich":
-        run = enrichment.run_enrichment(spark, args.log, args.ranges, args.text_out, args.table)
+        run = enrichment.run_enrichment(spark, args.log, args.ranges, args.text_out, args.table,
+                                        log_format=args.log_format)
         report.update(located=run.located, unlocated=run.unlocated)
     elif args.job == "region-report":
         df, counts = regional.run_region_report(spark, args.log, args.ranges, args.tiles, _regions(args.regions),
-                                                args.rejected_tiles, args.enriched)
+                                                args.rejected_tiles, args.enriched, args.log_format)
         df.write.mode("errorifexists").parquet(args.out)
         report.update(counts.get)
     elif args.job == "word-count":

@@ -21,7 +21,7 @@ from tessera.plans.locate import ENRICHED_COLUMNS, ENRICH_PAYLOAD, LOCATED, loca
 from tessera.session import fresh_path, join_path
 from tessera.sources.ranges import ip_ranges_rejected, ip_ranges_scan
 from tessera.sources.sinks import delimited_text, write_text_lines
-from tessera.sources.tables import read_parquet, read_table
+from tessera.sources.tables import read_log, read_parquet, read_table
 
 ENRICHED_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("line", StringType()),
@@ -60,15 +60,15 @@ def enriched_text(enriched: DataFrame) -> DataFrame:
 
 
 def run_enrichment(spark: SparkSession, log_path: str, ranges_path: str, text_path: str,
-                   table_path: str | None = None, level: int = 15) -> EnrichmentRun:
+                   table_path: str | None = None, level: int = 15, log_format: str = "parquet") -> EnrichmentRun:
     """Enrich the log at ``log_path`` and write it as text to the new folder ``text_path``.
 
     When ``table_path`` is given, the enriched rows are first written there as
     Parquet (with seq), and the text is rendered from that table, so the range
-    join still runs only once.
+    join still runs only once. ``log_format='text'`` reads raw delivered log files.
     """
     obs = Observation("enrichment")
-    log = read_parquet(spark, log_path)
+    log = read_log(spark, log_path, log_format)
     raw_ranges = read_parquet(spark, ranges_path)
     rows = observed_enrichment(log, ip_ranges_scan(raw_ranges), obs, level, range_rows=raw_ranges.count())
     if table_path:

@@ -27,7 +27,7 @@ from tessera.plans.locate import LOCATED, enriched, locate, located_events
 from tessera.session import fresh_path, join_path
 from tessera.sources.ad_log import delimited_scan, events, project_enriched_events
 from tessera.sources.ranges import ip_ranges_scan
-from tessera.sources.tables import read_parquet, read_table, spread
+from tessera.sources.tables import read_log, read_parquet, read_table, spread
 from tessera.sources.text import read_lines
 from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_rejected, region_tiles_scan
 
@@ -61,7 +61,7 @@ def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
 
 def run_region_report(spark: SparkSession, log_path: str, ranges_path: str, tiles_path: str,
                       regions: Sequence[str] | str = ALL_REGIONS, rejected_tiles_path: str | None = None,
-                      enriched_path: str | None = None) -> tuple[DataFrame, Observation]:
+                      enriched_path: str | None = None, log_format: str = "parquet") -> tuple[DataFrame, Observation]:
     """Regional report from stored inputs.
 
     Malformed tiles are written to ``rejected_tiles_path`` when given; the
@@ -69,7 +69,7 @@ def run_region_report(spark: SparkSession, log_path: str, ranges_path: str, tile
     Returns the report (lazy) and an observation that holds the located and
     unlocated counts once the report has been computed.
     """
-    log = read_parquet(spark, log_path)
+    log = read_log(spark, log_path, log_format)
     tiles = read_parquet(spark, tiles_path)
     valid = ip_ranges_scan(read_parquet(spark, ranges_path))
     if rejected_tiles_path:

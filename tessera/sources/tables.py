@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessera.session import join_path
@@ -38,3 +39,19 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The ad log from a Parquet table (seq, received_at, source_file, line) or
+    from raw delivered text files (``fmt='text'``), where each line is a record;
+    text records have no sequence number or arrival time, and source_file is
+    the file they were read from."""
+    if fmt == "parquet":
+        return read_parquet(spark, path)
+    if fmt != "text":
+        raise ValueError(f"unknown log format: {fmt}")
+    lines = spark.read.text(path)
+    return lines.select(F.lit(None).cast("bigint").alias("seq"),
+                        F.lit(None).cast("timestamp").alias("received_at"),
+                        F.input_file_name().alias("source_file"),
+                        F.col("value").alias("line"))

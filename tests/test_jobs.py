@@ -121,3 +121,16 @@ def test_command_line_jobs(spark, base_dir, capsys):
     regions = {r.region for r in spark.read.parquet(join_path(out, "report")).collect()}
     assert regions <= {"Harbor North", "Saltmoor"}
     assert lines[2]["days"] == spark.read.text(join_path(out, "means")).count()
+
+
+def test_raw_text_log_gives_the_same_enrichment(spark, base_dir):
+    from tessera.sources.sinks import write_text_lines
+    out = fresh_path(spark, "test_text_log")
+    log = read_table(spark, base_dir, "ad_log")
+    write_text_lines(log.select(F.col("line").alias("value")), join_path(out, "raw"))
+    ranges = join_path(base_dir, "ip_ranges.parquet")
+    a = enrichment.run_enrichment(spark, join_path(out, "raw"), ranges, join_path(out, "t1"), log_format="text")
+    b = enrichment.run_enrichment(spark, join_path(base_dir, "ad_log.parquet"), ranges, join_path(out, "t2"))
+    assert (a.located, a.unlocated) == (b.located, b.unlocated)
+    assert sorted(r.value for r in spark.read.text(join_path(out, "t1")).collect()) == \
+        sorted(r.value for r in spark.read.text(join_path(out, "t2")).collect())
