@@ -108,9 +108,12 @@ def write_enriched_by_day(enriched_with_day: DataFrame, table_path: str) -> None
 
     Dynamic partition overwrite deletes and rewrites exactly the event_day
     folders present in the data, so re-running a day never duplicates rows and
-    leaves other days untouched.
+    leaves other days untouched. The rebalance hint shuffles rows by day so
+    each day is written by few tasks (few files), while adaptive execution
+    splits a heavy day into several advisory-sized tasks instead of one.
     """
-    (enriched_with_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (enriched_with_day.hint("rebalance", "event_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_day").parquet(table_path))
 
 
