@@ -175,3 +175,29 @@ def test_event_times_are_utc_in_any_session_zone(spark):
         assert [(x.day, x.rows, x.late_rows, x.max_delay_s) for x in r] == [("2026-06-01", 1, 1, 7205)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_ipv6_lookup_mixed_key_lengths(spark):
+    from tessera.operators.iplookup import locate_ipv6
+    from tessera.sources.ranges import ip6_ranges_rejected, ip6_ranges_scan
+
+    def hx(s):
+        return s.ljust(32, "0")
+
+    ranges = spark.createDataFrame([
+        (hx("20010db8"), hx("20010db8").replace("0" * 24, "f" * 24), 32, "A", "a"),
+        (hx("2002"), hx("2002").replace("0" * 28, "f" * 28), 16, "B", "b"),
+        (hx("30000000000000000000000000000010"), hx("300000000000000000000000000000ff"), 120, "C", "c"),
+        (hx("2002abcd"), hx("2002abcd").replace("0" * 24, "f" * 24), 32, "D", "d"),
+        (hx("40"), "4" + "f" * 31, 4, "E", "e"),
+        ("XYZ", "XYZ", 0, "F", "f"),
+    ], "start_hex string, end_hex string, prefix_len int, country_code string, country_name string")
+    valid = ip6_ranges_scan(ranges)
+    assert {r.country_code for r in valid.collect()} == {"A", "C", "E"}
+    assert {(r.country_code, r.reason) for r in ip6_ranges_rejected(ranges).collect()} == {
+        ("B", "overlap"), ("D", "overlap"), ("F", "malformed")}
+    events = spark.createDataFrame([(1, hx("20010db8") [:31] + "1"), (2, "3" + "0" * 29 + "20"),
+                                    (3, "3" + "0" * 29 + "05"), (4, "4" + "1" * 31), (5, None),
+                                    (6, hx("2002abcd"))], "seq int, ip_hex string")
+    got = {r.seq: r.country_code for r in locate_ipv6(events, valid).collect()}
+    assert got == {1: "A", 2: "C", 3: None, 4: "E", 5: None, 6: None}
