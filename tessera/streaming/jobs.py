@@ -16,14 +16,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.functions.geo import quadkey
 from tessera.functions.text import space_tokens
@@ -187,40 +185,42 @@ def windowed_counts_view(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # Dedup -----------------------------------------------------------------------
 
+DEDUP_SCHEMA = StructType([StructField("seq", LongType()), StructField("received_at", TimestampType()),
+                           StructField("source_file", StringType()), StructField("line", StringType())])
+
+
 def stream_dedup(spark: SparkSession, log_stream: DataFrame, output_dir: str,
                  trigger_once: bool = True) -> StreamingQuery:
     """Pass each distinct line once, at its first delivery, however late a repeat comes.
 
-    The seen-line set is streaming state keyed by the line, kept in the
-    checkpoint's state store; within a micro-batch the smallest seq wins.
-    Passed rows go to a Parquet folder through the exactly-once file sink.
+    A streaming aggregation keyed by the line keeps, in the checkpoint's state
+    store, the smallest-seq delivery and the first and last micro-batch
+    timestamps that brought the line (``current_timestamp`` is the batch's
+    timestamp, recorded in the offset log and reused on replay). A line passes
+    in the batch where both timestamps are equal, that is, the batch that
+    first saw it, with its smallest-seq row; repeats in later batches update
+    the last timestamp and pass nothing. Passed rows are committed per batch.
     """
-    out_schema = "seq long, received_at timestamp, source_file string, line string"
-
-    # Defined here so that it is shipped to the Python workers with the job.
-    def first_delivery(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in pdfs:
-            if len(pdf):
-                row = pdf.loc[[pdf["seq"].idxmin()]]
-                if best is None or int(row["seq"].iloc[0]) < int(best["seq"].iloc[0]):
-                    best = row
-        if state.exists or best is None:
-            return
-        state.update((int(best["seq"].iloc[0]),))
-        yield best
-
-    passed = (log_stream.groupBy("line")
-              .applyInPandasWithState(first_delivery, out_schema, "seq long", "append",
-                                      GroupStateTimeout.NoTimeout))
-    writer = passed.writeStream.outputMode("append").format("parquet").option("path", join_path(output_dir, "data"))
+    run_id = uuid.uuid4().hex
+    seen = (log_stream.withColumn("_at", F.current_timestamp())
+            .groupBy("line")
+            .agg(F.min(F.struct("seq", "received_at", "source_file")).alias("_first"),
+                 F.min("_at").alias("_seen_first"), F.max("_at").alias("_seen_last")))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        passed = (batch.where(F.col("_seen_first") == F.col("_seen_last"))
+                  .select("_first.seq", "_first.received_at", "_first.source_file", "line"))
+        attempt = new_attempt()
+        write_batch(passed, output_dir, batch_id, attempt)
+        commit_batch(spark, output_dir, batch_id, attempt, run_id)
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(process)
     query = _start(writer, join_path(output_dir, "_checkpoint"), trigger_once)
     return _finish(query, trigger_once)
 
 
 def dedup_view(spark: SparkSession, output_dir: str) -> DataFrame:
-    schema = "seq long, received_at timestamp, source_file string, line string"
-    return spark.read.schema(schema).parquet(join_path(output_dir, "data"))
+    return read_committed(spark, output_dir, DEDUP_SCHEMA).select(*[f.name for f in DEDUP_SCHEMA.fields])
 
 
 # Word count and daily means --------------------------------------------------
@@ -261,9 +261,15 @@ def daily_means_view(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The stored table as a file stream. A glob that matches the table's file
-    (or folder) is used because a file stream lists a folder or pattern."""
+    (or folder) is used because a file stream lists a folder or pattern. When
+    the stored table is read by fewer tasks than the cluster has cores (one
+    row group), each micro-batch is spread round-robin first, as batch jobs do."""
     static = spark.read.parquet(join_path(base_dir, f"{name}.parquet"))
-    return read_stream(spark, join_path(base_dir, f"{name}.parque[t]"), static.schema)
+    stream = read_stream(spark, join_path(base_dir, f"{name}.parque[t]"), static.schema)
+    cores = spark.sparkContext.defaultParallelism
+    if static.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores)
+    return stream
 
 
 def _valid_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
