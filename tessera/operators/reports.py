@@ -45,16 +45,25 @@ def activity_counts(events: DataFrame, keys: Sequence[str], log_type: str = "log
 
 
 def activity_counts_approx(events: DataFrame, keys: Sequence[str], log_type: str = "log_type",
-                           device: str = "device_id", rsd: float = 0.01) -> DataFrame:
-    """As :func:`activity_counts`, with HyperLogLog++ estimates of viewers and
-    clickers: one aggregation level and a fixed-size sketch per group."""
+                           device: str = "device_id", lg_k: int = 14) -> DataFrame:
+    """As :func:`activity_counts`, with HyperLogLog estimates of viewers and
+    clickers: one aggregation level and one mergeable sketch per group.
+
+    The sketches are Apache DataSketches HLL (``hll_sketch_agg``): a single
+    binary buffer that stays an exact sparse list while a group is small and
+    grows to at most 2^lg_k registers (relative error about 1.04/2^(lg_k/2),
+    0.8% at the default), so many small groups cost little memory.
+    """
     imp = is_impression(F.col(log_type))
     dev = has_device(F.col(device))
+
+    def estimate(cond: Column) -> Column:
+        sketch = F.hll_sketch_agg(F.when(cond & dev, F.col(device)), lg_k)
+        return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+
     return (events.groupBy(*keys)
-            .agg(F.count_if(imp).alias("impressions"),
-                 F.approx_count_distinct(F.when(imp & dev, F.col(device)), rsd).alias("viewers_est"),
-                 F.count_if(~imp).alias("clicks"),
-                 F.approx_count_distinct(F.when(~imp & dev, F.col(device)), rsd).alias("clickers_est")))
+            .agg(F.count_if(imp).alias("impressions"), estimate(imp).alias("viewers_est"),
+                 F.count_if(~imp).alias("clicks"), estimate(~imp).alias("clickers_est")))
 
 
 def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], k: int,

@@ -81,8 +81,11 @@ def heavy_hitters(lines: DataFrame, phi: float = 0.001, value: str = "value") ->
     return counts.where(F.col("est_count") >= F.lit(total * phi)).select("word", "est_count")
 
 
-def distinct_words_estimate(lines: DataFrame, rsd: float = 0.005, value: str = "value") -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-empty words, and the exact token total."""
+def distinct_words_estimate(lines: DataFrame, lg_k: int = 16, value: str = "value") -> DataFrame:
+    """HyperLogLog estimate of distinct non-empty words (DataSketches HLL, relative
+    error about 0.4% at the default size), and the exact token total. Each task
+    builds one sketch of at most 2^lg_k registers; only sketches are shuffled."""
     return non_empty_words(lines, value).agg(
-        F.approx_count_distinct("word", rsd).alias("distinct_words"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0)).cast("bigint")
+        .alias("distinct_words"),
         F.count("*").alias("tokens"))
