@@ -201,3 +201,33 @@ def test_ipv6_lookup_mixed_key_lengths(spark):
                                     (6, hx("2002abcd"))], "seq int, ip_hex string")
     got = {r.seq: r.country_code for r in locate_ipv6(events, valid).collect()}
     assert got == {1: "A", 2: "C", 3: None, 4: "E", 5: None, 6: None}
+
+
+def test_region_tiles_from_delimited_lines(spark):
+    from tessera.sources.tiles import filter_regions, region_tiles_from_lines, region_tiles_scan
+    lines = spark.createDataFrame([("Harbor North,x,0231",), ("Harbor North ,x,12",), ("Saltmoor,x,3x1",),
+                                   ("Saltmoor,x,",), ("Saltmoor,x,22,extra",)], "value string")
+    tiles = region_tiles_scan(region_tiles_from_lines(lines))
+    assert sorted((r.region, r.quadkey) for r in tiles.collect()) == [
+        ("Harbor North", "0231"), ("Harbor North ", "12"), ("Saltmoor", "22")]
+    kept = filter_regions(tiles, ["Harbor North", "Saltmoor"])
+    assert sorted(r.quadkey for r in kept.collect()) == ["0231", "22"]
+    assert filter_regions(tiles, "ALL").count() == 3
+
+
+def test_first_delivery_keeps_smallest_seq(spark):
+    from tessera.operators.dedup import first_delivery
+    import datetime
+    t1, t2 = datetime.datetime(2026, 6, 1, 0, 0), datetime.datetime(2026, 6, 2, 0, 0)
+    log = spark.createDataFrame([(7, t1, "a", "L1"), (7, t1, "a", "L1"), (9, t2, "b", "L1"), (8, t2, "b", "L2")],
+                                "seq long, received_at timestamp, source_file string, line string")
+    got = sorted(tuple(r) for r in first_delivery(log).collect())
+    assert got == [(7, t1, "a", "L1"), (8, t2, "b", "L2")]
+
+
+def test_text_sinks_keep_null_positions(spark):
+    from tessera.sources.sinks import delimited_text, tuple_text
+    df = spark.createDataFrame([("a", None, 1.5), (None, "c", None)], "x string, y string, z double")
+    got = [r[0] for r in df.select(delimited_text(F.col("x"), F.col("y"), F.col("z"))).collect()]
+    assert got == ["a,null,1.5", "null,c,null"]
+    assert df.select(tuple_text(F.col("x"), F.col("z"))).first()[0] == "(a,1.5)"
