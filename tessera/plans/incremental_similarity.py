@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from tessera.operators.similarity import co_rated_pairs, pair_partials, similarity_from_partials
+from tessera.operators.sizing import broadcast_if_small
 from tessera.session import join_path
 from tessera.sources.ratings import ratings_scan
 from tessera.streaming.batches import commit_batch, committed, new_attempt, read_committed, write_batch
@@ -61,8 +62,14 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_name: str, lines: Dat
     partials_dir = join_path(state_dir, "partials")
     done = committed(spark, seen_dir)
     batch_no = (done.agg(F.max("batch_id")).first()[0] or 0) + 1
-    earlier = read_committed(spark, seen_dir, RATING_SCHEMA).select("user_id", "item_id", "rating")
     new = ratings_scan(lines)
+    # Only the batch's users need their history: filter it against them (a
+    # broadcast semi-join when a count bounds them) before pairing, so other
+    # users' history is dropped at the scan instead of shuffled.
+    users = new.select("user_id").distinct()
+    users = broadcast_if_small(users, users.count())
+    earlier = (read_committed(spark, seen_dir, RATING_SCHEMA).select("user_id", "item_id", "rating")
+               .join(users, "user_id", "left_semi"))
     pairs = co_rated_pairs(new).unionByName(_cross_pairs(new, earlier))
     attempt = new_attempt()
     write_batch(pair_partials(pairs), partials_dir, batch_no, attempt)
