@@ -17,7 +17,7 @@ from tessera.operators.iplookup import locate_ipv6
 from tessera.operators.tiles import add_distance, assign_tiles
 from tessera.plans.adlog_sql import ENRICHED_SQL, LOG_FIELDS_CTE, quadkey_sql
 from tessera.plans.enrichment import write_quarantine, write_validated_ranges
-from tessera.plans.locate import ENRICHED_COLUMNS, enriched, locate, location_counts
+from tessera.plans.locate import enriched, locate, location_counts
 from tessera.session import fresh_path, join_path
 from tessera.sources.ad_log import delimited_scan
 from tessera.sources.ranges import ip6_ranges_rejected, ip6_ranges_scan, ip_ranges_scan
@@ -261,7 +261,3 @@ FROM (SELECT start_ip,
                  + cos(radians(latitude::DOUBLE)) * cos(radians(0.0))
                    * pow(sin((radians(0.0) - radians(longitude::DOUBLE)) / 2), 2), 0.0), 1.0) AS h
       FROM ip_ranges)"""
-
-
-def enriched_columns() -> tuple[str, ...]:
-    return ENRICHED_COLUMNS

@@ -32,7 +32,6 @@ from tessera.sources.text import read_lines
 from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_rejected, region_tiles_scan
 
 REPORT_COLUMNS = ("ad_id", "region", "impressions", "viewers", "clicks", "clickers")
-EVENT_COLUMNS = ("seq", "event_time", "log_type", "ad_id", "device_id")
 
 
 def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
