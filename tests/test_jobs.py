@@ -134,3 +134,20 @@ def test_raw_text_log_gives_the_same_enrichment(spark, base_dir):
     assert (a.located, a.unlocated) == (b.located, b.unlocated)
     assert sorted(r.value for r in spark.read.text(join_path(out, "t1")).collect()) == \
         sorted(r.value for r in spark.read.text(join_path(out, "t2")).collect())
+
+
+def test_region_report_job_outputs(spark, base_dir):
+    from tessera.plans import regional
+    out = fresh_path(spark, "test_region_job")
+    report, counts = regional.run_region_report(
+        spark, join_path(base_dir, "ad_log.parquet"), join_path(base_dir, "ip_ranges.parquet"),
+        join_path(base_dir, "region_tiles.parquet"), rejected_tiles_path=join_path(out, "rejected"),
+        enriched_path=join_path(out, "enriched"))
+    n_report = report.count()
+    c = counts.get
+    assert n_report > 0 and c["located"] + c["unlocated"] == read_table(spark, base_dir, "ad_log").count()
+    assert spark.read.parquet(join_path(out, "enriched")).count() == c["located"]
+    rejected = spark.read.parquet(join_path(out, "rejected"))
+    tiles = read_table(spark, base_dir, "region_tiles")
+    assert rejected.count() + region_tiles_scan(tiles).count() == tiles.count()
+    assert rejected.where(F.col("reason").isNull()).count() == 0
