@@ -31,6 +31,7 @@ def _regions(value: str) -> list[str] | str:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run one job and print its counts as JSON."""
     parser = argparse.ArgumentParser(prog="tessera")
     sub = parser.add_subparsers(dest="job", required=True)
 

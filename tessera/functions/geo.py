@@ -65,6 +65,7 @@ def quadkey_of_tile(tile_x: Column, tile_y: Column, level: int) -> Column:
 
 
 def quadkey(lat: Column, lon: Column, level: int = 15) -> Column:
+    """Quadkey of a point at ``level`` (NULL for NULL or NaN coordinates)."""
     return tile_columns(lat, lon, level)["quadkey"]
 
 

@@ -23,10 +23,12 @@ MAX_IPV4 = 4294967295
 
 
 def is_ipv4_text(ip: Column) -> Column:
+    """True for dotted-quad text (optionally IPv4-mapped); octet ranges are checked separately."""
     return F.coalesce(ip.rlike(IPV4_TEXT), F.lit(False))
 
 
 def is_mapped_ipv4(ip: Column) -> Column:
+    """True when the text starts with '::ffff:' in any case."""
     return F.coalesce(ip.rlike(MAPPED_PREFIX), F.lit(False))
 
 

@@ -17,8 +17,10 @@ NON_WORD = "[^A-Za-z0-9_]+"
 
 
 def space_tokens(text):
+    """Tokens split on the single space character."""
     return split_trimmed(text, SPACE)
 
 
 def word_tokens(text):
+    """Lower-cased tokens split at runs of non-word characters."""
     return F.transform(split_trimmed(text, NON_WORD), lambda t: F.lower(t))

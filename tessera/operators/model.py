@@ -60,4 +60,5 @@ def held_out_predictions(ratings: DataFrame, test_fraction: float = 0.2, **param
 
 
 def rmse(predictions: DataFrame, actual: str = "rating", predicted: str = "prediction") -> float:
+    """Root mean squared error between two columns."""
     return predictions.agg(F.sqrt(F.avg(F.pow(F.col(actual) - F.col(predicted), 2)))).first()[0]

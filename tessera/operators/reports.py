@@ -23,10 +23,12 @@ IMPRESSION = "1"
 
 
 def is_impression(log_type: Column) -> Column:
+    """True when the log type is exactly '1'; NULL counts as a click."""
     return F.coalesce(log_type == IMPRESSION, F.lit(False))
 
 
 def has_device(device: Column) -> Column:
+    """True for a non-NULL, non-empty device id."""
     return device.isNotNull() & (device != "")
 
 

@@ -40,6 +40,7 @@ def pair_partials(pairs: DataFrame) -> DataFrame:
 
 
 def similarity_from_partials(partials: DataFrame) -> DataFrame:
+    """Cosine similarity and support from per-pair sums; 0.0 for a zero denominator."""
     denom = F.sqrt("sxx") * F.sqrt("syy")
     return partials.select("item_a", "item_b",
                            F.when(denom == 0, F.lit(0.0)).otherwise(F.col("sxy") / denom).alias("similarity"),

@@ -28,10 +28,12 @@ def with_mean(partials: DataFrame) -> DataFrame:
 
 
 def daily_means(day_temp: DataFrame) -> DataFrame:
+    """Truncated integer mean per day."""
     return with_mean(day_partials(day_temp)).select("day", "mean_temp")
 
 
 def quality_counts(with_outcome: DataFrame) -> DataFrame:
+    """Lines per validation outcome."""
     return with_outcome.groupBy("outcome").agg(F.count("*").alias("lines"))
 
 

@@ -18,10 +18,12 @@ def tokenize(lines: DataFrame, tokens, value: str = "value") -> DataFrame:
 
 
 def tokenize_space(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Single-space tokens with positions."""
     return tokenize(lines, space_tokens, value)
 
 
 def tokenize_words(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Lower-cased word tokens with positions."""
     return tokenize(lines, word_tokens, value)
 
 
@@ -52,6 +54,7 @@ def sorted_by_word(counts: DataFrame) -> DataFrame:
 
 
 def non_empty_words(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Lower-cased word tokens, the empty token left out."""
     return (lines.select(F.explode(word_tokens(F.col(value))).alias("word"))
             .where(F.col("word") != ""))
 

@@ -29,6 +29,7 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid_ip_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored IPv4 range table after validation (in bounds, no overlaps)."""
     return ip_ranges_scan(read_table(spark, base_dir, "ip_ranges"))
 
 
@@ -43,6 +44,7 @@ def _locate(spark: SparkSession, base_dir: str, payload, keep=("seq",)) -> DataF
 
 
 def delimited_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed fields of every log line by position, short lines giving NULLs."""
     return delimited_scan(spread(_log(spark, base_dir)))
 
 
@@ -52,6 +54,7 @@ FROM log_events"""
 
 
 def ip_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every log row with the city-level attributes of the range holding its IPv4 address."""
     cols = ("country_code", "country_name", "region", "city", "postal_code", "latitude", "longitude",
             "metro_code", "area_code")
     return (_locate(spark, base_dir, payload=cols)
@@ -65,6 +68,7 @@ FROM located_all"""
 
 
 def ip_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every log row with its country code and name, '--' and 'N/A' when not located."""
     located = _locate(spark, base_dir, payload=("country_code", "country_name"))
     return located.select("seq", F.coalesce("country_code", F.lit("--")).alias("country_code"),
                           F.coalesce("country_name", F.lit("N/A")).alias("country_name"))
@@ -78,6 +82,7 @@ REGION_COUNTRIES = ("XA", "XB")
 
 
 def ip_region(spark: SparkSession, base_dir: str, region_countries=REGION_COUNTRIES) -> DataFrame:
+    """Every log row with country and, for the configured countries, state or province; '' otherwise."""
     located = _locate(spark, base_dir, payload=("country_code", "country_name", "region"))
     region = F.when(F.col("country_code").isin(list(region_countries)), F.col("region"))
     return located.select("seq", F.coalesce("country_code", F.lit("")).alias("country_code"),
@@ -92,6 +97,7 @@ FROM located_all"""
 
 
 def ip_org(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every log row with the network operator of its range (NULL when unknown or not located)."""
     return (_locate(spark, base_dir, payload=("org",))
             .select("seq", "org"))
 
@@ -101,6 +107,7 @@ SELECT seq, org FROM located_all"""
 
 
 def ip_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every log row with its range's connection class, 0 when not located."""
     return (_locate(spark, base_dir, payload=("class_id",))
             .select("seq", F.coalesce("class_id", F.lit(0)).alias("class_id")))
 
@@ -110,6 +117,7 @@ SELECT seq, coalesce(class_id, 0)::INT AS class_id FROM located_all"""
 
 
 def ip_prefix_len(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every log row with the prefix length of its matched network, NULL when not located."""
     return (_locate(spark, base_dir, payload=("prefix_len",))
             .select("seq", "prefix_len"))
 
@@ -119,6 +127,7 @@ SELECT seq, prefix_len FROM located_all"""
 
 
 def ip_quadkey(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every log row with the level-15 quadkey of its located position, NULL when not located."""
     located = _locate(spark, base_dir, payload=("latitude", "longitude"))
     return assign_tiles(located, 15).select("seq", "quadkey")
 
@@ -128,6 +137,7 @@ SELECT seq, {quadkey_sql('latitude', 'longitude')} AS quadkey FROM located_all""
 
 
 def enrichment_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located and unlocated row counts of the log."""
     return location_counts(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), range_rows(spark, base_dir))
 
 
@@ -194,6 +204,7 @@ WHERE regexp_full_match(r.start_hex, '[0-9a-f]{32}') AND regexp_full_match(r.end
 
 
 def ip6_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every IPv6-written log row with its 32-digit address and country ('--'/'N/A' on a miss)."""
     scanned = delimited_scan(spread(_log(spark, base_dir)))
     v6 = with_parsed(scanned.where(is_ipv6_candidate(F.col("ip"))), ["seq"],
                      {"ip_hex": ipv6_to_hex(F.col("ip"))})
@@ -227,6 +238,7 @@ FROM v6_hex v LEFT JOIN ip6_ranges r ON v.ip_hex BETWEEN r.start_hex AND r.end_h
 
 
 def assign_tiles_query(spark: SparkSession, base_dir: str, level: int = 15) -> DataFrame:
+    """Pixel, tile and quadkey of every stored range's position."""
     ranges = read_table(spark, base_dir, "ip_ranges")
     return assign_tiles(ranges, level).select("start_ip", "pixel_x", "pixel_y", "tile_x", "tile_y", "quadkey")
 
@@ -249,6 +261,7 @@ ASSIGN_TILES_SQL = _tile_sql(15)
 
 
 def geo_distance_query(spark: SparkSession, base_dir: str, lat0: float = 0.0, lon0: float = 0.0) -> DataFrame:
+    """Great-circle distance from every stored range's position to a point."""
     ranges = read_table(spark, base_dir, "ip_ranges")
     return add_distance(ranges, lat0, lon0).select("start_ip", "distance_km")
 

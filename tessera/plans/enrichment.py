@@ -82,6 +82,7 @@ def run_enrichment(spark: SparkSession, log_path: str, ranges_path: str, text_pa
 
 
 def enrich_ad_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the enrichment job into a new work folder and return the stored enriched rows."""
     out = fresh_path(spark, "enrich_ad_log")
     run = run_enrichment(spark, join_path(base_dir, "ad_log.parquet"), join_path(base_dir, "ip_ranges.parquet"),
                          join_path(out, "text"), join_path(out, "table"))
@@ -124,12 +125,14 @@ def read_enriched_by_day(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def enriched_with_day(log: DataFrame, valid_ranges: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """Enriched rows with their event day (first 10 characters of the event time)."""
     obs = observation or Observation("enrichment_by_day")
     rows = observed_enrichment(log, valid_ranges, obs)
     return rows.withColumn("event_day", F.substring(F.split(F.col("line"), ",", 2)[0], 1, 10))
 
 
 def enriched_log_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the enriched log partitioned by event day and read it back."""
     table = fresh_path(spark, "enriched_by_day")
     log = read_table(spark, base_dir, "ad_log")
     valid = ip_ranges_scan(read_table(spark, base_dir, "ip_ranges"))

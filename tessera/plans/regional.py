@@ -90,6 +90,7 @@ def _range_rows(spark: SparkSession, base_dir: str) -> int:
 
 
 def ad_region_report_job(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
+    """Impressions, viewers, clicks and clickers per ad and region over every located row."""
     log, valid, tiles = _inputs(spark, base_dir)
     return region_report(log, valid, tiles, regions, range_rows=_range_rows(spark, base_dir))
 
@@ -98,6 +99,7 @@ AD_REGION_REPORT_SQL = f"WITH {LOCATED_CTE}" + counts_sql("contributions", "ad_i
 
 
 def ad_region_report_once(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
+    """The regional report with each event counted at most once per region."""
     log, valid, tiles = _inputs(spark, base_dir)
     return region_report(log, valid, tiles, regions, once_per_region=True, range_rows=_range_rows(spark, base_dir))
 
@@ -122,6 +124,7 @@ SELECT seq, received_at, source_file, line FROM (
 
 
 def ad_region_report_dedup(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
+    """The regional report over first deliveries only."""
     log, valid, tiles = _inputs(spark, base_dir)
     return region_report(first_delivery(log), valid, tiles, regions, range_rows=_range_rows(spark, base_dir))
 
@@ -132,6 +135,7 @@ AD_REGION_REPORT_DEDUP_SQL = (
 
 
 def ad_country_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions, viewers, clicks and clickers per ad and located country."""
     log, valid, _ = _inputs(spark, base_dir)
     located = locate(log, valid, payload=("country_name",), range_rows=_range_rows(spark, base_dir)).where(
         F.col(LOCATED))
@@ -144,6 +148,7 @@ AD_COUNTRY_REPORT_SQL = (f"WITH {LOG_FIELDS_CTE}, located AS (SELECT * FROM loca
 
 
 def ad_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions, viewers, clicks and clickers per ad and event day, located or not."""
     ev = (events(spread(read_table(spark, base_dir, "ad_log")), keep=())
           .where(F.col("n_fields") >= 5)
           .withColumn("day", F.substring("event_time", 1, 10)))
@@ -156,6 +161,7 @@ AD_DAILY_REPORT_SQL = (f"WITH {LOG_FIELDS_CTE}, daily AS (SELECT *, substr(event
 
 
 def top_regions_per_ad_query(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """For each ad, the k regions with the most impressions."""
     return top_regions_per_ad(ad_region_report_job(spark, base_dir), k)
 
 
@@ -166,6 +172,7 @@ SELECT ad_id, rank::INT AS rank, region, impressions, clicks FROM (
 
 
 def tile_event_counts_query(spark: SparkSession, base_dir: str, level: int = 10) -> DataFrame:
+    """Events, impressions and distinct devices per coarser map tile."""
     log, valid, _ = _inputs(spark, base_dir)
     return tile_event_counts(located_events(log, valid, keep=("seq",), range_rows=_range_rows(spark, base_dir)),
                              level)
@@ -193,6 +200,7 @@ DEFAULT_REGION_LIST = ("Harbor North", "Saltmoor")
 
 
 def filter_regions_query(spark: SparkSession, base_dir: str, regions=DEFAULT_REGION_LIST) -> DataFrame:
+    """Valid tiles of the listed regions."""
     tiles = region_tiles_scan(read_table(spark, base_dir, "region_tiles")).select("region", "tier", "quadkey")
     return filter_regions(tiles, regions)
 
@@ -201,6 +209,7 @@ FILTER_REGIONS_SQL = REGION_TILES_SCAN_SQL + " AND region IN ('Harbor North', 'S
 
 
 def region_prefix_join_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every located event paired with every tile row containing it."""
     log, valid, tiles = _inputs(spark, base_dir)
     located = located_events(log, valid, keep=("seq",), range_rows=_range_rows(spark, base_dir)).select(
         "seq", F.col("quadkey").alias("event_quadkey"))
@@ -214,6 +223,7 @@ FROM located e JOIN valid_tiles t ON starts_with(e.quadkey, t.quadkey)"""
 
 
 def region_tile_minimal_cover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's template reduced to its minimal tile cover."""
     tiles = region_tiles_scan(read_table(spark, base_dir, "region_tiles"))
     return minimal_cover(tiles).select("region", "quadkey", "level", "area15")
 
@@ -228,6 +238,7 @@ FROM t WHERE NOT EXISTS (SELECT 1 FROM t p WHERE p.region = t.region AND length(
 
 
 def device_travel_distance_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device, located events and distance travelled between consecutive ones."""
     log, valid, _ = _inputs(spark, base_dir)
     located = located_events(log, valid, keep=("seq",), range_rows=_range_rows(spark, base_dir)).where(
         has_device(F.col("device_id")))
@@ -252,6 +263,7 @@ FROM d GROUP BY device_id"""
 
 
 def ad_region_reach_approx(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
+    """The regional report with sketch estimates of viewers and clickers."""
     log, valid, tiles = _inputs(spark, base_dir)
     template = filter_regions(region_tiles_scan(tiles), regions)
     tiled = (locate(log, valid, payload=("latitude", "longitude"), range_rows=_range_rows(spark, base_dir))
@@ -263,6 +275,7 @@ def ad_region_reach_approx(spark: SparkSession, base_dir: str, regions=ALL_REGIO
 
 
 def late_arrival_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event day: rows, late rows and the largest delay."""
     return late_arrival_report(delimited_scan(spread(read_table(spark, base_dir, "ad_log")))).select(
         "day", "rows", "late_rows", "max_delay_s")
 

@@ -59,6 +59,7 @@ RATINGS_SCAN_SQL = f"WITH {RATINGS_CTE} SELECT user_id, item_id, rating FROM rat
 
 
 def co_rated_pairs_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair of one user's ratings on two items, smaller item first."""
     return co_rated_pairs(_ratings(spark, base_dir))
 
 
@@ -74,6 +75,7 @@ def store_pair_table(spark: SparkSession, ratings_path: str, pair_table_path: st
 
 
 def item_similarity_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every co-rated pair, store the table and return it."""
     return store_pair_table(spark, join_path(base_dir, "rating_lines.parquet"), fresh_path(spark, "item_similarity"))
 
 
@@ -82,6 +84,7 @@ ITEM_SIMILARITY_SQL = f"WITH {RATINGS_CTE} SELECT item_a, item_b, similarity, n_
 
 def similar_items_query(spark: SparkSession, base_dir: str, item_id: int = 1, min_similarity: float = 0.9,
                         min_pairs: int = 20) -> DataFrame:
+    """One lookup: pairs holding an item above similarity and support thresholds."""
     return similar_items(item_similarity(_ratings(spark, base_dir)), item_id, min_similarity, min_pairs)
 
 
@@ -115,6 +118,7 @@ def run_similar_items(spark: SparkSession, ratings_path: str, requests_path: str
 
 
 def similar_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score pairs, store the table, and answer every stored request in one pass."""
     run = run_similar_items(spark, join_path(base_dir, "rating_lines.parquet"),
                             join_path(base_dir, "similarity_requests.parquet"),
                             fresh_path(spark, "item_similarity"))
@@ -127,6 +131,7 @@ SIMILAR_ITEMS_JOB_SQL = (f"WITH {RATINGS_CTE} SELECT q.request_id, s.item_a, s.i
 
 
 def top_similar_items_query(spark: SparkSession, base_dir: str, k: int = 10, min_pairs: int = 10) -> DataFrame:
+    """For every item, its k most similar partners with enough co-ratings."""
     return top_similar_items(item_similarity(_ratings(spark, base_dir)), k, min_pairs)
 
 
@@ -140,6 +145,7 @@ SELECT item_id, rank::INT AS rank, partner AS similar_item_id, similarity, n_pai
 
 def similar_item_clusters(spark: SparkSession, base_dir: str, min_similarity: float = 0.95,
                           min_pairs: int = 20) -> DataFrame:
+    """Connected components of the strong-similarity graph."""
     return similarity_clusters(spark, item_similarity(_ratings(spark, base_dir)), min_similarity, min_pairs)
 
 
@@ -153,10 +159,12 @@ SELECT node AS item_id, cluster_id, count(*) OVER (PARTITION BY cluster_id)::BIG
 
 def item_similarity_approx(spark: SparkSession, base_dir: str, min_similarity: float = 0.9,
                            min_pairs: int = 20) -> DataFrame:
+    """Strong pairs found after removing items that cannot reach the support."""
     return strong_pairs_pruned(_ratings(spark, base_dir), min_similarity, min_pairs)
 
 
 def item_rating_summary_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings, distinct raters and mean rating per item."""
     return item_rating_summary(_ratings(spark, base_dir))
 
 

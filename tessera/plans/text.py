@@ -36,6 +36,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tokenize_space_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every single-space token with its line and position."""
     return tokenize_space(_lines(spark, base_dir)).select("value", "pos", "token")
 
 
@@ -43,6 +44,7 @@ TOKENIZE_SPACE_SQL = f"WITH {SPACE_TOKENS_CTE} SELECT value, pos, token FROM spa
 
 
 def tokenize_words_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every lower-cased word token with its line and position."""
     return tokenize_words(_lines(spark, base_dir)).select("value", "pos", "token")
 
 
@@ -65,6 +67,7 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 
 def word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count space tokens, save '(word,count)' text to a new work folder, return the counts."""
     return run_word_count(spark, join_path(base_dir, "book_lines.parquet"), fresh_path(spark, "word_count"))
 
 
@@ -74,6 +77,7 @@ def word_count_sorted(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def word_count_sorted_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-cased word counts ordered by word."""
     return word_count_sorted(spark, join_path(base_dir, "book_lines.parquet"))
 
 
@@ -84,6 +88,7 @@ def word_count_by_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_words_query(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """The k most frequent non-empty words."""
     return top_words(_lines(spark, base_dir), k)
 
 
@@ -94,10 +99,12 @@ SELECT row_number() OVER (ORDER BY count DESC, word)::INT AS rank, word, count F
 
 
 def word_heavy_hitters_approx(spark: SparkSession, base_dir: str, phi: float = 0.001) -> DataFrame:
+    """Words whose share of all tokens is at least phi."""
     return heavy_hitters(_lines(spark, base_dir), phi)
 
 
 def distinct_words_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct words and the exact token total."""
     return distinct_words_estimate(_lines(spark, base_dir))
 
 

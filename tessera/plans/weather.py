@@ -41,6 +41,7 @@ def daily_mean_temperature(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def daily_mean_temperature_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Truncated integer mean temperature per day."""
     return daily_mean_temperature(spark, join_path(base_dir, "weather_lines.parquet"))
 
 
@@ -70,12 +71,14 @@ def run_daily_means_saved(spark: SparkSession, input_path: str, output_path: str
 
 
 def daily_mean_temperature_saved_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compute daily means once, count days, save text, return the rows."""
     run = run_daily_means_saved(spark, join_path(base_dir, "weather_lines.parquet"),
                                 fresh_path(spark, "daily_means"))
     return run.means
 
 
 def filter_valid_int_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw weather lines with a valid 32-bit temperature."""
     return filter_valid_int(_lines(spark, base_dir))
 
 
@@ -83,6 +86,7 @@ FILTER_VALID_INT_SQL = f"WITH {WEATHER_CTE} SELECT value FROM valid"
 
 
 def project_day_temp_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(day, temp) of every valid weather line."""
     return project_day_temp(_lines(spark, base_dir))
 
 
@@ -90,6 +94,7 @@ PROJECT_DAY_TEMP_SQL = f"WITH {WEATHER_CTE} SELECT day, temp FROM valid"
 
 
 def avg_temperature_partials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-day sum, count and truncated mean of valid temperatures."""
     return with_mean(day_partials(project_day_temp(_lines(spark, base_dir)))).select(
         "day", "temp_sum", "n", "mean_temp")
 
@@ -100,6 +105,7 @@ FROM valid GROUP BY day"""
 
 
 def result_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of days with at least one valid reading."""
     return project_day_temp(_lines(spark, base_dir)).agg(F.count_distinct("day").alias("days"))
 
 
@@ -107,6 +113,7 @@ RESULT_COUNT_SQL = f"WITH {WEATHER_CTE} SELECT count(DISTINCT day)::BIGINT AS da
 
 
 def weather_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather lines per validation outcome."""
     return quality_counts(with_outcome(_lines(spark, base_dir)))
 
 
@@ -114,4 +121,5 @@ WEATHER_QUALITY_REPORT_SQL = f"WITH {WEATHER_CTE} SELECT outcome, count(*)::BIGI
 
 
 def daily_temperature_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-day reading count and approximate median and 90th percentile."""
     return daily_quantiles(project_day_temp(_lines(spark, base_dir)))

@@ -14,6 +14,7 @@ class MissingInputError(FileNotFoundError):
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table, raising MissingInputError when the path does not exist."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:

@@ -11,4 +11,5 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of the text files at ``path`` (column ``value``)."""
     return spark.read.text(path)

@@ -31,15 +31,18 @@ MARKER_SCHEMA = StructType([
 
 
 def new_attempt() -> str:
+    """A fresh id for one attempt at writing a batch."""
     return uuid.uuid4().hex
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int, attempt: str) -> None:
+    """Write a batch attempt's rows to their own new folder."""
     df.write.mode("errorifexists").parquet(join_path(base, "data", f"batch_id={batch_id}", f"attempt={attempt}"))
 
 
 def commit_batch(spark: SparkSession, base: str, batch_id: int, attempt: str, run_id: str,
                  metrics: str = "") -> None:
+    """Mark a batch attempt complete, with its metrics."""
     marker = spark.createDataFrame([(run_id, metrics)], "run_id string, metrics string")
     marker.coalesce(1).write.mode("errorifexists").parquet(
         join_path(base, "markers", f"batch_id={batch_id}", f"attempt={attempt}"))

@@ -90,6 +90,7 @@ def stream_enrichment(spark: SparkSession, log_stream: DataFrame, valid_ranges:
 
 
 def enriched_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Enriched rows of every committed stream batch."""
     return read_committed(spark, output_dir, ENRICHED_SCHEMA).select(*[f.name for f in ENRICHED_SCHEMA.fields])
 
 
@@ -125,6 +126,7 @@ def stream_region_report(spark: SparkSession, log_stream: DataFrame, valid_range
 
 
 def region_report_view(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current regional report derived from the stored per-device counts."""
     counts = read_latest(spark, output_dir, DEVICE_COUNTS_SCHEMA, ["ad_id", "region", "device_id"])
     dev = has_device(F.col("device_id"))
     return (counts.groupBy("ad_id", "region")
@@ -154,6 +156,7 @@ def stream_hourly_counts(spark: SparkSession, log_stream: DataFrame, output_dir:
 
 
 def hourly_counts_view(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current impressions and clicks per ad and event hour."""
     return read_latest(spark, output_dir, HOURLY_SCHEMA, ["ad_id", "hour"])
 
 
@@ -179,6 +182,7 @@ def stream_windowed_counts(spark: SparkSession, log_stream: DataFrame, output_di
 
 
 def windowed_counts_view(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Finalised hourly windows per ad."""
     schema = "ad_id string, window_start timestamp, window_end timestamp, impressions bigint, clicks bigint"
     return spark.read.schema(schema).parquet(join_path(output_dir, "data"))
 
@@ -220,6 +224,7 @@ def stream_dedup(spark: SparkSession, log_stream: DataFrame, output_dir: str,
 
 
 def dedup_view(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rows passed by the streaming dedup."""
     return read_committed(spark, output_dir, DEDUP_SCHEMA).select(*[f.name for f in DEDUP_SCHEMA.fields])
 
 
@@ -230,6 +235,7 @@ WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("
 
 def stream_word_count(spark: SparkSession, lines_stream: DataFrame, output_dir: str,
                       trigger_once: bool = True) -> StreamingQuery:
+    """Keep running counts of single-space tokens as an updatable table."""
     counts = (lines_stream.select(F.explode(space_tokens(F.col("value"))).alias("word"))
               .groupBy("word").agg(F.count("*").alias("count")))
     query = _start(_upsert_writer(spark, counts, output_dir), join_path(output_dir, "_checkpoint"), trigger_once)
@@ -237,6 +243,7 @@ def stream_word_count(spark: SparkSession, lines_stream: DataFrame, output_dir:
 
 
 def word_count_view(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current count per word."""
     return read_latest(spark, output_dir, WORD_COUNT_SCHEMA, ["word"])
 
 
@@ -246,6 +253,7 @@ DAY_PARTIALS_SCHEMA = StructType([StructField("day", StringType()), StructField(
 
 def stream_daily_means(spark: SparkSession, lines_stream: DataFrame, output_dir: str,
                        trigger_once: bool = True) -> StreamingQuery:
+    """Keep per-day temperature sums and counts as an updatable table."""
     partials = (project_day_temp(lines_stream).groupBy("day")
                 .agg(F.sum(F.col("temp").cast("bigint")).alias("temp_sum"), F.count("temp").alias("n")))
     query = _start(_upsert_writer(spark, partials, output_dir), join_path(output_dir, "_checkpoint"), trigger_once)
