@@ -15,6 +15,8 @@ from tessera.functions.barrier import with_parsed
 from tessera.functions.ip import ipv6_to_hex, is_ipv6_candidate
 from tessera.operators.iplookup import locate_ipv6
 from tessera.operators.tiles import add_distance, assign_tiles
+# ENRICHED_SQL (the enriched log) is shared with the enrichment jobs and offered here beside
+# the lookup queries that use the same located rows.
 from tessera.plans.adlog_sql import ENRICHED_SQL, LOG_FIELDS_CTE, quadkey_sql
 from tessera.plans.enrichment import write_quarantine, write_validated_ranges
 from tessera.plans.locate import enriched, locate, location_counts
