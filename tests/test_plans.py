@@ -28,6 +28,14 @@ def test_similarity_plan(spark, base_dir):
 
 
 def test_scan_prunes_columns(spark, base_dir):
-    df = adlog.ip_org(spark, base_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "received_at" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+    plan = _plan(adlog.ip_org(spark, base_dir))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "ad_log" in line]
+    assert scans
+    for line in scans:
+        assert "ReadSchema: struct<seq:bigint,line:string>" in line
+
+
+def test_tile_filter_pushed_to_scan(spark, base_dir):
+    plan = _plan(regional.filter_regions_query(spark, base_dir))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "region_tiles" in line]
+    assert scans and all("PushedFilters" in line and "region" in line for line in scans)
