@@ -95,3 +95,28 @@ def test_distance(spark, lat, lon, km):
     df = spark.createDataFrame([(float(lat), float(lon))], "lat double, lon double")
     d = df.select(haversine_km(F.lit(0.0), F.lit(0.0), F.col("lat"), F.col("lon")).alias("d")).first()["d"]
     assert math.isclose(d, km, abs_tol=1e-4)
+
+
+def _interleave(tx: int, ty: int, level: int) -> str:
+    return "".join(str(((tx >> b) & 1) + 2 * ((ty >> b) & 1)) for b in range(level - 1, -1, -1))
+
+
+def test_quadkey_matches_bit_interleaving_at_every_level(spark):
+    import random
+
+    from tessera.functions.geo import quadkey_of_tile
+    rng = random.Random(11)
+    rows = []
+    for level in range(1, 24):
+        top = 2 ** level - 1
+        for tx, ty in [(0, 0), (top, top), (top, 0), (0, top)] + [(rng.randint(0, top), rng.randint(0, top))
+                                                                  for _ in range(20)]:
+            rows.append((level, tx, ty))
+    df = spark.createDataFrame(rows, "level int, tx long, ty long")
+    got = {}
+    for level in range(1, 24):
+        part = df.where(F.col("level") == level)
+        for r in part.select("tx", "ty", quadkey_of_tile(F.col("tx"), F.col("ty"), level).alias("q")).collect():
+            got[(level, r.tx, r.ty)] = r.q
+    for level, tx, ty in rows:
+        assert got[(level, tx, ty)] == _interleave(tx, ty, level)
