@@ -49,6 +49,12 @@ def commit_batch(spark: SparkSession, base: str, batch_id: int, attempt: str, ru
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is not None:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
     try:
         spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
         return True
