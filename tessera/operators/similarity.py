@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.components import connected_components
 from tessera.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from tessera.session import work_dir
 
 PAIR_COLUMNS = ("item_a", "item_b", "similarity", "n_pairs")
 
@@ -96,40 +96,6 @@ def top_similar_items(similarity: DataFrame, k: int = 10, min_pairs: int = 10) -
             .select("item_id", "rank", F.col("partner").alias("similar_item_id"), "similarity", "n_pairs"))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, component) with component = the smallest node id reachable.
-
-    Each round every node first takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (labels are always nodes of
-    the same component, so this only shortens paths). Jumping makes the number
-    of rounds grow with the logarithm of the component diameter rather than
-    the diameter. A round is two joins and a combining aggregation over one
-    row per node; each round's labels are checkpointed into the session's
-    checkpoint folder, which cuts lineage and lets a lost executor recompute
-    only the last round.
-    """
-    work_dir(spark)
-    # The edge list is materialised once: every round reads it again.
-    undirected = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = (undirected.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-              .withColumnRenamed("src", "node")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour_best = (undirected.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_l")), "dst")
-                          .groupBy("src").agg(F.min("_l").alias("_best")))
-        propagated = (labels.join(neighbour_best.withColumnRenamed("src", "node"), "node", "left")
-                      .select("node", F.col("label").alias("_old"),
-                              F.least("label", F.coalesce("_best", "label")).alias("label")))
-        target = propagated.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
-        jumped = (propagated.join(target, propagated["label"] == target["_t"], "left")
-                  .select("node", "_old", F.least("label", F.coalesce("_tl", "label")).alias("label")))
-        updated = jumped.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("_changed").limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def similarity_clusters(spark: SparkSession, similarity: DataFrame, min_similarity: float = 0.95,
                         min_pairs: int = 20) -> DataFrame:
     """item_id, cluster_id (smallest item in its component) and cluster_size

@@ -1,17 +1,18 @@
 """Session construction and the shared work folder.
 
 Jobs that must cut lineage or stage intermediate tables write under the folder
-named by ``spark.checkpoint.dir``. On a cluster that setting points at shared
-storage; only when it is unset (a local run or a test) does
-:func:`work_dir` create a private folder and record it in the session.
+named by ``spark.checkpoint.dir``. On a cluster that setting must point at shared
+storage; only a local session without it gets a private folder, which
+:func:`work_dir` creates and records in the session.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tessera", master: str | None = None,
@@ -39,12 +40,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    a private temporary folder is created only when neither is set.
+    a private temporary folder is created only when neither is set and the
+    session is local, where driver and tasks share one disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tessera-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -57,6 +61,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work folder and return it as read back.
+
+    The written table cuts the lineage, survives lost executors and gives
+    later joins its real size.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path segments with '/', which works for local paths and URIs alike."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
