@@ -61,30 +61,32 @@ def fragment_of(hashes: np.ndarray, fragments: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
 
 
-def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which any two similar sets share at least one.
+def signatures(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Numbers of which any two similar sets share some, and how many at least.
 
     They stand for the contents of each fragment that is not empty. Where a set
     fills so few fragments that all could differ, its first shingles in the
     global order are added: two such sets share one of those.
     """
-    found = []
+    found, shared = [], len(hashes)
     spread = mix(hashes)
     for high, fragments in size_bands(percent, len(hashes)):
         place = fragment_of(hashes, fragments)
         starts = np.flatnonzero(np.diff(place, prepend=np.uint64(fragments)))
         salt = np.uint64(high << 32)
         found.append(mix(np.add.reduceat(spread, starts) ^ mix(place[starts] + salt)))
-        largest = min(high, 100 * len(hashes) // percent)
-        if len(starts) <= most_different(percent, len(hashes) + largest):
+        equal = len(starts) - most_different(percent, len(hashes) + min(high, 100 * len(hashes) // percent))
+        shared = min(shared, max(equal, 1))
+        if equal < 1:
             prefix = len(hashes) - -(-percent * len(hashes) // 100) + 1
             found.append(mix(hashes[:prefix] ^ mix(np.full(1, salt + np.uint64(1 << 31)))))
-    return np.unique(np.concatenate(found)) if found else hashes
+    return np.unique(np.concatenate([hashes[:0], *found])), shared
 
 
 def _profile(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, f1, f2, signatures) of every row of (id, text): the size and
-    fingerprint of its shingle set, and its signatures at least once per task."""
+    """(id, n, f1, f2, shared, signatures) of every row of (id, text): the size
+    and fingerprint of its shingle set, how many signatures it shares with any
+    similar one, and those signatures, at least once per task for equal sets."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple] = set()
@@ -92,20 +94,22 @@ def _profile(docs: DataFrame, words: int, percent: int) -> DataFrame:
             keys, signed = [], []
             for text in batch.column("text"):
                 found = shingles(text.as_py() or "", words)
-                keys.append((len(found), int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64))))
-                signed.append(np.empty(0, np.uint64) if keys[-1] in seen else signatures(found, percent))
+                key = len(found), int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64))
+                own, shared = signatures(found, percent)
+                keys.append((*key, shared))
+                signed.append(own[:0] if key in seen else own)
                 if len(seen) >= REMEMBERED:
                     seen.clear()
-                seen.add(keys[-1])
+                seen.add(key)
             offsets = np.cumsum([0, *map(len, signed)]).astype(np.int32)
             values = np.concatenate([np.empty(0, np.uint64), *signed]).view(np.int64)
-            columns = zip(*keys, strict=True) if keys else [()] * 3
+            columns = zip(*keys, strict=True) if keys else [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(pa.array(c, pa.int64()) for c in columns),
-                 pa.ListArray.from_arrays(offsets, pa.array(values))], ["id", "n", "f1", "f2", "signatures"])
+                 pa.ListArray.from_arrays(offsets, pa.array(values))], ["id", "n", "f1", "f2", "shared", "signatures"])
 
     return docs.mapInArrow(scan, f"id {docs.schema['id'].dataType.simpleString()}, n bigint, f1 bigint, f2 bigint, "
-                                 "signatures array<bigint>")
+                                 "shared bigint, signatures array<bigint>")
 
 
 def _parts(docs: DataFrame, words: int, fragments: int) -> DataFrame:
@@ -175,21 +179,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     same_set = ["n", "f1", "f2"]
     classes = stage(profile.where("n > 0").groupBy(*same_set).agg(F.min("id").alias("class_id")), "near_duplicates")
     members = stage(profile.drop("signatures").join(classes, same_set, "left")
-                    .select("id", "n", F.coalesce("class_id", "id").alias("class_id")), "near_duplicates")
+                    .select("id", "n", "shared", F.coalesce("class_id", "id").alias("class_id")), "near_duplicates")
 
     signed = profile.select("id", F.explode("signatures").alias("signature"))
     repeated = stage(signed.groupBy("signature").agg(F.count("*").alias("_n")).where("_n > 1").select("signature"),
                      "near_duplicates")
     met = stage(signed.join(repeated, "signature").join(members.distinct(), "id")
-                .select("signature", F.col("class_id").alias("id"), "n").distinct(), "near_duplicates")
+                .select("signature", F.col("class_id").alias("id"), "n", "shared").distinct(), "near_duplicates")
     several = met.groupBy("signature").agg(F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a < _b")
     met = stage(met.join(several.select("signature"), "signature"), "near_duplicates")
 
-    candidates = stage(met.select("id", "n").distinct(), "near_duplicates")
+    # A frequent passage can fill a fragment or two, but not as many as a similar set shares.
+    candidates = stage(met.groupBy("id", "n", "shared").agg(F.count("*").alias("_n")).where("_n >= shared")
+                       .select("id", "n"), "near_duplicates")
     total = candidates.agg(F.sum("n")).first()[0] or 0
     texts = given.join(candidates.select("id"), "id", "left_semi").dropDuplicates(["id"])
     parts = stage(_parts(texts, words, 16 + total // FRAGMENT_SHINGLES), "near_duplicates")
-    met = stage(met.join(stage(_unique_counts(parts), "near_duplicates"), "id"), "near_duplicates")
+    unique = stage(_unique_counts(parts), "near_duplicates")
+    met = stage(met.drop("shared").join(unique, "id"), "near_duplicates")
 
     # The class with the fewest unique shingles is the most typical of those that meet.
     member = F.struct("n_unique", "id", "n")
