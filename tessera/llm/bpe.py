@@ -22,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from tessera.sources.tables import read_table
 
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_PAIR = 1 << 62
-#: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+#: Words whose ids a task remembers, besides as many that it used before them.
+REMEMBERED = 150_000
 _PAIR_BITS = 24
 
 
@@ -70,8 +71,9 @@ class Tokenizer:
         self._parts = regex.compile(f"({'|'.join(map(regex.escape, names))})").split if names else None
         self._odd_space = regex.compile(r"\s ").search
         self._spaced = regex.compile(r"(?<!\s) ").split
-        #: Ids of words that follow a space.
+        #: Ids of words that follow a space: those used lately, and older ones.
         self._known: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
 
     def pre_tokens(self, text: str) -> list[str]:
         """The pieces of ``text`` that are encoded on their own, in order; a
@@ -108,13 +110,16 @@ class Tokenizer:
         return self._encode_plain(text)
 
     def _encode_plain(self, text: str) -> list[int]:
-        known, (first, *words) = self._known, self.words(text)
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self._known) > REMEMBERED:
+            self._known, self._older = {}, self._known
+        known, older, (first, *words) = self._known, self._older, self.words(text)
         for word in set(words).difference(known):
+            if word in older:
+                known[word] = older[word]
+                continue
             # Most words are a frequent one and punctuation.
             stem, *rest = self._split(" " + word)
-            if (ids := known.get(stem[1:]) if rest and stem[0] == " " else None) is None:
+            if (ids := known.get(stem[1:], older.get(stem[1:])) if rest else None) is None:
                 ids = self.encode_piece(stem)
                 if rest and len(stem) > 1 and not stem[1].isspace():
                     known[stem[1:]] = ids
@@ -144,17 +149,6 @@ def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int]) ->
         a, b = tree[2 * node], tree[2 * node + 1]
         tree[node] = a if a < b else b
 
-    def put(i: int, value: int) -> None:
-        node = leaves + i
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            node >>= 1
-            value = value if value < other else other
-            if tree[node] == value:
-                return
-            tree[node] = value
-
     after, before = list(range(1, n + 1)), list(range(-1, n))
     while (best := tree[1]) < NO_PAIR:
         left = best & (leaves - 1)
@@ -163,12 +157,22 @@ def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int]) ->
         symbols[right] = -1
         end = after[left] = after[right]
         before[end] = left
-        put(right, NO_PAIR)
-        rank = rank_of(symbols[left] << _PAIR_BITS | symbols[end]) if end < n else None
-        put(left, NO_PAIR if rank is None else rank << shift | left)
-        if (start := before[left]) >= 0:
-            rank = rank_of(symbols[start] << _PAIR_BITS | symbols[left])
-            put(start, NO_PAIR if rank is None else rank << shift | start)
+        changed = [(right, NO_PAIR)]
+        for i, j in ((left, end), (before[left], left)):
+            if i >= 0:
+                rank = rank_of(symbols[i] << _PAIR_BITS | symbols[j]) if j < n else None
+                changed.append((i, NO_PAIR if rank is None else rank << shift | i))
+        for i, value in changed:
+            node = leaves + i
+            tree[node] = value
+            while node > 1:
+                other = tree[node ^ 1]
+                node >>= 1
+                if other < value:
+                    value = other
+                if tree[node] == value:
+                    break
+                tree[node] = value
     return [s for s in symbols if s >= 0]
 
 
@@ -205,7 +209,8 @@ def decode(ids: Column, spec: str) -> Column:
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = tokenizer(spec)
         for rows in batches:
-            yield pa.array([own.decode(row.as_py() or []) for row in rows], pa.string())
+            flat, ends = rows.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
+            yield pa.array([own.decode(part.tolist()) for part in np.split(flat, ends[:-1])][:len(rows)], pa.string())
 
     return text_of(ids)
 

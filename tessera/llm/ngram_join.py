@@ -147,9 +147,9 @@ def _unique_counts(parts: DataFrame) -> DataFrame:
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether two candidates' sizes and unique shingles allow a link."""
-    return F.expr(f"{percent} * greatest({a}.n, {b}.n) <= 100 * least({a}.n, {b}.n) AND "
-                  f"{100 + percent} * ({a}.n_unique + {b}.n_unique) <= {100 - percent} * ({a}.n + {b}.n)")
+    """Whether two candidates can be similar enough, of which each shares at
+    most the shingles that are not unique to it."""
+    return F.expr(f"{100 + percent} * least({a}.n - {a}.n_unique, {b}.n - {b}.n_unique) >= {percent} * ({a}.n + {b}.n)")
 
 
 def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
