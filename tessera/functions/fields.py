@@ -18,14 +18,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_trimmed(text, pattern: str) -> Column:
-    """Split ``text`` on a regular expression, dropping trailing empty pieces.
+def split_trimmed(text, separator: str, runs: bool = False) -> Column:
+    """Split ``text`` on a regular expression for one separator, or on maximal
+    ``runs`` of it, dropping trailing empty pieces.
 
     An empty string gives one empty piece; a non-empty string made only of
     separators gives an empty array; NULL gives NULL.
     """
     text = _col(text)
-    stripped = F.regexp_replace(text, f"(?:{pattern})+\\z", "")
+    # Looked for only where a run starts, and never retried inside: linear in long runs.
+    stripped = F.regexp_replace(text, f"(?<!{separator})(?:{separator})++\\z", "")
+    pattern = f"(?:{separator})++" if runs else separator
     return (F.when(text.isNull(), F.lit(None).cast("array<string>"))
             .when((F.length(text) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

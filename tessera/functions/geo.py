@@ -74,12 +74,13 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     """Great-circle distance on a sphere, in double precision.
 
     ``h`` is clamped to [0, 1] so rounding never takes a square root of a
-    negative number.
+    negative number. A NULL coordinate gives NULL.
     """
     p1 = F.radians(lat1.cast("double"))
     p2 = F.radians(lat2.cast("double"))
     dp = p2 - p1
     dl = F.radians(lon2.cast("double")) - F.radians(lon1.cast("double"))
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    h = _clip(h, 0.0, 1.0)
-    return 2 * radius_km * F.atan2(F.sqrt(h), F.sqrt(1 - h))
+    # Clipping skips NULLs, so they are passed on here.
+    inside = _clip(h, 0.0, 1.0)
+    return F.when(h.isNotNull(), 2 * radius_km * F.atan2(F.sqrt(inside), F.sqrt(1 - inside)))

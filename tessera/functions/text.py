@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.fields import split_trimmed
 
 SPACE = " "
-NON_WORD = "[^A-Za-z0-9_]+"
+NON_WORD = "[^A-Za-z0-9_]"
 
 
 def space_tokens(text):
@@ -23,4 +23,4 @@ def space_tokens(text):
 
 def word_tokens(text):
     """Lower-cased tokens split at runs of non-word characters."""
-    return F.transform(split_trimmed(text, NON_WORD), lambda t: F.lower(t))
+    return F.transform(split_trimmed(text, NON_WORD, runs=True), lambda t: F.lower(t))

@@ -29,7 +29,9 @@ class RatingModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with user_id and item_id."""
         raw = self.factors.transform(pairs)
-        clipped = F.least(F.greatest(F.col("prediction") + F.lit(self.mean), F.lit(self.low)), F.lit(self.high))
+        # Users and items without ratings have no factors: the mean is all that is known.
+        residual = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
+        clipped = F.least(F.greatest(residual + F.lit(self.mean), F.lit(self.low)), F.lit(self.high))
         return raw.withColumn("prediction", clipped.cast("double"))
 
 
@@ -38,15 +40,15 @@ def train_rating_model(ratings: DataFrame, rank: int = 5, max_iter: int = 10, re
     """Fit the mean-plus-factors model on (user_id, item_id, rating) rows."""
     stats = ratings.agg(F.avg("rating").alias("m"), F.min("rating").alias("lo"), F.max("rating").alias("hi")).first()
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="item_id",
-              ratingCol="_residual", coldStartStrategy="drop", seed=seed)
+              ratingCol="_residual", coldStartStrategy="nan", seed=seed)
     factors = als.fit(ratings.withColumn("_residual", F.col("rating") - F.lit(stats["m"])))
     return RatingModel(factors, stats["m"], stats["lo"], stats["hi"])
 
 
 def split_by_hash(ratings: DataFrame, test_fraction: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """Deterministic train/test split by a hash of the whole row, so that a
-    recomputed partition lands every row on the same side."""
-    bucket = F.pmod(F.xxhash64("user_id", "item_id", "rating"), F.lit(1000))
+    """Deterministic train/test split by a hash of user and item, so that all
+    ratings of a pair, and every recomputed row, land on the same side."""
+    bucket = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(1000))
     cut = int(test_fraction * 1000)
     return ratings.where(bucket >= cut), ratings.where(bucket < cut)
 

@@ -119,8 +119,10 @@ def write_enriched_by_day(enriched_with_day: DataFrame, table_path: str) -> None
 
 
 def read_enriched_by_day(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read the day-partitioned table with event_day kept as text."""
-    return spark.read.schema(DAY_PARTITIONED_SCHEMA).parquet(table_path).select(
+    """Read the day-partitioned table with event_day kept as text; an empty day,
+    which partition folders cannot name, is restored."""
+    rows = spark.read.schema(DAY_PARTITIONED_SCHEMA).parquet(table_path)
+    return rows.withColumn("event_day", F.coalesce("event_day", F.lit(""))).select(
         *[f.name for f in DAY_PARTITIONED_SCHEMA.fields])
 
 

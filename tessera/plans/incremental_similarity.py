@@ -48,15 +48,15 @@ def _cross_pairs(new: DataFrame, seen: DataFrame) -> DataFrame:
         F.when(new_first, F.col("s.rating")).otherwise(F.col("n.rating")).alias("rating_b"))
 
 
-def applied_batches(spark: SparkSession, state_dir: str) -> set[str]:
-    """Names of the batches already applied."""
+def is_applied(spark: SparkSession, state_dir: str, batch_name: str) -> bool:
+    """Whether the batch of that name is already part of the table."""
     marks = committed(spark, join_path(state_dir, "seen"))
-    return {r["metrics"] for r in marks.select("metrics").collect()}
+    return not marks.where(F.col("metrics") == batch_name).isEmpty()
 
 
 def apply_batch(spark: SparkSession, state_dir: str, batch_name: str, lines: DataFrame) -> bool:
     """Merge one batch of raw rating lines; returns False when it was already applied."""
-    if batch_name in applied_batches(spark, state_dir):
+    if is_applied(spark, state_dir, batch_name):
         return False
     seen_dir = join_path(state_dir, "seen")
     partials_dir = join_path(state_dir, "partials")
@@ -75,18 +75,14 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_name: str, lines: Dat
     write_batch(pair_partials(pairs), partials_dir, batch_no, attempt)
     write_batch(new, seen_dir, batch_no, attempt)
     run_id = uuid.uuid4().hex
-    # The partial sums are committed first; the history marker, which also
-    # records the batch name, is the batch's final commit.
-    commit_batch(spark, partials_dir, batch_no, attempt, run_id, batch_name)
+    # One marker commits both tables: the partial sums are read by its attempt.
     commit_batch(spark, seen_dir, batch_no, attempt, run_id, batch_name)
     return True
 
 
 def current_similarity(spark: SparkSession, state_dir: str) -> DataFrame:
     """The similarity table over every applied batch."""
-    seen_batches = committed(spark, join_path(state_dir, "seen")).select("batch_id", "attempt")
-    parts = (read_committed(spark, join_path(state_dir, "partials"), PARTIALS_SCHEMA)
-             .join(seen_batches.select("batch_id"), "batch_id", "left_semi"))
+    parts = read_committed(spark, join_path(state_dir, "partials"), PARTIALS_SCHEMA, join_path(state_dir, "seen"))
     totals = parts.groupBy("item_a", "item_b").agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"),
                                                    F.sum("syy").alias("syy"), F.sum("n").alias("n"))
     return similarity_from_partials(totals)

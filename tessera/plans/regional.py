@@ -90,9 +90,12 @@ def _range_rows(spark: SparkSession, base_dir: str) -> int:
 
 
 def ad_region_report_job(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
-    """Impressions, viewers, clicks and clickers per ad and region over every located row."""
-    log, valid, tiles = _inputs(spark, base_dir)
-    return region_report(log, valid, tiles, regions, range_rows=_range_rows(spark, base_dir))
+    """Impressions, viewers, clicks and clickers per ad and region over every
+    located row. Malformed tiles are written aside, and located and unlocated
+    rows are counted in the same pass."""
+    report, _ = run_region_report(spark, *[join_path(base_dir, f"{t}.parquet") for t in ("ad_log", "ip_ranges", "region_tiles")],
+                                  regions, rejected_tiles_path=fresh_path(spark, "rejected_tiles"))
+    return report
 
 
 AD_REGION_REPORT_SQL = f"WITH {LOCATED_CTE}" + counts_sql("contributions", "ad_id, region")

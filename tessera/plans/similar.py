@@ -49,8 +49,10 @@ def _ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratings_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write unparsable lines aside and return the typed ratings."""
+    """Write unparsable lines and the counts of valid and invalid ones aside,
+    and return the typed ratings."""
     lines = read_table(spark, base_dir, "rating_lines")
+    ratings_line_counts(lines).write.mode("errorifexists").parquet(fresh_path(spark, "ratings_counts"))
     ratings_rejected(lines).write.mode("errorifexists").parquet(fresh_path(spark, "ratings_rejected"))
     return ratings_scan(lines)
 
@@ -121,7 +123,7 @@ def similar_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score pairs, store the table, and answer every stored request in one pass."""
     run = run_similar_items(spark, join_path(base_dir, "rating_lines.parquet"),
                             join_path(base_dir, "similarity_requests.parquet"),
-                            fresh_path(spark, "item_similarity"))
+                            fresh_path(spark, "item_similarity"), fresh_path(spark, "ratings_rejected"))
     return run.answers
 
 

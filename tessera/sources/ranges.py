@@ -39,7 +39,10 @@ def _classify_ipv4(ranges: DataFrame) -> DataFrame:
     start, end = F.col("start_ip"), F.col("end_ip")
     in_bounds = (start.isNotNull() & end.isNotNull() & (start >= 0) & (start <= end)
                  & (end <= MAX_IPV4))
-    bounded = ranges.where(in_bounds).select("start_ip", "end_ip")
+    # A row that leaves the bounds is invalid itself, but still claims the addresses inside them.
+    bounded = (ranges.where(start <= end)
+               .select(F.greatest(start, F.lit(0)).alias("start_ip"), F.least(end, F.lit(MAX_IPV4)).alias("end_ip"))
+               .where("start_ip <= end_ip"))
     per_block = bounded.withColumn(
         "_block", F.explode(F.sequence(F.shiftright(start, IPV4_BLOCK_BITS),
                                        F.shiftright(end, IPV4_BLOCK_BITS))))

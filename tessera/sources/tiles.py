@@ -24,14 +24,12 @@ def _valid(quadkey):
 
 def region_tiles_scan(tiles: DataFrame) -> DataFrame:
     """Rows of a (region, tier, quadkey) table whose quadkey is well formed."""
-    return tiles.where(_valid(F.col("quadkey")) & F.col("region").isNotNull())
+    return tiles.where(_valid(F.col("quadkey")))
 
 
 def region_tiles_rejected(tiles: DataFrame) -> DataFrame:
     """Rows set aside by :func:`region_tiles_scan`, with a reason."""
-    return (tiles.where(~(_valid(F.col("quadkey")) & F.col("region").isNotNull()))
-            .withColumn("reason", F.when(F.col("region").isNull(), F.lit("no_region"))
-                        .otherwise(F.lit("malformed_quadkey"))))
+    return tiles.where(~_valid(F.col("quadkey"))).withColumn("reason", F.lit("malformed_quadkey"))
 
 
 def region_tiles_from_lines(lines: DataFrame, region_pos: int = 0, quadkey_pos: int = 2,

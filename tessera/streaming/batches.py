@@ -73,14 +73,16 @@ def committed(spark: SparkSession, base: str) -> DataFrame:
             .select("batch_id", "_m.attempt", "_m.run_id", "_m.metrics"))
 
 
-def read_committed(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
-    """Rows of every committed batch, one attempt each, with batch_id."""
+def read_committed(spark: SparkSession, base: str, schema: StructType, markers: str | None = None) -> DataFrame:
+    """Rows of every committed batch, one attempt each, with batch_id. The
+    markers are those in ``base``, or in the folder ``markers`` where another
+    table of the same attempts is committed last."""
     full = StructType(schema.fields + [StructField("batch_id", LongType()), StructField("attempt", StringType())])
     path = join_path(base, "data")
     if not _exists(spark, path):
         return spark.createDataFrame([], full).drop("attempt")
     data = spark.read.schema(full).parquet(path)
-    chosen = committed(spark, base).select("batch_id", "attempt")
+    chosen = committed(spark, markers or base).select("batch_id", "attempt")
     return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 

@@ -94,9 +94,10 @@ def test_range_validation(spark):
         [(0, 9), (10, 19), (15, 30), (40, 40), (50, 45), (-1, 3), (100, 4294967296), (2**31, 2**31 + 70000)],
         "start_ip long, end_ip long")
     valid = {(r.start_ip, r.end_ip) for r in ip_ranges_scan(ranges).collect()}
-    assert valid == {(0, 9), (40, 40), (2**31, 2**31 + 70000)}
+    assert valid == {(40, 40)}
     reasons = {(r.start_ip, r.reason) for r in ip_ranges_rejected(ranges).collect()}
-    assert reasons == {(10, "overlap"), (15, "overlap"), (50, "bounds"), (-1, "bounds"), (100, "bounds")}
+    assert reasons == {(0, "overlap"), (10, "overlap"), (15, "overlap"), (2**31, "overlap"), (50, "bounds"),
+                       (-1, "bounds"), (100, "bounds")}
 
 
 def test_region_report_small_case(spark):
