@@ -15,17 +15,20 @@ fragments of it:
 Groups of many near copies are not paired with each other throughout: first
 each class is compared with the most typical one that it shares a fragment
 with. Only pairs that these links leave in different groups are compared then,
-so no link between groups is missed.
+so no link between groups is missed. They meet in their rarer fragments: two
+sets that share k fragments still share one when each leaves out its k - 1 most
+frequent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.llm.shingles import mix, shingles
 from tessera.operators.components import connected_components
@@ -36,6 +39,10 @@ from tessera.sources.tables import read_table
 REMEMBERED = 1_000_000
 #: Shingles in a fragment whose unique ones are counted in one task.
 FRAGMENT_SHINGLES = 2_000_000
+#: Overlaps are counted in fragments of fewer than about twice as many shingles.
+COUNTED_SHINGLES = 256
+#: Rarer signatures that each one is sent with, to report a pair once and not in each.
+RARER = 8
 
 
 def most_different(percent: int, sizes):
@@ -112,23 +119,38 @@ def _profile(docs: DataFrame, words: int, percent: int) -> DataFrame:
                                  "shared bigint, signatures array<bigint>")
 
 
-def _parts(docs: DataFrame, words: int, fragments: int) -> DataFrame:
-    """(id, fragment, hashes): the shingles of every row, fragment by fragment."""
+def _cuts(percent: int, size: int) -> range:
+    """The levels at which a set of ``size`` is compared with similar ones; a
+    pair meets at the level of its larger set, as :func:`_level` tells it."""
+    def level(n: int) -> int:
+        return max(1, (n // COUNTED_SHINGLES).bit_length())
+    return range(level(size), level(100 * size // percent) + 1)
+
+
+def _level(size: Column) -> Column:
+    return F.length(F.bin(F.floor(size / COUNTED_SHINGLES)))
+
+
+def _parts(docs: DataFrame, words: int, cuts: Callable[[int], Iterable[tuple[int, int]]]) -> DataFrame:
+    """(id, level, fragment, hashes): the shingles of every row, fragment by
+    fragment, for each (level, fragments) that ``cuts`` gives for their number."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column("text")):
                 found = shingles(text.as_py() or "", words)
-                place = fragment_of(found, fragments)
-                starts = np.flatnonzero(np.diff(place, prepend=np.uint64(fragments)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array([i] * len(starts), pa.int64())),
-                     pa.array(place[starts].astype(np.int32)),
-                     pa.ListArray.from_arrays(np.append(starts, len(found)).astype(np.int32), pa.array(found.view(np.int64)))],
-                    ["id", "fragment", "hashes"])
+                for level, fragments in cuts(len(found)):
+                    place = fragment_of(found, fragments)
+                    starts = np.flatnonzero(np.diff(place, prepend=np.uint64(fragments)))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").take(pa.array([i] * len(starts), pa.int64())),
+                         pa.array([level] * len(starts), pa.int32()), pa.array(place[starts].astype(np.int32)),
+                         pa.ListArray.from_arrays(np.append(starts, len(found)).astype(np.int32),
+                                                  pa.array(found.view(np.int64)))],
+                        ["id", "level", "fragment", "hashes"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(scan, f"id {kind}, fragment int, hashes array<bigint>")
+    return docs.mapInArrow(scan, f"id {kind}, level int, fragment int, hashes array<bigint>")
 
 
 def _unique_counts(parts: DataFrame) -> DataFrame:
@@ -153,12 +175,12 @@ def _possible(a: str, b: str, percent: int) -> Column:
 
 
 def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The (src, dst) of ``pairs`` (src, dst, sizes) that are similar enough:
-    overlaps counted per fragment and summed."""
-    src = parts.select(F.col("id").alias("src"), "fragment", F.col("hashes").alias("_s"))
-    dst = parts.select(F.col("id").alias("dst"), "fragment", F.col("hashes").alias("_d"))
+    """The (src, dst) of ``pairs`` (src, dst, sizes, level) that are similar
+    enough: overlaps counted per fragment and summed."""
+    src = parts.select(F.col("id").alias("src"), "level", "fragment", F.col("hashes").alias("_s"))
+    dst = parts.select(F.col("id").alias("dst"), "level", "fragment", F.col("hashes").alias("_d"))
     shared = F.sum(F.size(F.array_intersect("_s", "_d")))
-    return (pairs.join(dst, "dst").join(src, ["src", "fragment"])
+    return (pairs.join(dst, ["dst", "level"]).join(src, ["src", "level", "fragment"])
             .groupBy("src", "dst", "sizes").agg(shared.alias("shared"))
             .where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("src", "dst"))
 
@@ -193,10 +215,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     candidates = stage(met.groupBy("id", "n", "shared").agg(F.count("*").alias("_n")).where("_n >= shared")
                        .select("id", "n"), "near_duplicates")
     total = candidates.agg(F.sum("n")).first()[0] or 0
+    fragments = 16 + total // FRAGMENT_SHINGLES
     texts = given.join(candidates.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    parts = stage(_parts(texts, words, 16 + total // FRAGMENT_SHINGLES), "near_duplicates")
-    unique = stage(_unique_counts(parts), "near_duplicates")
-    met = stage(met.drop("shared").join(unique, "id"), "near_duplicates")
+    unique = stage(_unique_counts(_parts(texts, words, lambda n: [(0, fragments)])), "near_duplicates")
+    # What a set shares with another is at most what is not unique to it.
+    met = stage(met.join(unique, "id").where(100 * (F.col("n") - F.col("n_unique")) >= percent * F.col("n")),
+                "near_duplicates")
+    texts = given.join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    parts = stage(_parts(texts, words, lambda n: [(c, 1 << (c - 1)) for c in _cuts(percent, n)]), "near_duplicates")
 
     # The class with the fewest unique shingles is the most typical of those that meet.
     member = F.struct("n_unique", "id", "n")
@@ -205,20 +231,30 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
              .where((F.col("m.id") != F.col("t.id")) & _possible("m", "t", percent))
              .groupBy(F.col("m.id").alias("dst"), F.col("m.n").alias("_n"))
              .agg(F.min(F.struct("t.n_unique", "t.id", "t.n")).alias("t"))
-             .select(F.col("t.id").alias("src"), "dst", (F.col("t.n") + F.col("_n")).alias("sizes")))
+             .select(F.col("t.id").alias("src"), "dst", (F.col("t.n") + F.col("_n")).alias("sizes"),
+                     _level(F.greatest("t.n", "_n")).alias("level")))
     links = stage(_links(first, parts, percent), "near_duplicates")
 
     labels = stage(connected_components(spark, links).withColumnRenamed("node", "id"), "near_duplicates")
-    labelled = stage(met.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")), "near_duplicates")
+    frequency = met.groupBy("signature").agg(F.count("*").alias("_f"))
+    own = Window.partitionBy("id")
+    by_rarity = own.orderBy("_f", "signature")
+    rarer = (met.join(frequency, "signature")
+             .select("*", F.row_number().over(by_rarity).alias("_place"), F.count("*").over(own).alias("_all"),
+                     F.collect_list("signature").over(by_rarity.rowsBetween(-RARER, -1)).alias("rarer"))
+             .where("_place <= _all - shared + 1").drop("_f", "_place", "_all"))
+    labelled = stage(rarer.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")), "near_duplicates")
     main = stage(labelled.groupBy("signature").agg(F.min(F.struct("n_unique", "id", "label")).alias("t"))
                  .select("signature", F.col("t.label").alias("main")), "near_duplicates")
     # A pair across groups has an end outside its signature's main group.
     outside = labelled.join(main, "signature").where("label != main").drop("main")
     across = (outside.alias("a").join(labelled.alias("b"), "signature")
-              .where((F.col("a.label") != F.col("b.label")) & _possible("a", "b", percent))
+              .where((F.col("a.label") != F.col("b.label")) & _possible("a", "b", percent)
+                     & ~F.arrays_overlap("a.rarer", "b.rarer"))
               .select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"),
-                      (F.col("a.n") + F.col("b.n")).alias("sizes")).distinct())
-    links = links.unionByName(_links(across, parts, percent))
+                      (F.col("a.n") + F.col("b.n")).alias("sizes"),
+                      _level(F.greatest("a.n", "b.n")).alias("level")).distinct())
+    links = links.unionByName(_links(stage(across, "near_duplicates"), parts, percent))
 
     groups = connected_components(spark, links).select(F.col("node").alias("class_id"), "component")
     return (members.join(stage(groups, "near_duplicates"), "class_id", "left")
