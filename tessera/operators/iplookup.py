@@ -80,7 +80,10 @@ def _substr(col, n):
 
 def locate_ipv6(events: DataFrame, ranges: DataFrame, payload: Sequence[str] = ("country_code", "country_name"),
                 ip_hex: str = "ip_hex", broadcast_limit_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left-join each event to the validated IPv6 range holding ``ip_hex``."""
+    """Left-join each event to the validated IPv6 range holding ``ip_hex``.
+
+    Events without an address keep their row, with a NULL payload.
+    """
     keyed = ranges.withColumn("_key_len", _shared_hex_digits(F.col("start_hex"), F.col("end_hex")))
     # At most 33 distinct key lengths exist, one per shared-digit count.
     key_lengths = sorted(r[0] for r in keyed.select("_key_len").distinct().collect())
@@ -92,11 +95,16 @@ def locate_ipv6(events: DataFrame, ranges: DataFrame, payload: Sequence[str] = (
                         F.col("start_hex").alias(f"_s{k}"), F.col("end_hex").alias(f"_e{k}"),
                         *[F.col(p).alias(f"_p{k}_{p}") for p in payload]))
         side = broadcast_if_small(side, bound, broadcast_limit_rows)
-        cond = ((_substr(out[ip_hex], n) == side[f"_k{k}"])
+        key = _substr(F.col(ip_hex), n)
+        if bound > broadcast_limit_rows:
+            # Rows without an address must not meet in one task; these keys match no range.
+            key = F.coalesce(key, F.concat(F.lit("-"), F.floor(F.rand(17) * NULL_KEY_SPREAD)))
+        out = out.withColumn("_probe_key", key)
+        cond = ((out["_probe_key"] == side[f"_k{k}"])
                 & out[ip_hex].between(side[f"_s{k}"], side[f"_e{k}"]))
-        out = out.join(side, cond, "left").drop(f"_k{k}", f"_s{k}", f"_e{k}")
+        out = out.join(side, cond, "left").drop("_probe_key", f"_k{k}", f"_s{k}", f"_e{k}")
     for p in payload:
         parts = [F.col(f"_p{k}_{p}") for k in range(len(key_lengths))]
         out = out.withColumn(p, F.coalesce(*parts) if len(parts) > 1 else
-                             (parts[0] if parts else F.lit(None).cast("string")))
+                             (parts[0] if parts else F.lit(None).cast(ranges.schema[p].dataType)))
     return out.drop(*[f"_p{k}_{p}" for k in range(len(key_lengths)) for p in payload])

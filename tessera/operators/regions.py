@@ -31,19 +31,19 @@ def tile_lengths(tiles: DataFrame) -> list[int]:
 
 def region_prefix_join(events: DataFrame, tiles: DataFrame, quadkey: str = "quadkey",
                        broadcast_limit_rows: int = DEFAULT_BROADCAST_ROWS,
-                       lengths: list[int] | None = None) -> DataFrame:
+                       lengths: list[int] | None = None, attribute: str = "region") -> DataFrame:
     """One row per (event, tile row) with the tile's quadkey a prefix of the event's.
 
-    Adds ``region`` and ``tile_quadkey``; events matching nothing drop out.
+    Adds the tile row's ``attribute`` and ``tile_quadkey``; events matching nothing drop out.
     """
     if lengths is None:
         n_tiles, lengths = template_shape(tiles)
     else:
         n_tiles = tiles.count()
     if not lengths:
-        return (events.withColumn("region", F.lit(None).cast("string"))
+        return (events.withColumn(attribute, F.lit(None).cast("string"))
                 .withColumn("tile_quadkey", F.lit(None).cast("string")).limit(0))
-    side = tiles.select(F.col("region"), F.col("quadkey").alias("tile_quadkey"))
+    side = tiles.select(F.col(attribute), F.col("quadkey").alias("tile_quadkey"))
     side = broadcast_if_small(side, n_tiles, broadcast_limit_rows)
     key = F.col(quadkey)
     prefixes = F.filter(

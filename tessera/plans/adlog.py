@@ -17,9 +17,9 @@ from tessera.operators.iplookup import locate_ipv6
 from tessera.operators.tiles import add_distance, assign_tiles
 # ENRICHED_SQL (the enriched log) is shared with the enrichment jobs and offered here beside
 # the lookup queries that use the same located rows.
-from tessera.plans.adlog_sql import ENRICHED_SQL, LOG_FIELDS_CTE, quadkey_sql
+from tessera.plans.adlog_sql import ENRICHED_SQL, IPV6_CTE, LOG_FIELDS_CTE, quadkey_sql
 from tessera.plans.enrichment import write_quarantine, write_validated_ranges
-from tessera.plans.locate import enriched, locate, location_counts
+from tessera.plans.locate import locate, location_counts
 from tessera.session import fresh_path, join_path
 from tessera.sources.ad_log import delimited_scan
 from tessera.sources.ranges import ip6_ranges_rejected, ip6_ranges_scan, ip_ranges_scan
@@ -164,13 +164,6 @@ SELECT seq,
 FROM located_all WHERE NOT matched"""
 
 
-def enriched_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The enriched log as a DataFrame (no files written)."""
-    return enriched(_log(spark, base_dir), valid_ip_ranges(spark, base_dir), range_rows=range_rows(spark, base_dir))
-
-
-
-
 def ip_ranges_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the validated range table and the rejected rows, return the former."""
     out = fresh_path(spark, "ip_ranges_scan")
@@ -205,40 +198,42 @@ WHERE regexp_full_match(r.start_hex, '[0-9a-f]{32}') AND regexp_full_match(r.end
                     AND o.start_hex <= r.end_hex AND r.start_hex <= o.end_hex)"""
 
 
+def _ipv6_rows(log: DataFrame) -> DataFrame:
+    """seq and ip_hex of every log row whose address is written as IPv6."""
+    scanned = delimited_scan(spread(log))
+    return with_parsed(scanned.where(is_ipv6_candidate(F.col("ip"))), ["seq"], {"ip_hex": ipv6_to_hex(F.col("ip"))})
+
+
 def ip6_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every IPv6-written log row with its 32-digit address and country ('--'/'N/A' on a miss)."""
-    scanned = delimited_scan(spread(_log(spark, base_dir)))
-    v6 = with_parsed(scanned.where(is_ipv6_candidate(F.col("ip"))), ["seq"],
-                     {"ip_hex": ipv6_to_hex(F.col("ip"))})
-    ranges = ip6_ranges_scan(read_table(spark, base_dir, "ip6_ranges"))
-    located = locate_ipv6(v6, ranges)
+    located = locate_ipv6(_ipv6_rows(_log(spark, base_dir)), ip6_ranges_scan(read_table(spark, base_dir, "ip6_ranges")))
     return located.select("seq", "ip_hex", F.coalesce("country_code", F.lit("--")).alias("country_code"),
                           F.coalesce("country_name", F.lit("N/A")).alias("country_name"))
 
 
-IP6_COUNTRY_SQL = f"""WITH {LOG_FIELDS_CTE},
-v6 AS (
-  SELECT seq, ip, lower(ip) AS t FROM log_events
-  WHERE ip LIKE '%:%' AND NOT regexp_matches(ip, '^(?i:::ffff:)')),
-v6_parts AS (
-  SELECT seq, t,
-         CASE WHEN regexp_full_match(t, '([0-9a-f]{{1,4}}:){{7}}[0-9a-f]{{1,4}}') THEN string_split(t, ':')
-              WHEN regexp_full_match(t, '(([0-9a-f]{{1,4}}:)*[0-9a-f]{{1,4}})?::(([0-9a-f]{{1,4}}:)*[0-9a-f]{{1,4}})?')
-              THEN (SELECT CASE WHEN len(l) + len(r) <= 7
-                                THEN l || list_transform(range(8 - len(l) - len(r)), lambda z: '0') || r END
-                    FROM (SELECT CASE WHEN split_part(t, '::', 1) = '' THEN []::VARCHAR[]
-                                      ELSE string_split(split_part(t, '::', 1), ':') END AS l,
-                                 CASE WHEN split_part(t, '::', 2) = '' THEN []::VARCHAR[]
-                                      ELSE string_split(split_part(t, '::', 2), ':') END AS r))
-         END AS g
-  FROM v6),
-v6_hex AS (
-  SELECT seq, CASE WHEN g IS NOT NULL THEN array_to_string(list_transform(g, lambda x: lpad(x, 4, '0')), '') END AS ip_hex
-  FROM v6_parts)
+IP6_COUNTRY_SQL = f"""WITH {IPV6_CTE}
 SELECT v.seq, v.ip_hex, coalesce(r.country_code, '--') AS country_code, coalesce(r.country_name, 'N/A') AS country_name
 FROM v6_hex v LEFT JOIN ip6_ranges r ON v.ip_hex BETWEEN r.start_hex AND r.end_hex"""
 
 
+IP6_CITY_COLUMNS = ("country_code", "country_name", "region", "city", "postal_code", "latitude", "longitude",
+                    "metro_code", "area_code")
+
+
+def ip6_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every IPv6-written log row with the city-level attributes of its range,
+    NULL on a miss. Unusable ranges are written aside with their reason."""
+    ranges = read_table(spark, base_dir, "ip6_city_ranges")
+    ip6_ranges_rejected(ranges).write.mode("errorifexists").parquet(fresh_path(spark, "ip6_city_ranges_rejected"))
+    return (locate_ipv6(_ipv6_rows(_log(spark, base_dir)), ip6_ranges_scan(ranges), IP6_CITY_COLUMNS)
+            .select("seq", "ip_hex", *IP6_CITY_COLUMNS))
+
+
+IP6_CITY_SQL = f"""WITH {IPV6_CTE}
+SELECT v.seq, v.ip_hex, {', '.join('r.' + c for c in IP6_CITY_COLUMNS)}
+FROM v6_hex v LEFT JOIN ip6_city_ranges r ON v.ip_hex BETWEEN r.start_hex AND r.end_hex"""
+
+
 def assign_tiles_query(spark: SparkSession, base_dir: str, level: int = 15) -> DataFrame:
     """Pixel, tile and quadkey of every stored range's position."""
     ranges = read_table(spark, base_dir, "ip_ranges")

@@ -31,6 +31,27 @@ located_all AS (
   FROM log_ip l LEFT JOIN ip_ranges r ON l.ip_num BETWEEN r.start_ip AND r.end_ip)
 """
 
+# Rows whose address is written as IPv6, with its 32 hex digits.
+IPV6_CTE = f"""{LOG_FIELDS_CTE},
+v6 AS (
+  SELECT seq, ip, lower(ip) AS t FROM log_events
+  WHERE ip LIKE '%:%' AND NOT regexp_matches(ip, '^(?i:::ffff:)')),
+v6_parts AS (
+  SELECT seq, t,
+         CASE WHEN regexp_full_match(t, '([0-9a-f]{{1,4}}:){{7}}[0-9a-f]{{1,4}}') THEN string_split(t, ':')
+              WHEN regexp_full_match(t, '(([0-9a-f]{{1,4}}:)*[0-9a-f]{{1,4}})?::(([0-9a-f]{{1,4}}:)*[0-9a-f]{{1,4}})?')
+              THEN (SELECT CASE WHEN len(l) + len(r) <= 7
+                                THEN l || list_transform(range(8 - len(l) - len(r)), lambda z: '0') || r END
+                    FROM (SELECT CASE WHEN split_part(t, '::', 1) = '' THEN []::VARCHAR[]
+                                      ELSE string_split(split_part(t, '::', 1), ':') END AS l,
+                                 CASE WHEN split_part(t, '::', 2) = '' THEN []::VARCHAR[]
+                                      ELSE string_split(split_part(t, '::', 2), ':') END AS r))
+         END AS g
+  FROM v6),
+v6_hex AS (
+  SELECT seq, CASE WHEN g IS NOT NULL THEN array_to_string(list_transform(g, lambda x: lpad(x, 4, '0')), '') END AS ip_hex
+  FROM v6_parts)"""
+
 
 def quadkey_sql(lat: str, lon: str, level: int = 15) -> str:
     """Quadkey of a point, one digit per bit from the highest."""

@@ -36,8 +36,10 @@ REPORT_COLUMNS = ("ad_id", "region", "impressions", "viewers", "clicks", "clicke
 
 def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
                   regions: Sequence[str] | str = ALL_REGIONS, once_per_region: bool = False,
-                  observation: Observation | None = None, range_rows: int | None = None) -> DataFrame:
-    """Impressions, viewers, clicks and clickers per (ad, region).
+                  observation: Observation | None = None, range_rows: int | None = None,
+                  by: str = "region") -> DataFrame:
+    """Impressions, viewers, clicks and clickers per (ad, region), or per ad and
+    another column ``by`` of the tile rows.
 
     Every (event, tile row) pair whose tile contains the event contributes, so
     nested and repeated tiles count an event several times. With
@@ -54,8 +56,8 @@ def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
     tiled = (located.where(F.col(LOCATED))
              .withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), 15))
              .select("log_type", "ad_id", "device_id", "quadkey"))
-    contributions = region_prefix_join(tiled, template)
-    return activity_counts(contributions, ["ad_id", "region"]).select(*REPORT_COLUMNS)
+    contributions = region_prefix_join(tiled, template, attribute=by)
+    return activity_counts(contributions, ["ad_id", by]).select("ad_id", by, *REPORT_COLUMNS[2:])
 
 
 def run_region_report(spark: SparkSession, log_path: str, ranges_path: str, tiles_path: str,
@@ -114,6 +116,18 @@ AD_REGION_REPORT_ONCE_SQL = (f"WITH {LOCATED_CTE}, once AS (SELECT DISTINCT e.rn
                              + counts_sql("once", "ad_id, region"))
 
 
+def region_report_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The regional report per tier of region (province, city, district); a
+    device seen in several regions of a tier counts once."""
+    log, valid, tiles = _inputs(spark, base_dir)
+    return region_report(log, valid, tiles, range_rows=_range_rows(spark, base_dir), by="tier")
+
+
+REGION_REPORT_BY_TIER_SQL = f"""WITH {LOCATED_CTE}, by_tier AS (
+  SELECT e.ad_id, e.log_type, e.device_id, t.tier FROM located e JOIN valid_tiles t ON starts_with(e.quadkey, t.quadkey))
+""" + counts_sql("by_tier", "ad_id, tier")
+
+
 def ad_log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the deduplicated log as a table and return it."""
     out = fresh_path(spark, "ad_log_dedup")

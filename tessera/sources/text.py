@@ -10,6 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path`` (column ``value``)."""
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """One row per line of the text files at ``path``, or at several (column ``value``)."""
     return spark.read.text(path)

@@ -34,9 +34,10 @@ def region_tiles_rejected(tiles: DataFrame) -> DataFrame:
 
 def region_tiles_from_lines(lines: DataFrame, region_pos: int = 0, quadkey_pos: int = 2,
                             sep: str = ",") -> DataFrame:
-    """Region templates stored as delimited text (region in one field, tile in another)."""
+    """Region templates stored as delimited text (region in one field, tile in
+    another), next to the line itself."""
     f = split_fields(F.col("value"), sep)
-    return lines.select(field(f, region_pos).alias("region"),
+    return lines.select("value", field(f, region_pos).alias("region"),
                         F.lit(None).cast("string").alias("tier"),
                         field(f, quadkey_pos).alias("quadkey"))
 

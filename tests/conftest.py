@@ -11,7 +11,7 @@ import tempfile
 import pytest
 
 TABLES = ("ad_log", "ip_ranges", "ip6_ranges", "region_tiles", "rating_lines", "weather_lines",
-          "book_lines", "similarity_requests")
+          "book_lines", "similarity_requests", "ip6_city_ranges", "documents")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
