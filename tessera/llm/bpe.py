@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -74,6 +74,8 @@ class Tokenizer:
         #: Ids of words that follow a space: those used lately, and older ones.
         self._known: dict[str, tuple[int, ...]] = {}
         self._older: dict[str, tuple[int, ...]] = {}
+        #: Ids of the other pieces, such as punctuation after a word.
+        self._piece_ids = lru_cache(REMEMBERED)(self.encode_piece)
 
     def pre_tokens(self, text: str) -> list[str]:
         """The pieces of ``text`` that are encoded on their own, in order; a
@@ -123,7 +125,7 @@ class Tokenizer:
                 ids = self.encode_piece(stem)
                 if rest and len(stem) > 1 and not stem[1].isspace():
                     known[stem[1:]] = ids
-            known[word] = ids + tuple(chain.from_iterable(map(self.encode_piece, rest)))
+            known[word] = ids + tuple(chain.from_iterable(map(self._piece_ids, rest))) if rest else ids
         start = chain.from_iterable(map(self.encode_piece, self._split(first)))
         return [*start, *chain.from_iterable(map(known.__getitem__, words))]
 
@@ -137,14 +139,16 @@ def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int]) ->
     n = len(symbols)
     if n < 2:
         return symbols
-    shift = (n - 1).bit_length()
+    shift = (n - 2).bit_length()
     leaves = 1 << shift
-    tree = [NO_PAIR] * (2 * leaves)
     rank_of = ranks.get
-    for i in range(n - 1):
-        rank = rank_of(symbols[i] << _PAIR_BITS | symbols[i + 1])
+    tree = [NO_PAIR] * (2 * leaves)
+    node, left = leaves, symbols[0]
+    for right in symbols[1:]:
+        rank = rank_of(left << _PAIR_BITS | right)
         if rank is not None:
-            tree[leaves + i] = rank << shift | i
+            tree[node] = rank << shift | node - leaves
+        node, left = node + 1, right
     for node in range(leaves - 1, 0, -1):
         a, b = tree[2 * node], tree[2 * node + 1]
         tree[node] = a if a < b else b
@@ -153,26 +157,29 @@ def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int]) ->
     while (best := tree[1]) < NO_PAIR:
         left = best & (leaves - 1)
         right = after[left]
-        symbols[left] = merged[best >> shift]
+        symbols[left] = new = merged[best >> shift]
         symbols[right] = -1
         end = after[left] = after[right]
         before[end] = left
-        changed = [(right, NO_PAIR)]
-        for i, j in ((left, end), (before[left], left)):
-            if i >= 0:
-                rank = rank_of(symbols[i] << _PAIR_BITS | symbols[j]) if j < n else None
-                changed.append((i, NO_PAIR if rank is None else rank << shift | i))
-        for i, value in changed:
-            node = leaves + i
-            tree[node] = value
+        rank = rank_of(new << _PAIR_BITS | symbols[end]) if end < n else None
+        tree[leaves + left] = NO_PAIR if rank is None else rank << shift | left
+        changed = [leaves + left]
+        if end < n:
+            tree[leaves + right] = NO_PAIR
+            changed.append(leaves + right)
+        if (start := before[left]) >= 0:
+            rank = rank_of(symbols[start] << _PAIR_BITS | new)
+            tree[leaves + start] = NO_PAIR if rank is None else rank << shift | start
+            changed.append(leaves + start)
+        for node in changed:
             while node > 1:
-                other = tree[node ^ 1]
+                a, b = tree[node], tree[node ^ 1]
                 node >>= 1
-                if other < value:
-                    value = other
-                if tree[node] == value:
+                if b < a:
+                    a = b
+                if tree[node] == a:
                     break
-                tree[node] = value
+                tree[node] = a
     return [s for s in symbols if s >= 0]
 
 
