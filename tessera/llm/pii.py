@@ -34,8 +34,13 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Numbers of seven characters or more, and strings of 16 or more with a digit.
-CANDIDATE = (r"(?<![A-Za-z0-9_+/.-])(?:\(?[0-9][0-9() .-]{5,}+(?<=[0-9])(?![A-Za-z0-9])"
+#: A string of 16 or more that starts as a number does and goes on with a letter.
+_MIXED = "(?=[A-Za-z0-9_+/-]{16})[0-9-]++(?:[A-Za-z]|(?<=-)[_+/])"
+_DIGITS = "[0-9]++(?![A-Za-z])"
+LEAST_NUMBER = 6
+#: Numbers of six characters or more, which end on a digit whatever follows, and strings of 16 or more with a digit.
+CANDIDATE = (rf"(?<![A-Za-z0-9_+/.-])(?:\(?(?!{_MIXED})(?=[0-9][0-9() .-]{{{LEAST_NUMBER - 1},}}(?<=[0-9])(?![A-Za-z0-9]))"
+             rf"{_DIGITS}(?:(?:-|[() .](?!{_MIXED}))++{_DIGITS})*+"
              r"|(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+)")
 CONTEXT_CHARS = 24
 EM_ROUNDS = 30
@@ -113,7 +118,8 @@ def _with_candidates(docs: DataFrame, text_col: str, keep: list[str]) -> DataFra
     found = docs.select(*keep, *[located(text, p).alias(f"_{kind}") for kind, p in PATTERNS.items()],
                         located(text, CANDIDATE).alias("_loose"))
     found = found.select(*keep, F.concat(*map(_valid_spans, PATTERNS)).alias("_base"), "_loose")
-    free = F.filter("_loose", lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    free = F.filter("_loose", lambda s: (F.length(s["value"]) >= LEAST_NUMBER)
+                    & ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     judged = ", ".join(f"'{name}', {test}" for name, test in (LABELERS | FEATURES).items())
     return found.withColumn("_free", free).select(
         *keep, "_base",

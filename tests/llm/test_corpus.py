@@ -61,6 +61,20 @@ def test_personal_data(spark):
     assert pii.personal_spans(docs.limit(0)).count() == 0
 
 
+def test_numbers_in_running_text(spark):
+    # Made-up numbers; each is to be found up to its last digit, whatever follows.
+    number, after = "555-123-4567", [" today", ".", ". Then", "- or", ") or", " 3pm", ",", ""]
+    texts = [f"Call {number}{end}" for end in after] + ["SSN 123-45-6789.", "SSN 123-45-6789 is"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in pii.personal_spans(docs).collect()}
+    assert got == {i: [("number", 5, 17)] if i < len(after) else [("number", 4, 15)] for i in range(len(texts))}
+    # A mixed string that starts with digits stays whole after a number.
+    mixed = "12345678-9abc-4def-8123-123456789abc"
+    found = spark.createDataFrame([(f"5 {mixed} 123456 {mixed}",)], "text string").select(
+        F.regexp_extract_all("text", F.lit(pii.CANDIDATE), F.lit(0)).alias("all")).first()["all"]
+    assert [v for v in found if len(v) >= pii.LEAST_NUMBER] == [mixed, "123456", mixed]
+
+
 def test_labelers_that_agree_are_trusted():
     belief = pii.estimate_labels({(1, 1, 1): 50, (1, 1, 0): 20, (-1, -1, 0): 60, (0, 0, 0): 40, (-1, -1, 1): 5})
     assert belief[1, 1, 1] > 0.95 and belief[1, 1, 0] > 0.9 and belief[-1, -1, 0] < 0.05 and belief[-1, -1, 1] < 0.5
