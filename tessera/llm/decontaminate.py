@@ -1,12 +1,13 @@
 """Benchmark passages in documents, found by shared q-grams and alignment.
 
-Benchmark texts are cut into overlapping windows. Where a document holds a
-window with at most k edits, it shares at least (length - q + 1 - k * q) of the
-window's q-grams, all within k diagonals of each other. So a document is
-scanned once against a bitmap of the benchmark's q-grams; stretches with too
-few of them are left; in the others shared q-grams are counted per window and
-overlapping diagonal band; and a banded alignment verifies the bands that
-reach the bound. No passage within the edit budget is missed.
+A passage is any stretch of 64 characters of a benchmark text, or all of a
+shorter one. Where a document holds a passage with at most k edits, it shares
+at least (length - q + 1 - k * q) of the passage's q-grams, all within k
+diagonals of each other. So a document is scanned once against a bitmap of the
+benchmark's q-grams; stretches with too few of them are left; in the others
+shared q-grams are counted per benchmark text and overlapping diagonal band;
+and where enough lie close together, a banded alignment verifies each passage
+that can hold them. No passage within the edit budget is missed.
 
 Letters are compared without case, and any white space counts as a space.
 """
@@ -27,13 +28,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tessera.sources.tables import read_table
 
 Q = 8
-WINDOW, STEP = 64, 32
-#: One edit is allowed for this many characters of a window.
+PASSAGE = 64
+#: One edit is allowed for this many characters of a passage.
 CHARS_PER_EDIT = 16
 #: Shorter benchmark texts say too little and are not searched for.
 SHORTEST = 16
 #: Benchmark characters that are searched for in one scan of the documents.
 BLOCK_CHARS = 2_000_000
+#: Passages that are aligned at once.
+ALIGNED = 4096
 _BITS = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,23 +67,23 @@ def _places(grams: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """The windows of some benchmark texts and their q-grams in order."""
+    """Some benchmark texts, the length of their passages, and their q-grams in order."""
 
     items: list
-    windows: list[np.ndarray]
+    texts: list[np.ndarray]
     lengths: np.ndarray
-    window_items: np.ndarray
+    last_starts: np.ndarray
     grams: np.ndarray
-    gram_windows: np.ndarray
+    gram_items: np.ndarray
     gram_offsets: np.ndarray
     bitmap: np.ndarray
 
     def find(self, text: str) -> list[tuple]:
-        """(item, start, end, edits) for each benchmark text with a window in ``text``:
-        the stretch its windows cover, and the fewest edits of one."""
+        """(item, start, end, edits) for each benchmark text with a passage in ``text``:
+        the stretch its passages cover, and the fewest edits of one."""
         codes = _codes(text)
         grams = _grams(codes)
-        if not len(grams) or not self.windows:
+        if not len(grams) or not self.items:
             return []
         shared = self.bitmap[_places(grams)]
         before = np.concatenate([[0], np.cumsum(shared, dtype=np.int32)])
@@ -90,42 +93,56 @@ class PassageIndex:
             for start in np.flatnonzero(before[span:] - before[:-span] >= _least_shared(length, edits)):
                 dense[start:start + span] = True
         at = np.flatnonzero(dense & shared)
-        return self._verify(codes, *self._bands(grams[at], at)) if len(at) else []
+        return self._verify(codes, *self._candidates(grams[at], at)) if len(at) else []
 
-    def _bands(self, grams: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows and first diagonals of the bands with enough shared q-grams."""
+    def _candidates(self, grams: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The items, starts in them and first diagonals of the passages to align."""
         low, high = np.searchsorted(self.grams, grams, "left"), np.searchsorted(self.grams, grams, "right")
         times = high - low
         entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        window = self.gram_windows[entry]
-        step = self.lengths // CHARS_PER_EDIT + 1
+        item, offset, at = self.gram_items[entry], self.gram_offsets[entry], np.repeat(at, times)
         # Every diagonal lies in two bands, each two steps wide and one step from the next.
-        band = (np.repeat(at, times) - self.gram_offsets[entry]) // step[window]
-        keys = np.concatenate([band, band - 1]) * len(self.windows) + np.tile(window, 2)
-        keys, n = np.unique(keys, return_counts=True)
-        band, window = np.divmod(keys, len(self.windows))
-        enough = n >= _least_shared(self.lengths, step - 1)[window]
-        return window[enough], (band * step[window])[enough]
-
-    def _verify(self, codes: np.ndarray, window: np.ndarray, diagonal: np.ndarray) -> list[tuple]:
+        band = (at - offset) // (self.lengths[item] // CHARS_PER_EDIT + 1)
+        keys = np.concatenate([band, band - 1]) * len(self.items) + np.tile(item, 2)
+        bands, n = np.unique(keys, return_counts=True)
+        own = self.lengths[bands % len(self.items)]
+        own = np.flatnonzero(np.isin(keys, bands[n >= _least_shared(own, own // CHARS_PER_EDIT)]))
+        own = own[np.lexsort((np.tile(at, 2)[own], keys[own]))]
+        keys, at, offset = keys[own], np.tile(at, 2)[own], np.tile(offset, 2)[own]
+        band, item = np.divmod(keys, len(self.items))
+        length = self.lengths[item]
+        edits = length // CHARS_PER_EDIT
+        # The first q-gram that a passage shares has the others right behind it in its band.
+        last = np.arange(len(keys)) + _least_shared(length, edits) - 1
+        there = np.minimum(last, len(keys) - 1)
+        first = np.flatnonzero((last < len(keys)) & (keys[there] == keys) & (at[there] - at <= length + edits - Q))
+        # At most k * q of the passage's q-grams before it are lost.
+        back = np.arange(Q * (PASSAGE // CHARS_PER_EDIT) + 1)
+        start = offset[first, None] - back
+        fits = (back <= Q * edits[first, None]) & (start >= 0) & (start <= self.last_starts[item[first], None])
+        row, column = np.nonzero(fits)
+        width = self.last_starts.max() + 1
+        keys, start = np.divmod(np.unique(keys[first[row]] * width + start[row, column]), width)
+        band, item = np.divmod(keys, len(self.items))
+        return item, start, band * (self.lengths[item] // CHARS_PER_EDIT + 1) + start
+
+    def _verify(self, codes: np.ndarray, item: np.ndarray, start: np.ndarray, diagonal: np.ndarray) -> list[tuple]:
         found: dict[int, tuple] = {}
-        lengths = self.lengths[window]
-        for length in np.unique(lengths):
-            own = np.flatnonzero(lengths == length)
-            edits = int(length) // CHARS_PER_EDIT
-            patterns = np.stack([self.windows[w] for w in window[own]])
-            least, ends = banded_edits(patterns, codes, diagonal[own], edits)
-            for w, e, end in zip(window[own], least.tolist(), ends.tolist(), strict=True):
-                if e <= edits:
-                    i = int(self.window_items[w])
-                    start = max(end - int(length), 0)
-                    a, b, c = found.get(i, (start, end, e))
-                    found[i] = min(a, start), max(b, end), min(c, e)
+        lengths = self.lengths[item]
+        for length in np.unique(lengths).tolist():
+            edits, every = length // CHARS_PER_EDIT, np.flatnonzero(lengths == length)
+            for own in np.split(every, range(ALIGNED, len(every), ALIGNED)):
+                patterns = np.stack([self.texts[i][a:a + length] for i, a in zip(item[own], start[own], strict=True)])
+                least, ends = banded_edits(patterns, codes, diagonal[own], edits)
+                for i, e, end in zip(item[own].tolist(), least.tolist(), ends.tolist(), strict=True):
+                    if e <= edits:
+                        a, b, c = found.get(i, (end, end, e))
+                        found[i] = min(a, max(end - length, 0)), max(b, end), min(c, e)
         return [(self.items[i], *where) for i, where in sorted(found.items())]
 
 
 def _least_shared(length, edits):
-    """Q-grams that a window keeps at least when it is edited so often."""
+    """Q-grams that a passage keeps at least when it is edited so often."""
     return length - Q + 1 - Q * edits
 
 
@@ -155,25 +172,21 @@ def banded_edits(patterns: np.ndarray, codes: np.ndarray, diagonal: np.ndarray,
 
 def index_passages(rows: list[tuple]) -> PassageIndex:
     """Index (item, text) rows; texts under 16 characters are left out."""
-    items, windows, owners = [], [], []
+    items, texts = [], []
     for item, text in rows:
         codes = _codes(text or "")
-        if len(codes) < SHORTEST:
-            continue
-        last = max(len(codes) - WINDOW, 0)
-        for start in sorted({*range(0, last, STEP), last}):
-            windows.append(codes[start:start + WINDOW])
-            owners.append(len(items))
-        items.append(item)
-    per_window = [_grams(w) for w in windows]
-    sizes = [len(g) for g in per_window]
-    grams = np.concatenate([np.empty(0, np.uint64), *per_window])
+        if len(codes) >= SHORTEST:
+            items.append(item)
+            texts.append(codes)
+    per_text = [_grams(t) for t in texts]
+    sizes = [len(g) for g in per_text]
+    grams = np.concatenate([np.empty(0, np.uint64), *per_text])
     order = np.argsort(grams, kind="stable")
     bitmap = np.zeros(1 << _BITS, dtype=bool)
     bitmap[_places(grams)] = True
-    lengths = np.array([len(w) for w in windows], dtype=np.int64)
-    return PassageIndex(items, windows, lengths, np.array(owners, dtype=np.int64), grams[order],
-                        np.repeat(np.arange(len(windows)), sizes)[order],
+    lengths = np.array([min(len(t), PASSAGE) for t in texts], dtype=np.int64)
+    last_starts = np.array([len(t) for t in texts], dtype=np.int64) - lengths
+    return PassageIndex(items, texts, lengths, last_starts, grams[order], np.repeat(np.arange(len(texts)), sizes)[order],
                         np.concatenate([np.empty(0, np.int64), *map(np.arange, sizes)])[order], bitmap)
 
 

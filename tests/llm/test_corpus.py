@@ -200,6 +200,21 @@ def test_benchmark_passages(spark, base_dir, odd):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_partial_passages_at_every_offset():
+    random.seed(6)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    made_up = lambda n: "".join(random.choices(letters, k=n))
+    item = made_up(200)
+    index = decontaminate.index_passages([("other", made_up(300)), ("item", item), ("short", made_up(40))])
+    for start in range(len(item) - 63):
+        copy = item[start:start + 64]
+        assert index.find(made_up(50) + copy + made_up(50))[0][::3] == ("item", 0)
+        for at in random.sample(range(1, 63), 4):
+            copy = copy[:at] + random.choice(["", "#", "#" + copy[at]]) + copy[at + 1:]
+        assert [f[0] for f in index.find(made_up(50) + copy + made_up(50))] == ["item"]
+        assert index.find(made_up(50) + item[start:start + 55] + made_up(50)) == []
+
+
 def test_pipeline_keeps_clean_documents(spark, base_dir):
     done = corpus_pipeline.run(spark, base_dir)
     assert done.where("NOT lossless").count() == 0
