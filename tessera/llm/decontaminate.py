@@ -31,8 +31,8 @@ Q = 8
 PASSAGE = 64
 #: One edit is allowed for this many characters of a passage.
 CHARS_PER_EDIT = 16
-#: Shorter benchmark texts say too little and are not searched for.
-SHORTEST = 16
+#: Shorter benchmark texts hold no whole q-gram and are not searched for.
+SHORTEST = Q
 #: Benchmark characters that are searched for in one scan of the documents.
 BLOCK_CHARS = 2_000_000
 #: Passages that are aligned at once.
@@ -171,7 +171,7 @@ def banded_edits(patterns: np.ndarray, codes: np.ndarray, diagonal: np.ndarray,
 
 
 def index_passages(rows: list[tuple]) -> PassageIndex:
-    """Index (item, text) rows; texts under 16 characters are left out."""
+    """Index (item, text) rows; texts under eight characters are left out."""
     items, texts = [], []
     for item, text in rows:
         codes = _codes(text or "")
@@ -206,10 +206,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     shorter text) with at most one edit per 16 characters.
 
     start and end are the stretch of the document, in code points, to within
-    the edits. NULL and empty texts hold nothing. Repeated rows are reported
-    each, and so are benchmark texts that are equal. An empty benchmark or
-    table gives no rows. Documents are scanned once for every two million
-    benchmark characters.
+    the edits. Benchmark texts under 16 characters are found where they are
+    copied exactly, and those under eight are not searched for. NULL and empty
+    texts hold nothing. Repeated rows are reported each, and so are benchmark
+    texts that are equal. An empty benchmark or table gives no rows. Documents
+    are scanned once for every two million benchmark characters.
     """
     spark = docs.sparkSession
     kinds = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()

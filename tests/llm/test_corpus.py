@@ -215,6 +215,13 @@ def test_partial_passages_at_every_offset():
         assert index.find(made_up(50) + item[start:start + 55] + made_up(50)) == []
 
 
+def test_short_benchmark_texts_are_found_exactly():
+    index = decontaminate.index_passages([(1, "红楼梦的作者是谁呢?"), (2, "Who is it"), (3, "Why not?"), (4, "Why?")])
+    assert index.find("问:红楼梦的作者是谁呢?答") == [(1, 2, 12, 0)]
+    assert index.find("Why not? Why? who is it") == [(2, 14, 23, 0), (3, 0, 8, 0)]
+    assert index.find("红楼梦的作者是谁?Who was it, why now?") == []
+
+
 def test_pipeline_keeps_clean_documents(spark, base_dir):
     done = corpus_pipeline.run(spark, base_dir)
     assert done.where("NOT lossless").count() == 0
