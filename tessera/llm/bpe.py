@@ -222,14 +222,33 @@ def decode(ids: Column, spec: str) -> Column:
     return text_of(ids)
 
 
+def round_trip(text: Column, spec: str) -> Column:
+    """The token ids of a text column and the text decoded from them, as a
+    struct of ids and decoded. One Python worker does both."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = tokenizer(spec)
+        for texts in batches:
+            rows, decoded = [np.empty(0, np.int32)], []
+            for text in texts:
+                ids = own.encode(text.as_py() or "")
+                decoded.append(own.decode(ids))
+                rows.append(np.array(ids, dtype=np.int32))
+            offsets = np.cumsum([len(r) for r in rows]).astype(np.int32)
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rows))),
+                                              pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def bpe_round_trip(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, ids, decoded) of every row: its text's token ids and their text.
 
     NULL and empty texts give no ids and empty text; rows with equal ids stay
     separate; other columns are left out, so their names cannot clash.
     """
-    encoded = docs.select(F.col(id_col), encode(F.col(text_col), spec).alias("ids"))
-    return encoded.select(id_col, "ids", decode(F.col("ids"), spec).alias("decoded"))
+    return docs.select(F.col(id_col), round_trip(F.col(text_col), spec).alias("_done")).select(id_col, "_done.*")
 
 
 def bpe_digests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ from tessera.sources.tables import read_table
 PLACES = 1 << 14
 LONGEST_GRAM = 3
 UNDETERMINED = "und"
-#: Texts scored in one product: their presence rows take 32 MB.
-SCORED_AT_ONCE = 512
+#: Texts scored in one product: their presence rows take 4 MB.
+SCORED_AT_ONCE = 64
 
 
 def presence(text: str) -> np.ndarray:

@@ -14,7 +14,7 @@ _SPACE[list(b" \t\n\x0b\x0c\r")] = True
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Bytes of a text hashed in one step, which bounds the working arrays.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 

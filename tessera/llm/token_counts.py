@@ -24,7 +24,7 @@ from tessera.llm.bpe import Tokenizer, read_spec, tokenizer
 from tessera.session import stage
 from tessera.sources.tables import read_table
 
-#: Pre-tokens in the broadcast table, and the longest of them in characters.
+#: Pre-tokens in the broadcast table at most, and the longest of them in characters.
 BROADCAST_PIECES = 200_000
 BROADCAST_CHARS = 40
 #: Distinct words that a task holds before it hands on their counts.
@@ -76,6 +76,23 @@ def count_pieces(pieces: DataFrame, spec: str) -> DataFrame:
     return pieces.select("piece", "freq", tokens_of("piece").alias("n"))
 
 
+def common_pieces(counted: DataFrame) -> dict[str, int]:
+    """Tokens of the most frequent short pieces, at most BROADCAST_PIECES of them.
+
+    The least frequency comes from a histogram over its logarithm, so that only
+    the chosen pieces reach the driver, however many partitions there are.
+    """
+    short = counted.where(F.length("piece") <= BROADCAST_CHARS).withColumn("level", F.floor(8 * F.log2("freq")))
+    least, total = None, 0
+    for row in sorted(short.groupBy("level").count().collect(), reverse=True):
+        total += row["count"]
+        if total > BROADCAST_PIECES:
+            break
+        least = row["level"]
+    chosen = short.where(F.lit(False) if least is None else F.col("level") >= least)
+    return {r["piece"]: r["n"] for r in chosen.select("piece", "n").collect()}
+
+
 def count_tokens(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text",
                  limit: int = 512) -> DataFrame:
     """(id_col, n_bytes, n_tokens, over_limit) for every row.
@@ -85,9 +102,7 @@ def count_tokens(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: s
     Rows with equal ids are counted separately; other columns are left out.
     """
     counted = stage(count_pieces(piece_frequencies(docs, spec, text_col), spec), "token_counts")
-    common = (counted.where(F.length("piece") <= BROADCAST_CHARS)
-              .orderBy(F.col("freq").desc(), "piece").limit(BROADCAST_PIECES))
-    table = docs.sparkSession.sparkContext.broadcast({r["piece"]: r["n"] for r in common.collect()})
+    table = docs.sparkSession.sparkContext.broadcast(common_pieces(counted))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, known = tokenizer(spec), table.value
