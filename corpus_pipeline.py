@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bpe import decode, encode, read_spec
+from tessera.llm.bpe import read_spec, round_trip
 from tessera.llm.decontaminate import find_passages
 from tessera.llm.language import UNDETERMINED, predict_language, train_language_model
 from tessera.llm.ngram_join import near_duplicate_groups
@@ -45,18 +45,19 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by their kind; every document stays."""
+    """Replace personal data in the texts by their kind; every document stays,
+    and its number of characters follows the text."""
     found = personal_spans(docs.select(F.struct("*").alias("_given"), "text"))
-    masked = redact(F.col("text"), F.col("spans"))
-    return found.select(F.col("_given").withField("text", masked).alias("_given")).select("_given.*")
+    masked = found.select("_given.*", redact(F.col("text"), F.col("spans")).alias("_masked"))
+    changed = {"text": F.col("_masked"), "n_chars": F.length("_masked")}
+    return masked.select(*[changed[f.name].cast(f.dataType).alias(f.name) if f.name in changed else f.name for f in docs.schema])
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, token ids, their number, and whether they decode to the same text."""
-    spec = read_spec()
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), encode(F.col("text"), spec).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
-                          (decode(F.col("ids"), spec) == F.col("text")).alias("lossless"))
+    text = F.coalesce("text", F.lit(""))
+    done = docs.select("doc_id", text.alias("text"), round_trip(F.col("text"), read_spec()).alias("done"))
+    return done.select("doc_id", "done.ids", F.size("done.ids").alias("n_tokens"), (F.col("done.decoded") == F.col("text")).alias("lossless"))
 
 
 STAGES = [
