@@ -8,11 +8,15 @@ the rows (repeated ratings multiply).
 The self-join on user is inherently quadratic per user. The scores only need
 four sums per pair, which Spark combines inside each task before the shuffle
 by pair, so the shuffle carries one row per pair per task rather than every
-rating pair. Adaptive execution splits the partitions of very active users.
+rating pair. Users with very many ratings are joined in blocks: their ratings
+are dealt into blocks of bounded size and every two blocks meet on a key of
+their own, so one user's pairs spread over many tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +26,50 @@ from tessera.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 PAIR_COLUMNS = ("item_a", "item_b", "similarity", "n_pairs")
 
 
-def co_rated_pairs(ratings: DataFrame) -> DataFrame:
+#: Ratings of one user that are paired within one task.
+BLOCK_ROWS = 4000
+
+
+def co_rated_pairs(ratings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every two rating rows of one user on items a < b: user_id, item_a,
-    item_b, rating_a, rating_b."""
-    a = ratings.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("rating_a"))
-    b = ratings.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("rating_b"))
-    return (a.join(b, "user_id").where(F.col("item_a") < F.col("item_b"))
+    item_b, rating_a, rating_b.
+
+    Users with more than ``block_rows`` ratings are joined block by block; each
+    rating of theirs is sent once per block, and no pair arises twice.
+    """
+    per_user = ratings.groupBy("user_id").agg(F.count("*").alias("_n")).where(F.col("_n") > block_rows)
+    heavy = per_user.select("user_id", F.ceil(F.col("_n") / block_rows).alias("_blocks"))
+    n_heavy = heavy.count()
+    keys, first, second = ["user_id"], [], []
+    if n_heavy:
+        ratings = (ratings.join(broadcast_if_small(heavy, n_heavy), "user_id", "left")
+                   .withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+                   .withColumn("_own", F.pmod(F.xxhash64("item_id", "rating"), "_blocks")))
+        every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
+        keys += ["_block_a", "_block_b"]
+        first = [F.col("_own").alias("_block_a"), every.alias("_block_b")]
+        second = [F.col("_own").alias("_block_b"), every.alias("_block_a")]
+    a = ratings.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("rating_a"), *first)
+    b = ratings.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("rating_b"), *second)
+    return (a.join(b, keys).where(F.col("item_a") < F.col("item_b"))
             .select("user_id", "item_a", "item_b", "rating_a", "rating_b"))
 
 
+def pairs_with_item(ratings: DataFrame, item_id: int) -> DataFrame:
+    """The rows of :func:`co_rated_pairs` that hold ``item_id``, found from that
+    item's own ratings without forming any other pair."""
+    own = ratings.where(F.col("item_id") == item_id).select("user_id", F.col("rating").alias("_own"))
+    others = ratings.where(F.col("item_id") != item_id).join(own, "user_id")
+    first = F.col("item_id") > item_id
+
+    def side(if_first, otherwise, name):
+        return F.when(first, if_first).otherwise(otherwise).alias(name)
+
+    item = F.lit(item_id).cast(ratings.schema["item_id"].dataType)
+    return others.select("user_id", side(item, F.col("item_id"), "item_a"), side(F.col("item_id"), item, "item_b"),
+                         side(F.col("_own"), F.col("rating"), "rating_a"), side(F.col("rating"), F.col("_own"), "rating_b"))
+
+
 def pair_partials(pairs: DataFrame) -> DataFrame:
     """Per (item_a, item_b): sxy, sxx, syy and n, which add up across batches."""
     x, y = F.col("rating_a"), F.col("rating_b")
@@ -108,21 +147,73 @@ def similarity_clusters(spark: SparkSession, similarity: DataFrame, min_similari
             .select(F.col("node").alias("item_id"), F.col("component").alias("cluster_id"), "cluster_size"))
 
 
-def strong_pairs_pruned(ratings: DataFrame, min_similarity: float = 0.9, min_pairs: int = 20) -> DataFrame:
-    """Strong pairs found without pairing items that cannot reach the support.
+#: Co-ratings by sampled users that make a pair a candidate, and by any single user.
+SAMPLED_HITS, ONE_USER_HITS = 2, 3
+
+
+def sampled_share(min_pairs: int, missed: float = 0.04) -> float:
+    """The smallest share of users, in hundredths, whose sample shows a pair with
+    more than ``min_pairs`` co-ratings SAMPLED_HITS times but for a chance of
+    ``missed``, whether its users give one each or the most that is not counted alone."""
+    most = ONE_USER_HITS - 1
+    for percent in range(1, 100):
+        none = [(1 - percent / 100) ** math.ceil((min_pairs + 1) / each) for each in (1, most)]
+        one = (min_pairs + 1) * percent / 100 * (1 - percent / 100) ** min_pairs
+        if max(none[0] + one, none[1]) <= missed:
+            return percent / 100
+    return 1.0
+
 
-    A pair's support is ``sum over users of r_a(u) * r_b(u)``, where r counts
-    a user's rating rows on an item, so it is at most ``n_a * M``: item a's
-    rating rows times the largest number of rows any user has on one item.
-    Items with ``n_a * M <= min_pairs`` can never qualify and are removed
-    before the quadratic self-join; scores of the remaining pairs are exact.
+def candidate_pairs(ratings: DataFrame, min_pairs: int) -> DataFrame:
+    """(item_a, item_b) of pairs that may have more than ``min_pairs`` co-ratings.
+
+    They are judged by a sample of the users, the same one on every run. A user
+    who rated the items repeatedly adds several co-ratings at once; pairs that
+    one user alone makes likely are all found, from the repeated items.
+    """
+    share = sampled_share(min_pairs)
+    sampled = F.pmod(F.xxhash64("user_id"), F.lit(100)) < round(100 * share)
+    hits = SAMPLED_HITS if share < 1 else 1
+    found = (co_rated_pairs(ratings.where(sampled)).groupBy("item_a", "item_b").agg(F.count("*").alias("_hits"))
+             .where(F.col("_hits") >= hits).select("item_a", "item_b"))
+    times = ratings.groupBy("user_id", "item_id").agg(F.count("*").alias("_times"))
+    repeated = times.where("_times > 1").select("user_id", F.col("item_id").alias("_again"), F.col("_times").alias("_more"))
+    alone = (times.join(repeated, "user_id").where((F.col("item_id") != F.col("_again")) & (F.col("_times") * F.col("_more") >= ONE_USER_HITS))
+             .select(F.least("item_id", "_again").alias("item_a"), F.greatest("item_id", "_again").alias("item_b")))
+    return found.union(alone).distinct()
+
+
+def score_pairs(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Exact similarity of the given (item_a, item_b) only.
+
+    Each pair starts from the ratings of its rarer item and looks up whether
+    the same users rated the other one, so a popular item costs no more than
+    its partners' ratings.
+    """
+    sizes = ratings.groupBy("item_id").agg(F.count("*").alias("_n"))
+    sized = (pairs.join(sizes.select(F.col("item_id").alias("item_a"), F.col("_n").alias("_na")), "item_a")
+             .join(sizes.select(F.col("item_id").alias("item_b"), F.col("_n").alias("_nb")), "item_b"))
+    a_first = F.col("_na") <= F.col("_nb")
+    start = sized.select(F.when(a_first, F.col("item_a")).otherwise(F.col("item_b")).alias("item_id"),
+                         F.when(a_first, F.col("item_b")).otherwise(F.col("item_a")).alias("_other"))
+    seen = ratings.select("item_id", "user_id", F.col("rating").alias("_rating")).join(start, "item_id")
+    other = ratings.select(F.col("item_id").alias("_other"), "user_id", F.col("rating").alias("_other_rating"))
+    both = seen.join(other, ["_other", "user_id"])
+    ordered = F.col("item_id") < F.col("_other")
+    return similarity_from_partials(pair_partials(both.select(
+        F.least("item_id", "_other").alias("item_a"), F.greatest("item_id", "_other").alias("item_b"),
+        F.when(ordered, F.col("_rating")).otherwise(F.col("_other_rating")).alias("rating_a"),
+        F.when(ordered, F.col("_other_rating")).otherwise(F.col("_rating")).alias("rating_b"))))
+
+
+def strong_pairs_sampled(ratings: DataFrame, min_similarity: float = 0.9, min_pairs: int = 20) -> DataFrame:
+    """Pairs above both thresholds, found among the candidates of a user sample.
+
+    Scores are exact. A pair just above ``min_pairs`` is missed with a chance of
+    at most 4 %, one with more support hardly ever.
     """
-    per_user_item = ratings.groupBy("item_id", "user_id").agg(F.count("*").alias("_r"))
-    max_repeat = per_user_item.agg(F.max("_r")).first()[0] or 0
-    per_item = per_user_item.groupBy("item_id").agg(F.sum("_r").alias("_n"))
-    eligible = per_item.where(F.col("_n") * F.lit(max_repeat) > min_pairs).select("item_id")
-    kept = ratings.join(eligible, "item_id", "left_semi")
-    return item_similarity(kept).where((F.col("similarity") > min_similarity) & (F.col("n_pairs") > min_pairs))
+    return (score_pairs(ratings, candidate_pairs(ratings, min_pairs))
+            .where((F.col("similarity") > min_similarity) & (F.col("n_pairs") > min_pairs)))
 
 
 def item_rating_summary(ratings: DataFrame) -> DataFrame:

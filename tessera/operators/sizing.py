@@ -9,11 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 << 20
+#: What a value of no fixed width is taken to need.
+TEXT_BYTES = 48
+
+
+def row_bytes(side: DataFrame) -> int:
+    """About how many bytes a row of ``side`` takes."""
+    return sum(8 if isinstance(f.dataType, (NumericType, DatetimeType, BooleanType)) else TEXT_BYTES for f in side.schema)
 
 
 def broadcast_if_small(side: DataFrame, bound_rows: int, limit_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``bound_rows`` (an upper bound on the rows of
-    ``side``) is within ``limit_rows``."""
-    return F.broadcast(side) if bound_rows <= limit_rows else side
+    ``side``) is within ``limit_rows`` and such rows fit in BROADCAST_BYTES."""
+    small = bound_rows <= limit_rows and bound_rows * row_bytes(side) <= BROADCAST_BYTES
+    return F.broadcast(side) if small else side

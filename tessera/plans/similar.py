@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.model import held_out_predictions
-from tessera.operators.similarity import (co_rated_pairs, item_rating_summary, item_similarity,
-                                          similar_items, similar_items_batch, similarity_clusters,
-                                          strong_pairs_pruned, top_similar_items)
+from tessera.operators.similarity import (co_rated_pairs, item_rating_summary, item_similarity, pair_partials,
+                                          pairs_with_item, similar_items, similar_items_batch, similarity_clusters,
+                                          similarity_from_partials, strong_pairs_sampled, top_similar_items)
 from tessera.session import fresh_path, join_path
 from tessera.sources.ratings import ratings_line_counts, ratings_rejected, ratings_scan
 from tessera.sources.tables import read_parquet, read_table
@@ -86,8 +86,10 @@ ITEM_SIMILARITY_SQL = f"WITH {RATINGS_CTE} SELECT item_a, item_b, similarity, n_
 
 def similar_items_query(spark: SparkSession, base_dir: str, item_id: int = 1, min_similarity: float = 0.9,
                         min_pairs: int = 20) -> DataFrame:
-    """One lookup: pairs holding an item above similarity and support thresholds."""
-    return similar_items(item_similarity(_ratings(spark, base_dir)), item_id, min_similarity, min_pairs)
+    """One lookup: pairs holding an item above similarity and support thresholds,
+    scored from that item's raters alone."""
+    scores = similarity_from_partials(pair_partials(pairs_with_item(_ratings(spark, base_dir), item_id)))
+    return similar_items(scores, item_id, min_similarity, min_pairs)
 
 
 SIMILAR_ITEMS_SQL = (f"WITH {RATINGS_CTE} SELECT item_a, item_b, similarity, n_pairs FROM similarity "
@@ -161,8 +163,8 @@ SELECT node AS item_id, cluster_id, count(*) OVER (PARTITION BY cluster_id)::BIG
 
 def item_similarity_approx(spark: SparkSession, base_dir: str, min_similarity: float = 0.9,
                            min_pairs: int = 20) -> DataFrame:
-    """Strong pairs found after removing items that cannot reach the support."""
-    return strong_pairs_pruned(_ratings(spark, base_dir), min_similarity, min_pairs)
+    """Strong pairs among those that a sample of the users suggests."""
+    return strong_pairs_sampled(_ratings(spark, base_dir), min_similarity, min_pairs)
 
 
 def item_rating_summary_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,14 +177,6 @@ SELECT item_id, count(*)::BIGINT AS n_ratings, count(DISTINCT user_id)::BIGINT A
 FROM ratings GROUP BY item_id"""
 
 
-def similar_item_pairs_from_table(spark: SparkSession, pair_table_path: str, item_id: int,
-                                  min_similarity: float, min_pairs: int) -> DataFrame:
-    """One lookup against a stored pair table."""
-    return similar_items(read_parquet(spark, pair_table_path), item_id, min_similarity, min_pairs)
-
-
-
-
 def rating_prediction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of an ALS model trained on the other ratings:
     user_id, item_id, rating, prediction."""
