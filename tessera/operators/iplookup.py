@@ -6,10 +6,9 @@ equi-join key makes the join a hash or sort-merge join instead of a nested
 loop; with disjoint ranges each address matches at most once, so a left join
 keeps exactly one row per event.
 
-IPv6 lookup keys each range by the hex digits that its start and end share.
-There are few distinct key lengths (one per prefix length), and each gets one
-left equi-join plus BETWEEN in string order; the results are merged with
-``coalesce`` because at most one of them can match.
+IPv6 lookup is an as-of merge: the distinct addresses and the range starts are put
+in one order, and every address takes the last range that starts at or before it,
+if that range reaches so far. One pass serves ranges of any length.
 """
 
 from __future__ import annotations
@@ -19,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import carry_last
 from tessera.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tessera.session import stage
 from tessera.sources.ranges import IPV4_BLOCK_BITS
 
 NULL_KEY_SPREAD = 4096
@@ -66,45 +67,26 @@ def locate_ipv4(events: DataFrame, ranges: DataFrame, payload: Sequence[str] = I
     return out
 
 
-def _shared_hex_digits(start, end):
-    """Number of leading hex digits that ``start`` and ``end`` share."""
-    return F.aggregate(F.sequence(F.lit(1), F.lit(32)), F.lit(0),
-                       lambda acc, i: F.when((acc == i - 1)
-                                             & (F.substr(start, i, F.lit(1)) == F.substr(end, i, F.lit(1))),
-                                             i).otherwise(acc))
-
-
-def _substr(col, n):
-    return F.substring(col, 1, n) if n > 0 else F.lit("")
-
-
 def locate_ipv6(events: DataFrame, ranges: DataFrame, payload: Sequence[str] = ("country_code", "country_name"),
-                ip_hex: str = "ip_hex", broadcast_limit_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                ip_hex: str = "ip_hex", broadcast_limit_rows: int = DEFAULT_BROADCAST_ROWS,
+                stretches: int | None = None) -> DataFrame:
     """Left-join each event to the validated IPv6 range holding ``ip_hex``.
 
-    Events without an address keep their row, with a NULL payload.
+    Events without an address keep their row, with a NULL payload. An address
+    is looked up once, however many events have it.
     """
-    keyed = ranges.withColumn("_key_len", _shared_hex_digits(F.col("start_hex"), F.col("end_hex")))
-    # At most 33 distinct key lengths exist, one per shared-digit count.
-    key_lengths = sorted(r[0] for r in keyed.select("_key_len").distinct().collect())
-    bound = ranges.count()
-    out = events
-    for k, n in enumerate(key_lengths):
-        side = (keyed.where(F.col("_key_len") == n)
-                .select(_substr(F.col("start_hex"), n).alias(f"_k{k}"),
-                        F.col("start_hex").alias(f"_s{k}"), F.col("end_hex").alias(f"_e{k}"),
-                        *[F.col(p).alias(f"_p{k}_{p}") for p in payload]))
-        side = broadcast_if_small(side, bound, broadcast_limit_rows)
-        key = _substr(F.col(ip_hex), n)
-        if bound > broadcast_limit_rows:
-            # Rows without an address must not meet in one task; these keys match no range.
-            key = F.coalesce(key, F.concat(F.lit("-"), F.floor(F.rand(17) * NULL_KEY_SPREAD)))
-        out = out.withColumn("_probe_key", key)
-        cond = ((out["_probe_key"] == side[f"_k{k}"])
-                & out[ip_hex].between(side[f"_s{k}"], side[f"_e{k}"]))
-        out = out.join(side, cond, "left").drop("_probe_key", f"_k{k}", f"_s{k}", f"_e{k}")
-    for p in payload:
-        parts = [F.col(f"_p{k}_{p}") for k in range(len(key_lengths))]
-        out = out.withColumn(p, F.coalesce(*parts) if len(parts) > 1 else
-                             (parts[0] if parts else F.lit(None).cast(ranges.schema[p].dataType)))
-    return out.drop(*[f"_p{k}_{p}" for k in range(len(key_lengths)) for p in payload])
+    starts = ranges.select(F.col("start_hex").alias("_at"), F.struct(F.col("end_hex").alias("_end"), *payload).alias("_range"))
+    asked = events.where(F.col(ip_hex).isNotNull()).select(F.col(ip_hex).alias("_at")).distinct()
+    marks = (starts.withColumn("_asked", F.lit(False))
+             .unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True))
+    found = (carry_last(marks, ["_at", "_asked"], "_range", "_found", stretches)
+             .where(F.col("_asked") & (F.col("_found._end") >= F.col("_at")))
+             .select("_at", *[F.col(f"_found.{p}").alias(p) for p in payload]))
+    found = stage(found, "located_addresses")
+    bound = found.count()
+    key = F.col(ip_hex)
+    if bound > broadcast_limit_rows:
+        # Rows without an address must not meet in one task; these keys match no address.
+        key = F.coalesce(key, F.concat(F.lit("-"), F.floor(F.rand(17) * NULL_KEY_SPREAD)))
+    return (events.withColumn("_key", key).join(broadcast_if_small(found, bound, broadcast_limit_rows), F.col("_key") == F.col("_at"), "left")
+            .drop("_key", "_at"))

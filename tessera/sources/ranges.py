@@ -7,8 +7,8 @@ range overlaps another exactly when it starts at or before the largest end seen
 before it, or the next range starts at or before its own end. Disjoint ranges
 add at most 65,535 rows in total when listed per block.
 
-IPv6 ranges are 32 lower-case hex digits; they are checked the same way with
-blocks keyed by the first four hex digits.
+IPv6 ranges are 32 lower-case hex digits. They cluster under a few prefixes, so
+they are compared along their global order instead, stretch by stretch.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.ip import MAX_IPV4
+from tessera.operators.ordered import overlapping
 
 IPV4_BLOCK_BITS = 16
-IPV6_BLOCK_DIGITS = 4
 HEX32 = r"^[0-9a-f]{32}\z"
 
 
@@ -65,17 +65,10 @@ def ip_ranges_rejected(ranges: DataFrame) -> DataFrame:
     return _classify_ipv4(ranges).where(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
-def _hex_block(col: str):
-    return F.conv(F.substring(F.col(col), 1, IPV6_BLOCK_DIGITS), 16, 10).cast("int")
-
-
 def _classify_ipv6(ranges: DataFrame) -> DataFrame:
     start, end = F.col("start_hex"), F.col("end_hex")
     well_formed = F.coalesce(start.rlike(HEX32) & end.rlike(HEX32) & (start <= end), F.lit(False))
-    checked = ranges.where(well_formed).select("start_hex", "end_hex")
-    per_block = checked.withColumn(
-        "_block", F.explode(F.sequence(_hex_block("start_hex"), _hex_block("end_hex"))))
-    flags = _overlap_flags(per_block, "start_hex", "end_hex", "_block")
+    flags = overlapping(ranges.where(well_formed), "start_hex", "end_hex")
     return (ranges.join(flags, ["start_hex", "end_hex"], "left")
             .withColumn("reason", F.when(~well_formed, F.lit("malformed"))
                         .when(F.col("overlaps"), F.lit("overlap")))
