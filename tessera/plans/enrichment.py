@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (FloatType, LongType, StringType, StructField, StructType)
 
-from tessera.functions.geo import quadkey
 from tessera.plans.adlog_sql import ENRICHED_SQL
-from tessera.plans.locate import ENRICHED_COLUMNS, ENRICH_PAYLOAD, LOCATED, locate, quarantine
+from tessera.plans.locate import ENRICHED_COLUMNS, ENRICH_PAYLOAD, LOCATED, locate, quarantine, with_tiles
 from tessera.session import fresh_path, join_path
 from tessera.sources.ranges import ip_ranges_rejected, ip_ranges_scan
 from tessera.sources.sinks import delimited_text, write_text_lines
@@ -44,12 +43,11 @@ def observed_enrichment(log: DataFrame, valid_ranges: DataFrame, observation: Ob
                         level: int = 15, extra: tuple[str, ...] = (), range_rows: int | None = None) -> DataFrame:
     """Enriched rows; ``observation`` receives located and unlocated counts
     when the rows are first computed."""
-    located = locate(log, valid_ranges, payload=ENRICH_PAYLOAD, keep=("seq", "line"), range_rows=range_rows)
+    located = locate(log, with_tiles(valid_ranges, level), payload=(*ENRICH_PAYLOAD, "quadkey"), keep=("seq", "line"),
+                     range_rows=range_rows)
     located = located.observe(observation, F.count_if(F.col(LOCATED)).alias("located"),
                               F.count_if(~F.col(LOCATED)).alias("unlocated"))
-    return (located.where(F.col(LOCATED))
-            .withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), level))
-            .select(*ENRICHED_COLUMNS, *extra))
+    return located.where(F.col(LOCATED)).select(*ENRICHED_COLUMNS, *extra)
 
 
 def enriched_text(enriched: DataFrame) -> DataFrame:

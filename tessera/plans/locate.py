@@ -2,8 +2,8 @@
 
 This is the shared front half of the enrichment job and of every regional,
 country and tile report: split the raw line, parse field 13 as IPv4, left-join
-the validated range table on the address's /16 block, and compute the level-15
-quadkey of the matched range's position.
+the validated range table on the address's /16 block. All addresses of a range
+share its position, so tiles are computed once per range, before the join.
 """
 
 from __future__ import annotations
@@ -36,13 +36,16 @@ def locate(log: DataFrame, valid_ranges: DataFrame, payload: Sequence[str] = IPV
     return locate_ipv4(ev, valid_ranges, payload, matched=LOCATED, range_rows=range_rows)
 
 
+def with_tiles(ranges: DataFrame, level: int = 15) -> DataFrame:
+    """``ranges`` with the quadkey of each one's position."""
+    return ranges.withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), level))
+
+
 def located_events(log: DataFrame, valid_ranges: DataFrame, level: int = 15,
                    keep: Sequence[str] = ("seq",), payload: Sequence[str] = ENRICH_PAYLOAD,
                    range_rows: int | None = None) -> DataFrame:
     """Rows that matched a range, with the level-``level`` quadkey of its position."""
-    return (locate(log, valid_ranges, payload, keep, range_rows)
-            .where(F.col(LOCATED))
-            .withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), level)))
+    return locate(log, with_tiles(valid_ranges, level), (*payload, "quadkey"), keep, range_rows).where(F.col(LOCATED))
 
 
 def enriched(log: DataFrame, valid_ranges: DataFrame, level: int = 15, range_rows: int | None = None) -> DataFrame:

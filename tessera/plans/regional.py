@@ -23,7 +23,7 @@ from tessera.operators.travel import device_travel_distance
 from tessera.plans.adlog_sql import LOCATED_CTE, LOG_FIELDS_CTE, counts_sql
 from tessera.plans.enrichment import (enriched_with_day, read_enriched_by_day, run_enrichment,
                                       write_enriched_by_day)
-from tessera.plans.locate import LOCATED, enriched, locate, located_events
+from tessera.plans.locate import LOCATED, enriched, locate, located_events, with_tiles
 from tessera.session import fresh_path, join_path
 from tessera.sources.ad_log import delimited_scan, events, project_enriched_events
 from tessera.sources.ranges import ip_ranges_scan
@@ -49,14 +49,16 @@ def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
     template = filter_regions(region_tiles_scan(tiles), regions)
     if once_per_region:
         template = minimal_cover(template)
-    located = locate(log, valid_ranges, payload=("latitude", "longitude"), keep=("seq",), range_rows=range_rows)
+    # Each range gets its tile and the regions that hold it once, not every event.
+    tiled = with_tiles(valid_ranges).select("start_ip", "end_ip", "quadkey")
+    regions_of = (region_prefix_join(tiled, template, attribute=by).groupBy("start_ip", "end_ip")
+                  .agg(F.collect_list(F.struct(by)).alias("_regions")))
+    placed = tiled.select("start_ip", "end_ip").join(regions_of, ["start_ip", "end_ip"], "left")
+    located = locate(log, placed, payload=("_regions",), keep=("seq",), range_rows=range_rows)
     if observation is not None:
         located = located.observe(observation, F.count_if(F.col(LOCATED)).alias("located"),
                                   F.count_if(~F.col(LOCATED)).alias("unlocated"))
-    tiled = (located.where(F.col(LOCATED))
-             .withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), 15))
-             .select("log_type", "ad_id", "device_id", "quadkey"))
-    contributions = region_prefix_join(tiled, template, attribute=by)
+    contributions = located.where(F.col(LOCATED)).select("log_type", "ad_id", "device_id", F.inline("_regions"))
     return activity_counts(contributions, ["ad_id", by]).select("ad_id", by, *REPORT_COLUMNS[2:])
 
 
@@ -72,13 +74,14 @@ def run_region_report(spark: SparkSession, log_path: str, ranges_path: str, tile
     """
     log = read_log(spark, log_path, log_format)
     tiles = read_parquet(spark, tiles_path)
-    valid = ip_ranges_scan(read_parquet(spark, ranges_path))
+    ranges = read_parquet(spark, ranges_path)
+    valid = ip_ranges_scan(ranges)
     if rejected_tiles_path:
         region_tiles_rejected(tiles).write.mode("errorifexists").parquet(rejected_tiles_path)
     if enriched_path:
         enriched(log, valid).write.mode("errorifexists").parquet(enriched_path)
     obs = Observation("region_report")
-    return region_report(log, valid, tiles, regions, observation=obs), obs
+    return region_report(log, valid, tiles, regions, observation=obs, range_rows=ranges.count()), obs
 
 
 def _inputs(spark: SparkSession, base_dir: str):
