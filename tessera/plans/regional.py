@@ -34,18 +34,11 @@ from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_reje
 REPORT_COLUMNS = ("ad_id", "region", "impressions", "viewers", "clicks", "clickers")
 
 
-def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
-                  regions: Sequence[str] | str = ALL_REGIONS, once_per_region: bool = False,
-                  observation: Observation | None = None, range_rows: int | None = None,
-                  by: str = "region") -> DataFrame:
-    """Impressions, viewers, clicks and clickers per (ad, region), or per ad and
-    another column ``by`` of the tile rows.
-
-    Every (event, tile row) pair whose tile contains the event contributes, so
-    nested and repeated tiles count an event several times. With
-    ``once_per_region`` the template is first reduced to its minimal cover, in
-    which at most one tile per region contains any event.
-    """
+def region_contributions(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame, regions: Sequence[str] | str = ALL_REGIONS,
+                         once_per_region: bool = False, observation: Observation | None = None,
+                         range_rows: int | None = None, by: str = "region") -> DataFrame:
+    """event_time, log_type, ad_id, device_id and ``by`` of every (event, tile
+    row) pair whose tile contains the event; see :func:`region_report`."""
     template = filter_regions(region_tiles_scan(tiles), regions)
     if once_per_region:
         template = minimal_cover(template)
@@ -58,7 +51,22 @@ def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
     if observation is not None:
         located = located.observe(observation, F.count_if(F.col(LOCATED)).alias("located"),
                                   F.count_if(~F.col(LOCATED)).alias("unlocated"))
-    contributions = located.where(F.col(LOCATED)).select("log_type", "ad_id", "device_id", F.inline("_regions"))
+    return located.where(F.col(LOCATED)).select("event_time", "log_type", "ad_id", "device_id", F.inline("_regions"))
+
+
+def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
+                  regions: Sequence[str] | str = ALL_REGIONS, once_per_region: bool = False,
+                  observation: Observation | None = None, range_rows: int | None = None,
+                  by: str = "region") -> DataFrame:
+    """Impressions, viewers, clicks and clickers per (ad, region), or per ad and
+    another column ``by`` of the tile rows.
+
+    Every (event, tile row) pair whose tile contains the event contributes, so
+    nested and repeated tiles count an event several times. With
+    ``once_per_region`` the template is first reduced to its minimal cover, in
+    which at most one tile per region contains any event.
+    """
+    contributions = region_contributions(log, valid_ranges, tiles, regions, once_per_region, observation, range_rows, by)
     return activity_counts(contributions, ["ad_id", by]).select("ad_id", by, *REPORT_COLUMNS[2:])
 
 
