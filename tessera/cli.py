@@ -53,11 +53,13 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("lines")
         p.add_argument("out")
+        p.add_argument("--lines-format", default="parquet", choices=("parquet", "text"))
 
     p = sub.add_parser("similar-items")
     for a in ("ratings", "requests", "pairs_out", "answers_out"):
         p.add_argument(a)
     p.add_argument("--rejected")
+    p.add_argument("--lines-format", default="parquet", choices=("parquet", "text"))
 
     p = sub.add_parser("enrich-new-files")
     for a in ("landing", "ranges", "out"):
@@ -76,17 +78,18 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("errorifexists").parquet(args.out)
         report.update(counts.get)
     elif args.job == "word-count":
-        text.run_word_count(spark, args.lines, args.out)
+        text.run_word_count(spark, args.lines, args.out, args.lines_format)
     elif args.job == "word-count-sorted":
-        text.word_count_sorted(spark, args.lines).write.mode("errorifexists").parquet(args.out)
+        text.word_count_sorted(spark, args.lines, args.lines_format).write.mode("errorifexists").parquet(args.out)
     elif args.job == "daily-means":
-        weather.daily_mean_temperature(spark, args.lines).write.mode("errorifexists").parquet(args.out)
+        weather.daily_mean_temperature(spark, args.lines, args.lines_format).write.mode("errorifexists").parquet(args.out)
     elif args.job == "daily-means-saved":
-        run = weather.run_daily_means_saved(spark, args.lines, args.out)
+        run = weather.run_daily_means_saved(spark, args.lines, args.out, args.lines_format)
         report.update(days=run.days)
         run.means.unpersist()
     elif args.job == "similar-items":
-        run = similar.run_similar_items(spark, args.ratings, args.requests, args.pairs_out, args.rejected)
+        run = similar.run_similar_items(spark, args.ratings, args.requests, args.pairs_out, args.rejected,
+                                        args.lines_format)
         run.answers.write.mode("errorifexists").parquet(args.answers_out)
         report.update(valid_lines=run.valid_lines, invalid_lines=run.invalid_lines)
     elif args.job == "enrich-new-files":

@@ -17,6 +17,7 @@ from tessera.operators.similarity import (co_rated_pairs, item_rating_summary, i
 from tessera.session import fresh_path, join_path
 from tessera.sources.ratings import ratings_line_counts, ratings_rejected, ratings_scan
 from tessera.sources.tables import read_parquet, read_table
+from tessera.sources.text import stored_lines
 
 RATINGS_CTE = r"""
 rating_fields AS (
@@ -105,13 +106,13 @@ class SimilarItemsRun:
 
 
 def run_similar_items(spark: SparkSession, ratings_path: str, requests_path: str, pair_table_path: str,
-                      rejected_path: str | None = None) -> SimilarItemsRun:
+                      rejected_path: str | None = None, lines_format: str = "parquet") -> SimilarItemsRun:
     """Parse ratings, store the pair-score table, and answer every request.
 
     Unparsable lines go to ``rejected_path`` when given. The answers read the
     stored table, so later lookups can reuse it without re-pairing.
     """
-    lines = read_parquet(spark, ratings_path)
+    lines = stored_lines(spark, ratings_path, lines_format)
     counts = ratings_line_counts(lines).first()
     if rejected_path:
         ratings_rejected(lines).write.mode("errorifexists").parquet(rejected_path)

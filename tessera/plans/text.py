@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators.words import (count_by_value, distinct_words_estimate, heavy_hitters,
                                      normalized_word_count, sorted_by_word, tokenize_space, tokenize_words,
                                      top_words, word_count)
-from tessera.session import fresh_path, join_path
+from tessera.session import fresh_path, join_path, stage
 from tessera.sources.sinks import write_text_lines, write_tuple_text
-from tessera.sources.tables import read_parquet, read_table, spread
-from tessera.sources.text import read_lines
+from tessera.sources.tables import read_table, spread
+from tessera.sources.text import read_lines, stored_lines
 
 SPACE_TOKENS_CTE = r"""
 space_lines AS (
@@ -55,13 +55,13 @@ WORD_COUNT_SORTED_SQL = (f"WITH {WORD_TOKENS_CTE} SELECT token AS word, count(*)
                          "FROM word_tokens GROUP BY 1 ORDER BY 1")
 
 
-def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_word_count(spark: SparkSession, input_path: str, output_path: str, lines_format: str = "parquet") -> DataFrame:
     """Count single-space tokens of every line at ``input_path`` and write one
     '(word,count)' line per word to the new folder ``output_path``.
 
-    Returns the counts read from nothing but the same plan (lazy).
+    The counts are stored once; the text is written from them, and they are returned.
     """
-    counts = word_count(spread(read_parquet(spark, input_path)))
+    counts = stage(word_count(spread(stored_lines(spark, input_path, lines_format))), "word_counts")
     write_tuple_text(counts, "word", "count", output_path)
     return counts
 
@@ -71,9 +71,9 @@ def word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_word_count(spark, join_path(base_dir, "book_lines.parquet"), fresh_path(spark, "word_count"))
 
 
-def word_count_sorted(spark: SparkSession, input_path: str) -> DataFrame:
+def word_count_sorted(spark: SparkSession, input_path: str, lines_format: str = "parquet") -> DataFrame:
     """Lower-cased word counts, ordered ascending by word."""
-    return sorted_by_word(normalized_word_count(spread(read_parquet(spark, input_path))))
+    return sorted_by_word(normalized_word_count(spread(stored_lines(spark, input_path, lines_format))))
 
 
 def word_count_sorted_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from tessera.operators.temperature import (daily_means, daily_quantiles, day_par
                                            with_mean)
 from tessera.session import fresh_path, join_path
 from tessera.sources.sinks import write_tuple_text
-from tessera.sources.tables import read_parquet, read_table
+from tessera.sources.tables import read_table
+from tessera.sources.text import stored_lines
 from tessera.sources.weather import filter_valid_int, project_day_temp, with_outcome
 
 WEATHER_CTE = r"""
@@ -35,9 +36,9 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "weather_lines")
 
 
-def daily_mean_temperature(spark: SparkSession, input_path: str) -> DataFrame:
+def daily_mean_temperature(spark: SparkSession, input_path: str, lines_format: str = "parquet") -> DataFrame:
     """Truncated integer mean per day of the valid readings at ``input_path``."""
-    return daily_means(project_day_temp(read_parquet(spark, input_path)))
+    return daily_means(project_day_temp(stored_lines(spark, input_path, lines_format)))
 
 
 def daily_mean_temperature_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,14 +57,15 @@ class SavedMeans:
     means: DataFrame
 
 
-def run_daily_means_saved(spark: SparkSession, input_path: str, output_path: str) -> SavedMeans:
+def run_daily_means_saved(spark: SparkSession, input_path: str, output_path: str,
+                          lines_format: str = "parquet") -> SavedMeans:
     """Compute the means once (persisted), count the days, save '(day,mean)'
     lines to the new folder, and return the rows.
 
     The persisted result is reused by all three outputs; the caller unpersists
     ``means`` when done with it.
     """
-    partials = day_partials(project_day_temp(read_parquet(spark, input_path)))
+    partials = day_partials(project_day_temp(stored_lines(spark, input_path, lines_format)))
     means = with_mean(partials).select("day", "mean_temp").persist(StorageLevel.MEMORY_AND_DISK)
     days = means.count()
     write_tuple_text(means, "day", "mean_temp", output_path)
