@@ -20,7 +20,7 @@ import argparse
 import json
 import sys
 
-from tessera.plans import enrichment, regional, similar, text, weather
+from tessera.plans import enrichment, imports, regional, similar, text, weather
 from tessera.plans.incremental import enrich_new_files, run_counts
 from tessera.session import build_session
 from tessera.sources.tiles import ALL_REGIONS
@@ -61,6 +61,15 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--rejected")
     p.add_argument("--lines-format", default="parquet", choices=("parquet", "text"))
 
+    p = sub.add_parser("import-ranges")
+    for a in ("networks", "names", "out", "rejected"):
+        p.add_argument(a)
+
+    p = sub.add_parser("import-templates")
+    p.add_argument("out")
+    p.add_argument("rejected")
+    p.add_argument("files", nargs="+")
+
     p = sub.add_parser("enrich-new-files")
     for a in ("landing", "ranges", "out"):
         p.add_argument(a)
@@ -92,6 +101,10 @@ def main(argv: list[str] | None = None) -> int:
                                         args.lines_format)
         run.answers.write.mode("errorifexists").parquet(args.answers_out)
         report.update(valid_lines=run.valid_lines, invalid_lines=run.invalid_lines)
+    elif args.job == "import-ranges":
+        report.update(ranges=imports.import_ip_database(spark, args.networks, args.names, args.out, args.rejected).count())
+    elif args.job == "import-templates":
+        imports.import_region_templates(spark, args.files, args.rejected).write.mode("errorifexists").parquet(args.out)
     elif args.job == "enrich-new-files":
         run_id = enrich_new_files(spark, args.landing, args.ranges, args.out)
         row = run_counts(spark, args.out).where(f"run_id = '{run_id}'").first()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tessera.plans import similar, text, weather
+from tessera import cli
+from tessera.plans import imports, similar, text, weather
 from tests.compare import normalised, spark_rows
 
 
@@ -20,3 +21,19 @@ def test_text_equals_parquet(spark, base_dir, tmp_path):
     both("weather_lines", lambda path, out, fmt: weather.daily_mean_temperature(spark, path, fmt))
     both("rating_lines", lambda path, out, fmt: similar.run_similar_items(
         spark, path, f"{base_dir}/similarity_requests.parquet", out, lines_format=fmt).answers)
+
+
+def test_imports_from_the_command_line(spark, tmp_path, capsys):
+    # Made-up networks and tiles, one of each malformed.
+    fields = [f.split()[0] for f in imports.NETWORK_COLUMNS.replace(", ", ",").split(",")]
+    network = lambda block, code: ",".join({"network": block, "country_code": code}.get(f, "") for f in fields)
+    files = {"networks": [network("1.2.0.0/16", "XA"), network("1.2.3/40", "XA")], "names": ["XA,Exampleland"],
+             "tiles": ["North,city,0123", "North,city,9"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    at = lambda name: str(tmp_path / name)
+    assert cli.main(["import-ranges", at("networks"), at("names"), at("ranges"), at("bad_ranges")]) == 0
+    assert cli.main(["import-templates", at("template"), at("bad_tiles"), at("tiles")]) == 0
+    assert '"ranges": 1' in capsys.readouterr().out
+    assert spark.read.parquet(at("ranges")).first().country_name == "Exampleland"
+    assert [tuple(r) for r in spark.read.parquet(at("template")).collect()] == [("North", "0123")]
