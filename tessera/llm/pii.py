@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,24 +64,75 @@ FEATURES = {
     "assigned": "CAST(s.before RLIKE '[=:] *[\"'']?$' AS INT)",
 }
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+#: Items of a text that fill one array; long texts take many.
+BLOCK = 128
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _pass(items: Column, zero: Column, kind: str, block: Callable[[Column, Column], Column]) -> Column:
+    """What one pass over ``items`` puts out, as an array of type ``kind``.
+
+    Appending to one array copies it each time, which is quadratic in a text's
+    length. So ``block(state, items)`` handles a few items from the state that
+    those before left, and returns the new state with their output in ``out``.
+    """
+    empty = F.array().cast(kind)
+    blocks = _let(items, lambda every: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.ceil(F.size(every) / BLOCK).cast("int") - 1, F.lit(0))),
+        lambda i: F.slice(every, i * BLOCK + 1, BLOCK)))
+    return F.aggregate(
+        blocks, F.struct(zero.withField("out", empty).alias("last"), F.array().cast(f"array<{kind}>").alias("done")),
+        lambda d, own: F.struct(block(d["last"].withField("out", empty), own).alias("last"),
+                                F.array_append(d["done"], d["last"]["out"]).alias("done")),
+        lambda d: F.flatten(F.array_append(d["done"], d["last"]["out"])))
 
 
 def located(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` with their place in code points (end
     exclusive) and the characters before them."""
-    between = F.split(text, pattern, -1)
-    found = F.aggregate(
-        F.zip_with(between, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                   lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
-        lambda done, x: F.when(x["value"].isNull(), done).otherwise(F.struct(
-            (done["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("at"),
-            F.array_append(done["spans"], F.struct(
-                (done["at"] + F.length(x["gap"])).alias("start"),
-                (done["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"),
-                x["value"].alias("value"),
-                F.substring(x["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))).alias("spans"))))
-    return F.when(text.rlike(pattern), found["spans"]).otherwise(F.array().cast(_SPANS))
+    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+
+    def place(done: Column, x: Column) -> Column:
+        start = done["at"] + F.length(x["gap"])
+        return F.when(x["value"].isNull(), done).otherwise(F.struct(
+            (start + F.length(x["value"])).alias("at"),
+            F.array_append(done["out"], F.struct(
+                start.alias("start"), (start + F.length(x["value"])).alias("end"), x["value"].alias("value"),
+                F.substring(x["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))).alias("out")))
+
+    found = _pass(pieces, F.struct(F.lit(0).alias("at")), _SPANS, lambda state, own: F.aggregate(own, state, place))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+
+
+def _apart(spans: Column, base: Column) -> Column:
+    """Those of ``spans``, which don't overlap each other, that overlap none of ``base``."""
+    item = lambda s, own: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.when(own, s["value"]).alias("value"),
+                                   F.when(own, s["before"]).alias("before"), own.alias("own"))
+    marked = F.array_sort(F.concat(
+        F.transform(spans, lambda s: item(s, F.lit(True))),
+        F.transform(base, lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"), F.lit(None).cast("string").alias("value"),
+                                             F.lit(None).cast("string").alias("before"), F.lit(False).alias("own")))))
+    span = lambda s: F.struct(*[s[n].alias(n) for n in ("start", "end", "value", "before")])
+
+    # A span waits until the next one starts: only then has no base span begun inside it.
+    def step(d: Column, s: Column) -> Column:
+        free = F.when(s["own"] & (s["start"] >= d["reach"]), F.array(span(s)))
+        waits = F.when(s["own"], F.coalesce(free, F.array().cast(_SPANS))).otherwise(
+            F.filter(d["waits"], lambda w: w["end"] <= s["start"]))
+        return F.struct(F.when(s["own"], d["reach"]).otherwise(F.greatest(d["reach"], s["end"])).alias("reach"),
+                        waits.alias("waits"),
+                        F.when(s["own"], F.concat(d["out"], d["waits"])).otherwise(d["out"]).alias("out"))
+
+    end = F.array(F.struct(F.lit(2**31 - 1).alias("start"), F.lit(2**31 - 1).alias("end"), F.lit(None).cast("string").alias("value"),
+                           F.lit(None).cast("string").alias("before"), F.lit(True).alias("own")))
+    free = _pass(F.concat(marked, end), F.struct(F.lit(0).alias("reach"), F.array().cast(_SPANS).alias("waits")), _SPANS,
+                 lambda state, own: F.aggregate(own, state, step))
+    return F.when((F.size(spans) == 0) | (F.size(base) == 0), spans).otherwise(free)
 
 
 def _digits(value: Column) -> Column:
@@ -118,8 +170,7 @@ def _with_candidates(docs: DataFrame, text_col: str, keep: list[str]) -> DataFra
     found = docs.select(*keep, *[located(text, p).alias(f"_{kind}") for kind, p in PATTERNS.items()],
                         located(text, CANDIDATE).alias("_loose"))
     found = found.select(*keep, F.concat(*map(_valid_spans, PATTERNS)).alias("_base"), "_loose")
-    free = F.filter("_loose", lambda s: (F.length(s["value"]) >= LEAST_NUMBER)
-                    & ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    free = _apart(F.filter("_loose", lambda s: F.length(s["value"]) >= LEAST_NUMBER), F.col("_base"))
     judged = ", ".join(f"'{name}', {test}" for name, test in (LABELERS | FEATURES).items())
     return found.withColumn("_free", free).select(
         *keep, "_base",
@@ -206,14 +257,19 @@ def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in angle brackets; spans that
     overlap an earlier one are covered by one mask."""
     place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    done = F.aggregate(
-        place, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda d, s: F.struct(
+
+    def mask(state: Column, own: Column) -> Column:
+        # Cutting a long text counts its characters from the start, so each block of spans cuts its own part out first.
+        first = state["at"]
+        part = text.substr(first + 1, F.greatest(F.array_max(F.transform(own, lambda s: s["end"])) - first, F.lit(0)))
+        return _let(part, lambda part: F.aggregate(own, state, lambda d, s: F.struct(
             F.greatest(d["at"], s["end"]).alias("at"),
-            F.when(s["start"] < d["at"], d["parts"]).otherwise(F.array_append(d["parts"], F.concat(
-                text.substr(d["at"] + 1, s["start"] - d["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")))).alias("parts")),
-        lambda d: F.concat(F.array_join(d["parts"], ""), text.substr(d["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+            F.when(s["start"] < d["at"], d["out"]).otherwise(F.array_append(d["out"], F.concat(
+                part.substr(d["at"] - first + 1, s["start"] - d["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")))).alias("out"))))
+
+    masked = F.array_join(_pass(place, F.struct(F.lit(0).alias("at")), "array<string>", mask), "")
+    rest = text.substr(F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(masked, rest)).otherwise(text)
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

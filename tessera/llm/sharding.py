@@ -7,8 +7,8 @@ boundaries inside, until none is. Only those counts reach the driver. Then the
 shard splitters are known exactly, and so is each range's place in its shard:
 one exchange by range numbers the rows, and no task sorts a whole shard.
 
-A range is cut inside one text hash only where copies of one text outweigh the
-tolerance; smaller groups of copies stay whole.
+A range is cut inside one text hash only where the copies of one text weigh more
+than a shard may be off; smaller groups of copies stay whole.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tessera.session import stage
 from tessera.sources.tables import read_table
 
 #: Boundaries proposed at first, and inside each range that is too heavy.
-FIRST_PROBES = 2048
+FIRST_PROBES = 8192
 PROBES = 64
 _KEY = np.dtype([("hash", "<i8"), ("id", "<i8")])
 _LEAST = np.iinfo(np.int64).min
@@ -71,27 +71,34 @@ def _inside(first, last, probes: int) -> list[tuple[int, int]]:
     return [(first[0], s) if one_hash else (s, _LEAST) for s in steps]
 
 
-def _balanced_ranges(keys: DataFrame, share: float) -> tuple[np.ndarray, list]:
+def _balanced_ranges(keys: DataFrame, share: float, group_share: float) -> tuple[np.ndarray, list]:
     """Boundaries and exact counts of ranges that hold at most ``share`` of all
-    bytes each, or one key."""
+    bytes each, or one key, or all rows of one hash with at most ``group_share``."""
     bounds, counted = np.empty(0, _KEY), []
     proposed = _inside((_LEAST, 0), (-_LEAST - 1, 0), FIRST_PROBES)
     while proposed:
         bounds = np.unique(np.array([*bounds.tolist(), *proposed], _KEY))
         counted = _count(keys, bounds)
-        heavy = share * sum(c["size"] for c in counted)
-        proposed = [b for c in counted if c["size"] > heavy and c["first"] != c["last"]
-                    for b in _inside(c["first"], c["last"], PROBES)]
+        total = sum(c["size"] for c in counted)
+        # A range between bounds p - 1 and p is part of a group if either lies inside one hash.
+        in_group = np.concatenate([[False], bounds["id"] != _LEAST, [False]])
+        proposed = []
+        for c in counted:
+            whole = c["first"].h0 == c["last"].h1 and not in_group[c["part"]:c["part"] + 2].any()
+            if c["first"] != c["last"] and c["size"] > total * (group_share if whole else share):
+                proposed += _inside(c["first"], c["last"], PROBES)
     return bounds, counted
 
 
 def byte_shards(docs: DataFrame, shards: int = 24, tolerance: float = 0.005, id_col: str = "doc_id",
-                text_col: str = "text", row_overhead: int = 8) -> DataFrame:
+                text_col: str = "text", row_overhead: int = 8, group_tolerance: float = 0.02) -> DataFrame:
     """(id_col, size, text_crc32, shard, slot) of every row.
 
     size is the text's UTF-8 length plus ``row_overhead``. Shards hold nearly
     equal sizes: each splitter lies within ``tolerance`` of a shard's share of
-    its ideal place, or at the next edge of a larger row. slot numbers a
+    its ideal place, or at the next edge of a larger row or group. Rows with
+    equal texts share a shard unless together they hold more than
+    ``group_tolerance`` of a shard's share. slot numbers a
     shard's rows from 0 without gaps. NULL texts have no bytes, and NULL ids
     sort first. An empty table gives no rows.
     """
@@ -100,7 +107,7 @@ def byte_shards(docs: DataFrame, shards: int = 24, tolerance: float = 0.005, id_
         F.col(id_col).alias("given"), F.coalesce(F.col(id_col).cast("bigint"), F.lit(_LEAST)).alias("id"),
         F.xxhash64(text_col).alias("hash"), F.crc32(content).alias("text_crc32"),
         (F.octet_length(content) + row_overhead).cast("bigint").alias("size")), "byte_shards")
-    bounds, counted = _balanced_ranges(keys.select("hash", "id", "size"), tolerance / shards)
+    bounds, counted = _balanced_ranges(keys.select("hash", "id", "size"), tolerance / shards, group_tolerance / shards)
 
     # Each range goes to the shard in whose share of all bytes its middle lies.
     total, bytes_before, rows_before = sum(c["size"] for c in counted), 0, 0

@@ -30,6 +30,8 @@ from tessera.sources.tables import read_table
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+#: Payload bytes that a reading task holds before it passes them on.
+READ_BYTES = 16 << 20
 MIN_REVISIT_BYTES = 100
 #: Magic numbers of a skippable frame and of the seek table's footer.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -156,7 +158,8 @@ def write_bundles(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
                 ["page_id", "bundle", "frame", "frame_start", "frame_bytes", "record_start", "record_bytes"])
 
         for batch in batches:
-            for page_id, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            # One page at a time: a batch of large pages is held once only.
+            for page_id, url, html, digest, refers_to in ([v.as_py() for v in row] for row in zip(*batch.columns, strict=True)):
                 if page_id is None:
                     raise ValueError("a page without page_id cannot be archived")
                 if bundle is None:
@@ -180,6 +183,7 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
 
     Each frame that holds a listed record is fetched and decompressed once per
     run of its records, so a filtered index reads only the frames it needs.
+    Pages are passed on by bytes, so that large ones never pile up in a task.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +191,16 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
         unpack = zstandard.ZstdDecompressor()
         at, frame = None, b""
         number = lambda urn: int(urn.removeprefix("<urn:page:").removesuffix(">"))
+        kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())
+
+        def pages(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows, strict=True) if rows else [()] * 7
+            return pa.RecordBatch.from_arrays(
+                list(map(pa.array, columns, kinds)),
+                ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
+
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for row in batch.to_pylist():
                 if at != (row["bundle"], row["frame"]):
                     at = row["bundle"], row["frame"]
@@ -200,11 +212,11 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
                 rows.append((number(warc["WARC-Record-ID"]), warc["WARC-Target-URI"], int(http["Content-Length"]),
                              warc["WARC-Payload-Digest"].removeprefix("sha256:"), warc["WARC-Type"],
                              number(original) if original else None, None if original else payload.decode()))
-            columns = zip(*rows, strict=True) if rows else [()] * 7
-            kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays(
-                list(map(pa.array, columns, kinds)),
-                ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
+                held += len(payload)
+                if held >= READ_BYTES:
+                    yield pages(rows)
+                    rows, held = [], 0
+            yield pages(rows)
 
     return index.mapInArrow(read, "page_id bigint, url string, payload_bytes bigint, payload_digest string, "
                                   "record_type string, refers_to bigint, html string")
