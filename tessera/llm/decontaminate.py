@@ -5,9 +5,12 @@ shorter one. Where a document holds a passage with at most k edits, it shares
 at least (length - q + 1 - k * q) of the passage's q-grams, all within k
 diagonals of each other. So a document is scanned once against a bitmap of the
 benchmark's q-grams; stretches with too few of them are left; in the others
-shared q-grams are counted per benchmark text and overlapping diagonal band;
-and where enough lie close together, a banded alignment verifies each passage
-that can hold them. No passage within the edit budget is missed.
+shared q-grams are counted per benchmark text, and then per overlapping diagonal
+band; and where enough lie close together, a banded alignment verifies each
+passage that can hold them. No passage within the edit budget is missed.
+
+Indentation, rules and tables share the same few q-grams everywhere. Matches are
+therefore listed for one bounded stretch at a time.
 
 Letters are compared without case, and any white space counts as a space.
 """
@@ -33,11 +36,20 @@ PASSAGE = 64
 CHARS_PER_EDIT = 16
 #: Shorter benchmark texts hold no whole q-gram and are not searched for.
 SHORTEST = Q
+#: Longer benchmark texts are indexed in segments, which overlap by a passage.
+SEGMENT = 1024
+#: Matches that are listed at once, more only where a single stretch has them.
+MATCHES = 1 << 16
 #: Benchmark characters that are searched for in one scan of the documents.
 BLOCK_CHARS = 2_000_000
+#: Stands for what lies before and after a text.
+OUTSIDE = np.iinfo(np.uint32).max
+#: The q-grams that a passage shares start at most this far apart.
+REACH = PASSAGE + PASSAGE // CHARS_PER_EDIT - Q
 #: Passages that are aligned at once.
 ALIGNED = 4096
-_BITS = 20
+#: Bits of the bitmap's size, at least, and places in it for each benchmark q-gram.
+_BITS, _PLACES = 20, 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,21 +73,40 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return np.ndarray(len(low) - Q + 1, dtype="<u8", buffer=low, strides=(1,))
 
 
-def _places(grams: np.ndarray) -> np.ndarray:
-    return (grams * _MIX) >> np.uint64(64 - _BITS)
+def _places(grams: np.ndarray, size: int) -> np.ndarray:
+    """For each q-gram its place in a bitmap of that size, a power of two."""
+    return (grams * _MIX) >> np.uint64(65 - size.bit_length())
+
+
+def _stretches(place: np.ndarray, matches: np.ndarray, reach: int) -> Iterator[slice]:
+    """Slices of ascending places with about MATCHES matches each, so that all
+    places within ``reach`` of one lie together in some slice."""
+    total, start, end = np.cumsum(matches), 0, 0
+    while end < len(place):
+        before = total[start - 1] if start else 0
+        end = max(np.searchsorted(total, before + MATCHES, "right"), np.searchsorted(place, place[start] + 2 * reach, "right"))
+        yield slice(start, end)
+        if end < len(place):
+            start = np.searchsorted(place, place[end] - reach)
 
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Some benchmark texts, the length of their passages, and their q-grams in order."""
+    """Some benchmark texts in segments, the length of their passages, and their q-grams in order."""
 
     items: list
-    texts: list[np.ndarray]
+    owners: np.ndarray
+    #: The letters of all segments, and where each one's start.
+    letters: np.ndarray
+    text_starts: np.ndarray
     lengths: np.ndarray
     last_starts: np.ndarray
     grams: np.ndarray
     gram_items: np.ndarray
     gram_offsets: np.ndarray
+    #: Where the matches of another q-gram or segment start, and the q-gram there.
+    runs: np.ndarray
+    run_grams: np.ndarray
     bitmap: np.ndarray
 
     def find(self, text: str) -> list[tuple]:
@@ -85,7 +116,7 @@ class PassageIndex:
         grams = _grams(codes)
         if not len(grams) or not self.items:
             return []
-        shared = self.bitmap[_places(grams)]
+        shared = self.bitmap[_places(grams, len(self.bitmap))]
         before = np.concatenate([[0], np.cumsum(shared, dtype=np.int32)])
         dense = np.zeros(len(grams), dtype=bool)
         for length in np.unique(self.lengths).tolist():
@@ -93,52 +124,91 @@ class PassageIndex:
             for start in np.flatnonzero(before[span:] - before[:-span] >= _least_shared(length, edits)):
                 dense[start:start + span] = True
         at = np.flatnonzero(dense & shared)
-        return self._verify(codes, *self._candidates(grams[at], at)) if len(at) else []
-
-    def _candidates(self, grams: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The items, starts in them and first diagonals of the passages to align."""
-        low, high = np.searchsorted(self.grams, grams, "left"), np.searchsorted(self.grams, grams, "right")
-        times = high - low
-        entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item, offset, at = self.gram_items[entry], self.gram_offsets[entry], np.repeat(at, times)
+        low, high = (np.searchsorted(self.run_grams, grams[at], side) for side in ("left", "right"))
+        at, low, times = at[high > low], low[high > low], (high - low)[high > low]
+        found: dict[int, tuple] = {}
+        for own in _stretches(at, times, REACH):
+            for candidates in self._candidates(*self._per_segment(at[own], low[own], times[own])):
+                self._verify(codes, *candidates, found)
+        return [(self.items[i], *where) for i, where in sorted(found.items())]
+
+    def _per_segment(self, at: np.ndarray, low: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(run, place in the text) of q-grams that lie close to enough others of
+        the same segment, by segment and place."""
+        run, at = _spread(low, times), np.repeat(at, times)
+        segment = self.gram_items[self.runs[run]]
+        order = np.lexsort((at, segment))
+        run, at, segment = run[order], at[order], segment[order]
+        length = self.lengths[segment]
+        edits = length // CHARS_PER_EDIT
+        place = segment * (at.max(initial=0) + REACH + 1) + at
+        end = np.searchsorted(place, place + length + edits - Q, "right")
+        first = np.flatnonzero(end - np.arange(len(place)) >= _least_shared(length, edits))
+        near = np.zeros(len(place) + 1, dtype=np.int64)
+        np.add.at(near, first, 1)
+        np.add.at(near, end[first], -1)
+        near = np.cumsum(near[:-1]) > 0
+        return run[near], at[near]
+
+    def _candidates(self, run: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The segments, starts in them and first diagonals of the passages to align."""
+        ends = np.append(self.runs[1:], len(self.grams))
+        times = ends[run] - self.runs[run]
+        place = self.gram_items[self.runs[run]] * (at.max(initial=0) + REACH + 1) + at
+        for own in _stretches(place, times, REACH):
+            entry = _spread(self.runs[run[own]], times[own])
+            yield self._in_bands(self.gram_items[entry], self.gram_offsets[entry], np.repeat(at[own], times[own]))
+
+    def _in_bands(self, item: np.ndarray, offset: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # Every diagonal lies in two bands, each two steps wide and one step from the next.
         band = (at - offset) // (self.lengths[item] // CHARS_PER_EDIT + 1)
-        keys = np.concatenate([band, band - 1]) * len(self.items) + np.tile(item, 2)
-        bands, n = np.unique(keys, return_counts=True)
-        own = self.lengths[bands % len(self.items)]
-        own = np.flatnonzero(np.isin(keys, bands[n >= _least_shared(own, own // CHARS_PER_EDIT)]))
-        own = own[np.lexsort((np.tile(at, 2)[own], keys[own]))]
-        keys, at, offset = keys[own], np.tile(at, 2)[own], np.tile(offset, 2)[own]
-        band, item = np.divmod(keys, len(self.items))
+        keys = np.concatenate([band, band - 1]) * len(self.text_starts) + np.tile(item, 2)
+        at, offset = np.tile(at, 2), np.tile(offset, 2)
+        order = np.lexsort((at, keys))
+        keys, at, offset = keys[order], at[order], offset[order]
+        # A q-gram of the text counts once in a band, however often the segment has it there.
+        new = np.append(True, (keys[1:] != keys[:-1]) | (at[1:] != at[:-1]))[:len(keys)]
+        each, number = np.flatnonzero(new), np.cumsum(new) - 1
+        item = keys[each] % len(self.text_starts)
         length = self.lengths[item]
         edits = length // CHARS_PER_EDIT
         # The first q-gram that a passage shares has the others right behind it in its band.
-        last = np.arange(len(keys)) + _least_shared(length, edits) - 1
-        there = np.minimum(last, len(keys) - 1)
-        first = np.flatnonzero((last < len(keys)) & (keys[there] == keys) & (at[there] - at <= length + edits - Q))
-        # At most k * q of the passage's q-grams before it are lost.
-        back = np.arange(Q * (PASSAGE // CHARS_PER_EDIT) + 1)
-        start = offset[first, None] - back
-        fits = (back <= Q * edits[first, None]) & (start >= 0) & (start <= self.last_starts[item[first], None])
-        row, column = np.nonzero(fits)
-        width = self.last_starts.max() + 1
-        keys, start = np.divmod(np.unique(keys[first[row]] * width + start[row, column]), width)
-        band, item = np.divmod(keys, len(self.items))
+        last = np.arange(len(each)) + _least_shared(length, edits) - 1
+        there = each[np.minimum(last, len(each) - 1)]
+        enough = (last < len(each)) & (keys[there] == keys[each]) & (at[there] - at[each] <= length + edits - Q)
+        first, width = enough[number], SEGMENT + 1
+        keys, offset = np.divmod(np.unique(keys[first] * width + offset[first]), width)
+        item = keys % len(self.text_starts)
+        # At most k * q of the passage's q-grams before it are lost; the q-gram before it in the band has its own starts.
+        low = np.maximum(offset - Q * (self.lengths[item] // CHARS_PER_EDIT), 0)
+        low[1:] = np.where(keys[1:] == keys[:-1], np.maximum(low[1:], offset[:-1] + 1), low[1:])
+        times = np.maximum(np.minimum(offset, self.last_starts[item]) - low + 1, 0)
+        start, (band, item) = _spread(low, times), np.divmod(np.repeat(keys, times), len(self.text_starts))
         return item, start, band * (self.lengths[item] // CHARS_PER_EDIT + 1) + start
 
-    def _verify(self, codes: np.ndarray, item: np.ndarray, start: np.ndarray, diagonal: np.ndarray) -> list[tuple]:
-        found: dict[int, tuple] = {}
+    def _verify(self, codes: np.ndarray, item: np.ndarray, start: np.ndarray, diagonal: np.ndarray, found: dict) -> None:
+        """Align passages, and add to ``found`` where each benchmark text's lie and the fewest edits."""
         lengths = self.lengths[item]
         for length in np.unique(lengths).tolist():
             edits, every = length // CHARS_PER_EDIT, np.flatnonzero(lengths == length)
             for own in np.split(every, range(ALIGNED, len(every), ALIGNED)):
-                patterns = np.stack([self.texts[i][a:a + length] for i, a in zip(item[own], start[own], strict=True)])
+                patterns = self.letters[(self.text_starts[item[own]] + start[own])[:, None] + np.arange(length)]
                 least, ends = banded_edits(patterns, codes, diagonal[own], edits)
-                for i, e, end in zip(item[own].tolist(), least.tolist(), ends.tolist(), strict=True):
-                    if e <= edits:
-                        a, b, c = found.get(i, (end, end, e))
-                        found[i] = min(a, max(end - length, 0)), max(b, end), min(c, e)
-        return [(self.items[i], *where) for i, where in sorted(found.items())]
+                hit = np.flatnonzero(least <= edits)
+                hit = hit[np.argsort(self.owners[item[own[hit]]], kind="stable")]
+                owners, at = np.unique(self.owners[item[own[hit]]], return_index=True)
+                if len(hit):
+                    least, ends = least[hit], ends[hit]
+                    for i, a, b, c in zip(owners.tolist(), np.minimum.reduceat(ends, at).tolist(),
+                                          np.maximum.reduceat(ends, at).tolist(), np.minimum.reduceat(least, at).tolist(), strict=True):
+                        a = max(a - length, 0)
+                        before = found.get(i, (a, b, c))
+                        found[i] = min(a, before[0]), max(b, before[1]), min(c, before[2])
+
+
+def _spread(low: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """low, low + 1, ... for each of ``low``, as many as ``times`` says."""
+    return np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
 
 
 def _least_shared(length, edits):
@@ -149,45 +219,56 @@ def _least_shared(length, edits):
 def banded_edits(patterns: np.ndarray, codes: np.ndarray, diagonal: np.ndarray, edits: int) -> tuple:
     """For each pattern the fewest edits to a stretch of ``codes`` that starts on
     one of 2 * (edits + 1) diagonals from ``diagonal`` on, and where it ends.
-    Values above ``edits`` are only lower bounds of being too many."""
+    edits + 1 stands for any larger number."""
+    n, length = patterns.shape
     starts, width = 2 * (edits + 1), 2 * (edits + 1) + 2 * edits
-    # Column c of a row i stands for the text position diagonal + i + c - edits.
-    column = np.arange(width)
-    cost = np.where((column >= edits) & (column < edits + starts), 0, edits + 1) + np.zeros((len(patterns), 1), np.int64)
-    first = diagonal[:, None] + column - edits
-    outside = np.iinfo(np.uint32).max
-    cost[(first < 0) | (first > len(codes))] = edits + 1
-    for i in range(patterns.shape[1]):
-        place = first + i
-        letters = np.where((place >= 0) & (place < len(codes)), codes[np.clip(place, 0, len(codes) - 1)], outside)
-        best = cost + (letters != patterns[:, i:i + 1])
-        best[:, :-1] = np.minimum(best[:, :-1], cost[:, 1:] + 1)
-        cost = np.minimum.accumulate(best - column, axis=1) + column
-    ended = first + patterns.shape[1]
+    least, ends = np.full(n, edits + 1), np.zeros(n, dtype=np.int64)
+    # Patterns stand side by side. Line c of step i is the text position diagonal + i + c - edits.
+    place = diagonal + np.arange(-edits, length + width - edits)[:, None]
+    met = np.where((place >= 0) & (place < len(codes)), codes[np.clip(place, 0, len(codes) - 1)], OUTSIDE)
+    line, letters = np.arange(width)[:, None], np.ascontiguousarray(patterns.T)
+    own, cost = np.arange(n), np.full((width, n), edits + 1, dtype=np.int8)
+    cost[(line >= edits) & (line < edits + starts) & (place[:width] >= 0) & (place[:width] <= len(codes))] = 0
+    for i in range(length):
+        best = cost + (met[i:i + width] != letters[i])
+        np.minimum(best[:-1], cost[1:] + 1, out=best[:-1])
+        for c in range(1, width):
+            np.minimum(best[c], best[c - 1] + 1, out=best[c])
+        cost = best
+        if i % 8 == 7:
+            # Patterns that already need too many edits are left.
+            near = cost.min(axis=0) <= edits
+            own, cost, met, letters = own[near], cost[:, near], met[:, near], letters[:, near]
+    ended = diagonal[own] + length + line - edits
     cost[(ended < 0) | (ended > len(codes))] = edits + 1
-    where = cost.argmin(axis=1)
-    rows = np.arange(len(patterns))
-    return cost[rows, where], ended[rows, where]
+    where, every = cost.argmin(axis=0), np.arange(len(own))
+    least[own], ends[own] = np.minimum(cost[where, every], edits + 1), ended[where, every]
+    return least, ends
 
 
 def index_passages(rows: list[tuple]) -> PassageIndex:
     """Index (item, text) rows; texts under eight characters are left out."""
-    items, texts = [], []
+    items, owners, texts = [], [], []
     for item, text in rows:
         codes = _codes(text or "")
         if len(codes) >= SHORTEST:
+            starts = range(0, max(len(codes) - PASSAGE, 0) + 1, SEGMENT - PASSAGE + 1)
+            texts += [codes[a:a + SEGMENT] for a in starts]
+            owners += [len(items)] * len(starts)
             items.append(item)
-            texts.append(codes)
     per_text = [_grams(t) for t in texts]
     sizes = [len(g) for g in per_text]
     grams = np.concatenate([np.empty(0, np.uint64), *per_text])
     order = np.argsort(grams, kind="stable")
-    bitmap = np.zeros(1 << _BITS, dtype=bool)
-    bitmap[_places(grams)] = True
+    bitmap = np.zeros(1 << max(_BITS, (_PLACES * len(grams)).bit_length()), dtype=bool)
+    bitmap[_places(grams, len(bitmap))] = True
     lengths = np.array([min(len(t), PASSAGE) for t in texts], dtype=np.int64)
     last_starts = np.array([len(t) for t in texts], dtype=np.int64) - lengths
-    return PassageIndex(items, texts, lengths, last_starts, grams[order], np.repeat(np.arange(len(texts)), sizes)[order],
-                        np.concatenate([np.empty(0, np.int64), *map(np.arange, sizes)])[order], bitmap)
+    grams, segments = grams[order], np.repeat(np.arange(len(texts)), sizes)[order]
+    runs = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (segments[1:] != segments[:-1]))[:len(grams)])
+    return PassageIndex(items, np.array(owners, dtype=np.int64), np.concatenate([np.empty(0, np.uint32), *texts]),
+                        np.cumsum([0, *map(len, texts)])[:-1], lengths, last_starts, grams, segments,
+                        np.concatenate([np.empty(0, np.int64), *map(np.arange, sizes)])[order], runs, grams[runs], bitmap)
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[PassageIndex]:
