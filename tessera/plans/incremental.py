@@ -6,8 +6,9 @@ folder: the stream's checkpoint records which files are done, so a run picks
 up exactly the files not yet completed, and a run that stopped part-way
 resumes with its unfinished batch. Every batch's enriched rows and its
 located/unlocated counts are committed through :mod:`tessera.streaming.batches`,
-so a batch's output becomes visible only once it is complete and is never
-counted twice.
+so none is ever counted twice. Readers see a run's output only when the whole
+run is complete: its last step publishes all its batches with one marker. What a
+stopped run had finished is published with the run that ends its work.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tessera.plans.enrichment import ENRICHED_SCHEMA, observed_enrichment
 from tessera.session import join_path, work_dir
 from tessera.sources.ranges import ip_ranges_scan
 from tessera.sources.tables import read_parquet
-from tessera.streaming.batches import commit_batch, committed, new_attempt, read_committed, write_batch
+from tessera.streaming.batches import commit_batch, committed, new_attempt, publish, published, read_committed, write_batch
 
 LOG_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("received_at", TimestampType()),
@@ -65,17 +66,18 @@ def enrich_new_files(spark: SparkSession, landing_glob: str, ranges_path: str, o
              .option("checkpointLocation", join_path(output_dir, "_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    publish(spark, output_dir)
     return run_id
 
 
 def enriched_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The enriched rows of every completed batch."""
-    return read_committed(spark, output_dir, ENRICHED_SCHEMA).select(*[f.name for f in ENRICHED_SCHEMA.fields])
+    """The enriched rows of every completed run."""
+    return published(spark, output_dir, read_committed(spark, output_dir, ENRICHED_SCHEMA)).select(*[f.name for f in ENRICHED_SCHEMA.fields])
 
 
 def run_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Located and unlocated counts per run, over its completed batches."""
-    m = committed(spark, output_dir)
+    """Located and unlocated counts per run, over its published batches."""
+    m = published(spark, output_dir, committed(spark, output_dir))
     return (m.select("run_id", F.get_json_object("metrics", "$.located").cast("bigint").alias("located"),
                      F.get_json_object("metrics", "$.unlocated").cast("bigint").alias("unlocated"))
             .groupBy("run_id").agg(F.sum("located").alias("located"), F.sum("unlocated").alias("unlocated")))

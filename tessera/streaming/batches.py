@@ -9,15 +9,14 @@ the stream records the batch, the replay writes a second, identical attempt,
 and readers use exactly one attempt per batch (the smallest id). Nothing is
 overwritten or deleted.
 
-Tables that are updated in place (running counts) store each batch's changed
-keys; :func:`read_latest` keeps, per key, the row of the latest batch.
+Running counts need no output of their own: they are the state of a streaming
+aggregation, and :func:`read_state` reads it as of the last completed batch,
+at a cost that does not grow with the number of batches.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -73,6 +72,23 @@ def committed(spark: SparkSession, base: str) -> DataFrame:
             .select("batch_id", "_m.attempt", "_m.run_id", "_m.metrics"))
 
 
+def publish(spark: SparkSession, base: str) -> None:
+    """Show readers of :func:`published` every batch committed so far, all at once."""
+    last = committed(spark, base).agg(F.max("batch_id").alias("last_batch")).first().last_batch
+    if last is not None:
+        spark.createDataFrame([(last,)], "last_batch bigint").coalesce(1).write.mode("errorifexists").parquet(
+            join_path(base, "published", f"run={uuid.uuid4().hex}"))
+
+
+def published(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose batch_id has been published."""
+    path = join_path(base, "published")
+    if not _exists(spark, path):
+        return rows.limit(0)
+    last = spark.read.schema("last_batch bigint").parquet(path).agg(F.max("last_batch")).first()[0]
+    return rows.where(F.col("batch_id") <= F.lit(last))
+
+
 def read_committed(spark: SparkSession, base: str, schema: StructType, markers: str | None = None) -> DataFrame:
     """Rows of every committed batch, one attempt each, with batch_id. The
     markers are those in ``base``, or in the folder ``markers`` where another
@@ -86,9 +102,11 @@ def read_committed(spark: SparkSession, base: str, schema: StructType, markers:
     return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def read_latest(spark: SparkSession, base: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Per key, the values from the latest committed batch that changed it."""
-    rows = read_committed(spark, base, schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def read_state(spark: SparkSession, checkpoint: str, keys: StructType, values: StructType) -> DataFrame:
+    """The groups of a streaming aggregation as its last completed batch left
+    them: its grouping columns ``keys``, and its sums and counts in the order of
+    ``values``. Before the first batch there are none."""
+    if not _exists(spark, join_path(checkpoint, "state", "0")):
+        return spark.createDataFrame([], StructType(keys.fields + values.fields))
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key").cast(keys).alias("k"), F.col("value").cast(values).alias("v")).select("k.*", "v.*")

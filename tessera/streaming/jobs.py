@@ -7,9 +7,9 @@ repeating rows. ``trigger_once=True`` processes everything available and stops
 (Spark's ``availableNow`` trigger); otherwise the query runs until stopped.
 
 Aggregations that must stay exact whatever arrives late run as stateful
-streaming aggregations in ``update`` mode; each micro-batch's changed groups
-are appended as a committed batch, and readers keep the latest value per
-group (:func:`tessera.streaming.batches.read_latest`).
+streaming aggregations. Their running result is read from the checkpoint's
+state store (:func:`tessera.streaming.batches.read_state`), so nothing else is
+written and reading costs the same after any number of batches.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.functions.geo import quadkey
 from tessera.functions.text import space_tokens
@@ -35,7 +35,7 @@ from tessera.sources.ad_log import events
 from tessera.sources.ranges import ip_ranges_scan
 from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_scan
 from tessera.sources.weather import project_day_temp
-from tessera.streaming.batches import commit_batch, new_attempt, read_committed, read_latest, write_batch
+from tessera.streaming.batches import commit_batch, new_attempt, read_committed, read_state, write_batch
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
@@ -58,15 +58,18 @@ def _finish(query: StreamingQuery, trigger_once: bool) -> StreamingQuery:
     return query
 
 
-def _upsert_writer(spark: SparkSession, changed: DataFrame, output_dir: str):
-    run_id = uuid.uuid4().hex
+def _keep_state(counts: DataFrame, output_dir: str, trigger_once: bool) -> StreamingQuery:
+    """Run an aggregation for its state alone."""
+    writer = counts.writeStream.outputMode("update").format("noop")
+    return _finish(_start(writer, join_path(output_dir, "_checkpoint"), trigger_once), trigger_once)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        attempt = new_attempt()
-        write_batch(batch, output_dir, batch_id, attempt)
-        commit_batch(spark, output_dir, batch_id, attempt, run_id)
 
-    return changed.writeStream.outputMode("update").foreachBatch(process)
+def _state(spark: SparkSession, output_dir: str, keys: StructType, values: StructType) -> DataFrame:
+    return read_state(spark, join_path(output_dir, "_checkpoint"), keys, values)
+
+
+def _fields(kind: type, *names: str) -> StructType:
+    return StructType([StructField(n, kind()) for n in names])
 
 
 # Enrichment -----------------------------------------------------------------
@@ -96,20 +99,15 @@ def enriched_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # Regional report -----------------------------------------------------------
 
-DEVICE_COUNTS_SCHEMA = StructType([
-    StructField("ad_id", StringType()), StructField("region", StringType()), StructField("device_id", StringType()),
-    StructField("imp", LongType()), StructField("clk", LongType()),
-])
-
-
 def stream_region_report(spark: SparkSession, log_stream: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
                          output_dir: str, regions: Sequence[str] | str = ALL_REGIONS,
                          trigger_once: bool = True) -> StreamingQuery:
     """Keep per-(ad, region, device) impression and click counts up to date.
 
     The state holds one row per (ad, region, device), so distinct viewers and
-    clickers stay exact however late a row arrives; :func:`region_report_view`
-    derives the report from the stored counts.
+    clickers stay exact however late a row arrives. A device is kept as a digest
+    of 32 bytes, whatever the length of its id; :func:`region_report_view`
+    derives the report from the counts.
     """
     template = filter_regions(region_tiles_scan(tiles), regions)
     lengths = tile_lengths(template)
@@ -119,16 +117,17 @@ def stream_region_report(spark: SparkSession, log_stream: DataFrame, valid_range
              .select("log_type", "ad_id", "device_id", "quadkey"))
     contributions = region_prefix_join(tiled, template, lengths=lengths)
     imp = is_impression(F.col("log_type"))
-    per_device = (contributions.groupBy("ad_id", "region", "device_id")
+    device = F.when(has_device(F.col("device_id")), F.unhex(F.sha2("device_id", 256)))
+    per_device = (contributions.groupBy("ad_id", "region", device.alias("device"))
                   .agg(F.count_if(imp).alias("imp"), F.count_if(~imp).alias("clk")))
-    query = _start(_upsert_writer(spark, per_device, output_dir), join_path(output_dir, "_checkpoint"), trigger_once)
-    return _finish(query, trigger_once)
+    return _keep_state(per_device, output_dir, trigger_once)
 
 
 def region_report_view(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current regional report derived from the stored per-device counts."""
-    counts = read_latest(spark, output_dir, DEVICE_COUNTS_SCHEMA, ["ad_id", "region", "device_id"])
-    dev = has_device(F.col("device_id"))
+    """The current regional report derived from the counts per device."""
+    keys = _fields(StringType, "ad_id", "region").add("device", BinaryType())
+    counts = _state(spark, output_dir, keys, _fields(LongType, "imp", "clk"))
+    dev = F.col("device").isNotNull()
     return (counts.groupBy("ad_id", "region")
             .agg(F.sum("imp").alias("impressions"), F.count_if((F.col("imp") > 0) & dev).alias("viewers"),
                  F.sum("clk").alias("clicks"), F.count_if((F.col("clk") > 0) & dev).alias("clickers")))
@@ -136,12 +135,6 @@ def region_report_view(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # Hourly counts ---------------------------------------------------------------
 
-HOURLY_SCHEMA = StructType([
-    StructField("ad_id", StringType()), StructField("hour", StringType()),
-    StructField("impressions", LongType()), StructField("clicks", LongType()),
-])
-
-
 def stream_hourly_counts(spark: SparkSession, log_stream: DataFrame, output_dir: str,
                          trigger_once: bool = True) -> StreamingQuery:
     """Impressions and clicks per (ad, event hour), updated when late rows arrive."""
@@ -151,13 +144,12 @@ def stream_hourly_counts(spark: SparkSession, log_stream: DataFrame, output_dir:
               .groupBy("ad_id", "hour")
               .agg(F.count_if(F.coalesce(imp, F.lit(False))).alias("impressions"),
                    F.count_if(~F.coalesce(imp, F.lit(False))).alias("clicks")))
-    query = _start(_upsert_writer(spark, counts, output_dir), join_path(output_dir, "_checkpoint"), trigger_once)
-    return _finish(query, trigger_once)
+    return _keep_state(counts, output_dir, trigger_once)
 
 
 def hourly_counts_view(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current impressions and clicks per ad and event hour."""
-    return read_latest(spark, output_dir, HOURLY_SCHEMA, ["ad_id", "hour"])
+    return _state(spark, output_dir, _fields(StringType, "ad_id", "hour"), _fields(LongType, "impressions", "clicks"))
 
 
 def stream_windowed_counts(spark: SparkSession, log_stream: DataFrame, output_dir: str,
@@ -230,38 +222,29 @@ def dedup_view(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # Word count and daily means --------------------------------------------------
 
-WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])
-
-
 def stream_word_count(spark: SparkSession, lines_stream: DataFrame, output_dir: str,
                       trigger_once: bool = True) -> StreamingQuery:
-    """Keep running counts of single-space tokens as an updatable table."""
+    """Keep running counts of single-space tokens as the stream's state."""
     counts = (lines_stream.select(F.explode(space_tokens(F.col("value"))).alias("word"))
               .groupBy("word").agg(F.count("*").alias("count")))
-    query = _start(_upsert_writer(spark, counts, output_dir), join_path(output_dir, "_checkpoint"), trigger_once)
-    return _finish(query, trigger_once)
+    return _keep_state(counts, output_dir, trigger_once)
 
 
 def word_count_view(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current count per word."""
-    return read_latest(spark, output_dir, WORD_COUNT_SCHEMA, ["word"])
-
-
-DAY_PARTIALS_SCHEMA = StructType([StructField("day", StringType()), StructField("temp_sum", LongType()),
-                                  StructField("n", LongType())])
+    return _state(spark, output_dir, _fields(StringType, "word"), _fields(LongType, "count"))
 
 
 def stream_daily_means(spark: SparkSession, lines_stream: DataFrame, output_dir: str,
                        trigger_once: bool = True) -> StreamingQuery:
-    """Keep per-day temperature sums and counts as an updatable table."""
+    """Keep per-day temperature sums and counts as the stream's state."""
     partials = (project_day_temp(lines_stream).groupBy("day")
                 .agg(F.sum(F.col("temp").cast("bigint")).alias("temp_sum"), F.count("temp").alias("n")))
-    query = _start(_upsert_writer(spark, partials, output_dir), join_path(output_dir, "_checkpoint"), trigger_once)
-    return _finish(query, trigger_once)
+    return _keep_state(partials, output_dir, trigger_once)
 
 
 def daily_means_view(spark: SparkSession, output_dir: str) -> DataFrame:
-    partials = read_latest(spark, output_dir, DAY_PARTIALS_SCHEMA, ["day"])
+    partials = _state(spark, output_dir, _fields(StringType, "day"), _fields(LongType, "temp_sum", "n"))
     return partials.select("day", F.expr("CAST(temp_sum div n AS INT)").alias("mean_temp"))
 
 
