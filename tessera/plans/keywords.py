@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.reports import top_k_per_group
+from tessera.operators.sizing import broadcast_if_small
 from tessera.session import stage
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 
 #: Letters, combining marks and numbers of any script, and the underscore.
 WORD = r"[\p{L}\p{M}\p{N}_]+"
@@ -20,11 +21,16 @@ def document_keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     how rare documents with it are among the n that have a text. Words are
     lower-cased; ties go to the smaller word.
     """
-    texts = docs.where(F.col("text").isNotNull())
-    words = spread(texts).select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    # Texts move once, as they are; their words are counted where each document is.
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").repartition("doc_id")
+    words = texts.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
     counts = stage(words.groupBy("doc_id", F.lower("word").alias("word")).agg(F.count("*").alias("tf")), "document_words")
-    found_in = counts.groupBy("word").agg(F.count("*").alias("df"))
-    scored = counts.join(found_in, "word").withColumn("score", F.col("tf") * F.log(F.lit(texts.count()) / F.col("df")))
+    # Most words are in one document only, so the others are few enough to send to every task.
+    shared = stage(counts.groupBy("word").agg(F.count("*").alias("df")).where("df > 1"), "shared_words")
+    n_docs = docs.where(F.col("text").isNotNull()).count()
+    scored = (counts.join(broadcast_if_small(shared, shared.count()), "word", "left")
+              .withColumn("df", F.coalesce("df", F.lit(1).cast("bigint")))
+              .withColumn("score", F.col("tf") * F.log(F.lit(n_docs) / F.col("df"))))
     return (top_k_per_group(scored, "doc_id", [F.round("score", 9).desc(), F.col("word").asc()], k)
             .select("doc_id", "rank", "word", "tf", "df", "score"))
 

@@ -76,3 +76,9 @@ def test_mean_by_field(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("a;-3\na;-4\nb;x\n;5\nb\nb;2147483648\nc;+7\n")
     got = imports.mean_by_field(spark, str(tmp_path / "lines.txt"), key_pos=0, value_pos=1, sep=";")
     assert sorted(map(tuple, got.collect())) == [("", 1, 5), ("a", 2, -3), ("c", 1, 7)]
+
+
+def test_words_are_looked_up_without_moving_the_counts(spark):
+    docs = spark.createDataFrame([(1, "a b b"), (2, "b c"), (3, None)], "doc_id long, text string")
+    plan = keywords.document_keywords(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(word" not in plan and "BroadcastHashJoin" in plan
