@@ -19,6 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.regions import innermost_tile, region_sets
+from tessera.operators.sizing import broadcast_if_small
+from tessera.session import stage
+
 IMPRESSION = "1"
 
 
@@ -35,9 +39,15 @@ def has_device(device: Column) -> Column:
 def activity_counts(events: DataFrame, keys: Sequence[str], log_type: str = "log_type",
                     device: str = "device_id") -> DataFrame:
     """impressions, viewers, clicks and clickers per ``keys``."""
+    return _per_group(_per_device(events, keys, log_type, device), keys, device)
+
+
+def _per_device(events: DataFrame, keys: Sequence[str], log_type: str = "log_type", device: str = "device_id") -> DataFrame:
     imp = is_impression(F.col(log_type))
-    per_device = (events.groupBy(*keys, device)
-                  .agg(F.count_if(imp).alias("_imp"), F.count_if(~imp).alias("_clk")))
+    return events.groupBy(*keys, device).agg(F.count_if(imp).alias("_imp"), F.count_if(~imp).alias("_clk"))
+
+
+def _per_group(per_device: DataFrame, keys: Sequence[str], device: str = "device_id") -> DataFrame:
     dev = has_device(F.col(device))
     return (per_device.groupBy(*keys)
             .agg(F.sum("_imp").alias("impressions"),
@@ -46,6 +56,50 @@ def activity_counts(events: DataFrame, keys: Sequence[str], log_type: str = "log
                  F.count_if((F.col("_clk") > 0) & dev).alias("clickers")))
 
 
+def region_activity_counts(events: DataFrame, tiles: DataFrame, by: str = "region") -> DataFrame:
+    """As :func:`activity_counts` per ad and region (or another column ``by`` of
+    the tile rows) over every pair of an event and a tile row that contains it.
+
+    No such pair is formed: each event gets the set of regions of its innermost tile.
+    """
+    sets = stage(region_sets(tiles, by), "region_sets")
+    places = _per_device(events, ["ad_id", "quadkey"]).withColumnRenamed("quadkey", "_at")
+    inner = innermost_tile(places.withColumn("quadkey", F.col("_at")), places.columns, tiles)
+    placed = inner.join(broadcast_if_small(sets.select("quadkey", "region_set"), sets.count()), "quadkey")
+    return set_activity_counts(placed, sets, by)
+
+
+def set_activity_counts(placed: DataFrame, sets: DataFrame, by: str = "region") -> DataFrame:
+    """The counts of :func:`region_activity_counts` from rows (ad_id, device_id,
+    region_set, _imp, _clk), where ``sets`` lists the regions of each set.
+
+    A device that an ad met in one set of regions only, or that has no id, is
+    counted per set, before the regions are listed. Only devices met in several
+    sets are compared region by region.
+    """
+    sets = sets.select("region_set", "regions").dropDuplicates(["region_set"])
+    sets = broadcast_if_small(sets, sets.agg(F.sum(F.size("regions"))).first()[0] or 0)
+    dev = has_device(F.col("device_id"))
+    met = (placed.withColumn("_apart", F.when(~dev, F.col("region_set"))).groupBy("ad_id", "device_id", "_apart")
+           .agg(F.collect_list(F.struct("region_set", "_imp", "_clk")).alias("_met")))
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return rows.join(sets, "region_set").select(*rows.columns, F.inline("regions"))
+
+    # Rows of one device in one set may still come in several parts.
+    one = F.size(F.array_distinct("_met.region_set")) == 1
+    shown, clicked = (F.aggregate(f"_met.{c}", F.lit(0).cast("bigint"), lambda x, y: x + y) for c in ("_imp", "_clk"))
+    single = (met.where(one).select("ad_id", "device_id", F.col("_met")[0]["region_set"].alias("region_set"),
+                                    shown.alias("_imp"), clicked.alias("_clk")))
+    totals = listed(_per_group(single, ["ad_id", "region_set"])).select(
+        "ad_id", by, *[(F.col(c) * F.col("n_tiles")).alias(c) for c in ("impressions", "clicks")], "viewers", "clickers")
+    several = listed(met.where(~one).select("ad_id", "device_id", "_apart", F.inline("_met")))
+    compared = (several.groupBy("ad_id", by, "device_id", "_apart")
+                .agg(F.sum(F.col("_imp") * F.col("n_tiles")).alias("_imp"), F.sum(F.col("_clk") * F.col("n_tiles")).alias("_clk")))
+    return (totals.unionByName(_per_group(compared, ["ad_id", by])).groupBy("ad_id", by)
+            .agg(*[F.sum(c).alias(c) for c in ("impressions", "viewers", "clicks", "clickers")]))
+
+
 def activity_counts_approx(events: DataFrame, keys: Sequence[str], log_type: str = "log_type",
                            device: str = "device_id", lg_k: int = 14) -> DataFrame:
     """As :func:`activity_counts`, with HyperLogLog estimates of viewers and

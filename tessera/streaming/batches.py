@@ -47,7 +47,7 @@ def commit_batch(spark: SparkSession, base: str, batch_id: int, attempt: str, ru
         join_path(base, "markers", f"batch_id={batch_id}", f"attempt={attempt}"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = getattr(spark.sparkContext, "_jvm", None)
     if jvm is not None:
@@ -64,7 +64,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, base: str) -> DataFrame:
     """One marker row per committed batch: batch_id, attempt, run_id, metrics."""
     path = join_path(base, "markers")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], MARKER_SCHEMA)
     markers = spark.read.schema(MARKER_SCHEMA).parquet(path)
     return (markers.groupBy("batch_id")
@@ -83,7 +83,7 @@ def publish(spark: SparkSession, base: str) -> None:
 def published(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
     """Those of ``rows`` whose batch_id has been published."""
     path = join_path(base, "published")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return rows.limit(0)
     last = spark.read.schema("last_batch bigint").parquet(path).agg(F.max("last_batch")).first()[0]
     return rows.where(F.col("batch_id") <= F.lit(last))
@@ -95,7 +95,7 @@ def read_committed(spark: SparkSession, base: str, schema: StructType, markers:
     table of the same attempts is committed last."""
     full = StructType(schema.fields + [StructField("batch_id", LongType()), StructField("attempt", StringType())])
     path = join_path(base, "data")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full).drop("attempt")
     data = spark.read.schema(full).parquet(path)
     chosen = committed(spark, markers or base).select("batch_id", "attempt")
@@ -106,7 +106,7 @@ def read_state(spark: SparkSession, checkpoint: str, keys: StructType, values: S
     """The groups of a streaming aggregation as its last completed batch left
     them: its grouping columns ``keys``, and its sums and counts in the order of
     ``values``. Before the first batch there are none."""
-    if not _exists(spark, join_path(checkpoint, "state", "0")):
+    if not path_exists(spark, join_path(checkpoint, "state", "0")):
         return spark.createDataFrame([], StructType(keys.fields + values.fields))
     state = spark.read.format("statestore").load(checkpoint)
     return state.select(F.col("key").cast(keys).alias("k"), F.col("value").cast(values).alias("v")).select("k.*", "v.*")

@@ -23,19 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
-from tessera.functions.geo import quadkey
 from tessera.functions.text import space_tokens
-from tessera.operators.regions import region_prefix_join, tile_lengths
-from tessera.operators.reports import IMPRESSION, event_timestamp, has_device, is_impression
+from tessera.operators.regions import innermost_tile, region_sets
+from tessera.operators.reports import IMPRESSION, event_timestamp, has_device, is_impression, set_activity_counts
 from tessera.plans.adlog_sql import LOG_FIELDS_CTE
 from tessera.plans.enrichment import ENRICHED_SCHEMA, observed_enrichment
-from tessera.plans.locate import LOCATED, locate
-from tessera.session import fresh_path, join_path, work_dir
+from tessera.plans.locate import LOCATED, locate, with_tiles
+from tessera.session import fresh_path, join_path, stage, work_dir
 from tessera.sources.ad_log import events
 from tessera.sources.ranges import ip_ranges_scan
 from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_scan
 from tessera.sources.weather import project_day_temp
-from tessera.streaming.batches import commit_batch, new_attempt, read_committed, read_state, write_batch
+from tessera.streaming.batches import commit_batch, new_attempt, path_exists, read_committed, read_state, write_batch
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
@@ -99,38 +98,42 @@ def enriched_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # Regional report -----------------------------------------------------------
 
+REGION_SETS = "quadkey string, regions array<struct<region: string, n_tiles: bigint>>, region_set binary"
+
+
 def stream_region_report(spark: SparkSession, log_stream: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
                          output_dir: str, regions: Sequence[str] | str = ALL_REGIONS,
                          trigger_once: bool = True) -> StreamingQuery:
-    """Keep per-(ad, region, device) impression and click counts up to date.
+    """Keep impression and click counts per ad, device and set of regions up to date.
 
-    The state holds one row per (ad, region, device), so distinct viewers and
-    clickers stay exact however late a row arrives. A device is kept as a digest
-    of 32 bytes, whatever the length of its id; :func:`region_report_view`
-    derives the report from the counts.
+    Distinct viewers and clickers stay exact however late a row arrives. An event
+    adds to one row of the state, however many regions and tiles contain it: the
+    sets are stored next to the state, and :func:`region_report_view` derives the
+    report from both. Devices are kept as digests of 32 bytes.
     """
     template = filter_regions(region_tiles_scan(tiles), regions)
-    lengths = tile_lengths(template)
-    located = locate(log_stream, valid_ranges, payload=("latitude", "longitude"), keep=("seq",))
-    tiled = (located.where(F.col(LOCATED))
-             .withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), 15))
-             .select("log_type", "ad_id", "device_id", "quadkey"))
-    contributions = region_prefix_join(tiled, template, lengths=lengths)
+    sets_path = join_path(output_dir, "region_sets", f"run={uuid.uuid4().hex}")
+    region_sets(template).write.mode("errorifexists").parquet(sets_path)
+    sets = spark.read.schema(REGION_SETS).parquet(sets_path)
+    # Each range gets its set of regions once, before any event arrives.
+    inner = innermost_tile(with_tiles(valid_ranges), ["start_ip", "end_ip"], template)
+    placed = stage(inner.join(sets.select("quadkey", "region_set"), "quadkey").drop("quadkey"), "placed_ranges")
+    located = locate(log_stream, placed, payload=("region_set",), keep=("seq",)).where(F.col(LOCATED))
     imp = is_impression(F.col("log_type"))
     device = F.when(has_device(F.col("device_id")), F.unhex(F.sha2("device_id", 256)))
-    per_device = (contributions.groupBy("ad_id", "region", device.alias("device"))
+    per_device = (located.groupBy("ad_id", "region_set", device.alias("device"))
                   .agg(F.count_if(imp).alias("imp"), F.count_if(~imp).alias("clk")))
     return _keep_state(per_device, output_dir, trigger_once)
 
 
 def region_report_view(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current regional report derived from the counts per device."""
-    keys = _fields(StringType, "ad_id", "region").add("device", BinaryType())
-    counts = _state(spark, output_dir, keys, _fields(LongType, "imp", "clk"))
-    dev = F.col("device").isNotNull()
-    return (counts.groupBy("ad_id", "region")
-            .agg(F.sum("imp").alias("impressions"), F.count_if((F.col("imp") > 0) & dev).alias("viewers"),
-                 F.sum("clk").alias("clicks"), F.count_if((F.col("clk") > 0) & dev).alias("clickers")))
+    keys = _fields(StringType, "ad_id").add("region_set", BinaryType()).add("device", BinaryType())
+    counts = _state(spark, output_dir, keys, _fields(LongType, "_imp", "_clk")).withColumn("device_id", F.base64("device"))
+    # Every start of the stream stores its sets; equal ones have the same digest.
+    path = join_path(output_dir, "region_sets")
+    sets = spark.read.schema(REGION_SETS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], REGION_SETS)
+    return set_activity_counts(counts, sets).select("ad_id", "region", "impressions", "viewers", "clicks", "clickers")
 
 
 # Hourly counts ---------------------------------------------------------------
