@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.geo import quadkey
 from tessera.functions.ip import ipv6_to_hex, is_ipv6_candidate
 from tessera.operators.iplookup import locate_ipv6
-from tessera.operators.regions import region_prefix_join
-from tessera.operators.reports import activity_counts
+from tessera.operators.reports import region_activity_counts
 from tessera.plans.adlog_sql import IPV6_CTE, counts_sql, quadkey_sql
 from tessera.plans.locate import ENRICH_PAYLOAD, LOCATED, locate
 from tessera.plans.regional import REPORT_COLUMNS
@@ -60,8 +59,8 @@ def run_dual_stack_report(spark: SparkSession, log_path: str, ranges_path: str,
      .where(protocol.isNotNull()).withColumn("quadkey", quadkey(F.col("latitude"), F.col("longitude"), 15))
      .write.mode("errorifexists").parquet(enriched_path))
     events = read_parquet(spark, enriched_path).select("ad_id", "log_type", "device_id", "quadkey")
-    contributions = region_prefix_join(events, filter_regions(region_tiles_scan(tiles), regions))
-    return activity_counts(contributions, ["ad_id", "region"]).select(*REPORT_COLUMNS), counts.get
+    template = filter_regions(region_tiles_scan(tiles), regions)
+    return region_activity_counts(events, template).select(*REPORT_COLUMNS), counts.get
 
 
 def dual_stack_region_report_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tessera.functions.geo import quadkey
 from tessera.operators.dedup import first_delivery
 from tessera.operators.regions import region_prefix_join
 from tessera.operators.reports import (activity_counts, activity_counts_approx, has_device, is_impression,
-                                       late_arrival_report, tile_event_counts, top_regions_per_ad)
+                                       late_arrival_report, region_activity_counts, tile_event_counts, top_regions_per_ad)
 from tessera.operators.tiles import minimal_cover
 from tessera.operators.travel import device_travel_distance
 from tessera.plans.adlog_sql import LOCATED_CTE, LOG_FIELDS_CTE, counts_sql
@@ -34,24 +34,30 @@ from tessera.sources.tiles import ALL_REGIONS, filter_regions, region_tiles_reje
 REPORT_COLUMNS = ("ad_id", "region", "impressions", "viewers", "clicks", "clickers")
 
 
+def _template(tiles: DataFrame, regions: Sequence[str] | str, once_per_region: bool = False) -> DataFrame:
+    template = filter_regions(region_tiles_scan(tiles), regions)
+    return minimal_cover(template) if once_per_region else template
+
+
+def placed_events(log: DataFrame, valid_ranges: DataFrame, observation: Observation | None = None,
+                  range_rows: int | None = None) -> DataFrame:
+    """event_time, log_type, ad_id, device_id and quadkey of every located event."""
+    # Each range gets its tile once, not every event.
+    located = locate(log, with_tiles(valid_ranges), payload=("quadkey",), keep=("seq",), range_rows=range_rows)
+    if observation is not None:
+        located = located.observe(observation, F.count_if(F.col(LOCATED)).alias("located"),
+                                  F.count_if(~F.col(LOCATED)).alias("unlocated"))
+    return located.where(F.col(LOCATED)).select("event_time", "log_type", "ad_id", "device_id", "quadkey")
+
+
 def region_contributions(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame, regions: Sequence[str] | str = ALL_REGIONS,
                          once_per_region: bool = False, observation: Observation | None = None,
                          range_rows: int | None = None, by: str = "region") -> DataFrame:
     """event_time, log_type, ad_id, device_id and ``by`` of every (event, tile
     row) pair whose tile contains the event; see :func:`region_report`."""
-    template = filter_regions(region_tiles_scan(tiles), regions)
-    if once_per_region:
-        template = minimal_cover(template)
-    # Each range gets its tile and the regions that hold it once, not every event.
-    tiled = with_tiles(valid_ranges).select("start_ip", "end_ip", "quadkey")
-    regions_of = (region_prefix_join(tiled, template, attribute=by).groupBy("start_ip", "end_ip")
-                  .agg(F.collect_list(F.struct(by)).alias("_regions")))
-    placed = tiled.select("start_ip", "end_ip").join(regions_of, ["start_ip", "end_ip"], "left")
-    located = locate(log, placed, payload=("_regions",), keep=("seq",), range_rows=range_rows)
-    if observation is not None:
-        located = located.observe(observation, F.count_if(F.col(LOCATED)).alias("located"),
-                                  F.count_if(~F.col(LOCATED)).alias("unlocated"))
-    return located.where(F.col(LOCATED)).select("event_time", "log_type", "ad_id", "device_id", F.inline("_regions"))
+    events = placed_events(log, valid_ranges, observation, range_rows)
+    return (region_prefix_join(events, _template(tiles, regions, once_per_region), attribute=by)
+            .select("event_time", "log_type", "ad_id", "device_id", by))
 
 
 def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
@@ -66,8 +72,9 @@ def region_report(log: DataFrame, valid_ranges: DataFrame, tiles: DataFrame,
     ``once_per_region`` the template is first reduced to its minimal cover, in
     which at most one tile per region contains any event.
     """
-    contributions = region_contributions(log, valid_ranges, tiles, regions, once_per_region, observation, range_rows, by)
-    return activity_counts(contributions, ["ad_id", by]).select("ad_id", by, *REPORT_COLUMNS[2:])
+    events = placed_events(log, valid_ranges, observation, range_rows)
+    return (region_activity_counts(events, _template(tiles, regions, once_per_region), by)
+            .select("ad_id", by, *REPORT_COLUMNS[2:]))
 
 
 def run_region_report(spark: SparkSession, log_path: str, ranges_path: str, tiles_path: str,
@@ -325,7 +332,7 @@ def region_report_from_enriched(enriched: DataFrame, tiles: DataFrame,
     without locating the addresses again."""
     template = filter_regions(region_tiles_scan(tiles), regions)
     ev = events(enriched, keep=("quadkey",)).select("log_type", "ad_id", "device_id", "quadkey")
-    return activity_counts(region_prefix_join(ev, template), ["ad_id", "region"]).select(*REPORT_COLUMNS)
+    return region_activity_counts(ev, template).select(*REPORT_COLUMNS)
 
 
 def ad_region_report_from_table(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:
@@ -359,7 +366,7 @@ def region_report_from_text(enriched_lines: DataFrame, tiles: DataFrame,
     """The regional report from enriched text lines written by the enrichment job."""
     template = filter_regions(region_tiles_scan(tiles), regions)
     ev = project_enriched_events(spread(enriched_lines))
-    return activity_counts(region_prefix_join(ev, template), ["ad_id", "region"]).select(*REPORT_COLUMNS)
+    return region_activity_counts(ev, template).select(*REPORT_COLUMNS)
 
 
 def ad_region_report_from_text(spark: SparkSession, base_dir: str, regions=ALL_REGIONS) -> DataFrame:

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from tessera.operators.regions import region_prefix_join, region_sets
+from tessera.operators.reports import activity_counts, region_activity_counts
 from tessera.session import fresh_path, join_path
 from tessera.streaming import jobs
 from tests.compare import normalised, spark_rows
 
+TILES = [("A", "1"), ("A", "13"), ("A", "13"), ("B", "13"), ("B", "132"), ("C", "02"), ("A", "02")]
+EVENTS = [("x", "1", "u1", "1320"), ("x", "1", "u1", "0200"), ("x", "2", "u2", "1300"), ("x", "2", "u2", "1321"), ("x", None, "", "1320"),
+          ("x", "1", None, "0211"), ("x", "1", None, "1320"), ("y", "1", "u1", "3000"), ("y", "1", "u3", "1"), (None, "1", "u3", "132")]
+
+
+def test_counts_equal_those_over_all_pairs(spark):
+    tiles = spark.createDataFrame(TILES, "region string, quadkey string")
+    events = spark.createDataFrame(EVENTS, "ad_id string, log_type string, device_id string, quadkey string")
+    want = activity_counts(region_prefix_join(events, tiles), ["ad_id", "region"])
+    assert normalised(spark_rows(region_activity_counts(events, tiles))) == normalised(spark_rows(want))
+    assert region_sets(tiles).count() == 4
+
 
 def test_stream_keeps_one_row_per_event_at_most(spark, base_dir):
     work = fresh_path(spark, "test_region_sets")
