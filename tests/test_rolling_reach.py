@@ -39,3 +39,9 @@ def test_reports_read_summaries_only(spark, tmp_path):
     assert report(3) == [("a", "x", "2026-06-01", 1, 1, 0, 0), ("a", "x", "2026-06-03", 2, 1, 1, 0)]
     assert report(2) == [("a", "x", "2026-06-01", 1, 1, 0, 0), ("a", "x", "2026-06-03", 1, 1, 1, 0)]
     assert rolling_reach.rolling_reach(stored.limit(0)).count() == 0
+
+
+def test_a_span_of_days_moves_each_summary_once(spark):
+    days = spark.createDataFrame([("2026-06-01", "1", "a", "d1", "x")], "event_time string, log_type string, ad_id string, device_id string, region string")
+    report = rolling_reach.rolling_reach(rolling_reach.daily_summaries(days))
+    assert "explode" not in report._jdf.queryExecution().optimizedPlan().toString().lower()
