@@ -5,12 +5,11 @@ rating pairs; similarity is ``sum(x*y) / (sqrt(sum(x^2)) * sqrt(sum(y^2)))``
 over those rows only, 0.0 when the denominator is 0, and ``n_pairs`` counts
 the rows (repeated ratings multiply).
 
-The self-join on user is inherently quadratic per user. The scores only need
-four sums per pair, which Spark combines inside each task before the shuffle
-by pair, so the shuffle carries one row per pair per task rather than every
-rating pair. Users with very many ratings are joined in blocks: their ratings
-are dealt into blocks of bounded size and every two blocks meet on a key of
-their own, so one user's pairs spread over many tasks.
+The pairs are inherently quadratic per user. The scores only need four sums per
+pair, which :mod:`tessera.operators.pair_sums` forms without moving any pair.
+Where the rating pairs themselves are asked for, users with very many ratings are
+joined in blocks: their ratings are dealt into blocks of bounded size and every
+two blocks meet on a key of their own, so one user's pairs spread over many tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
+from tessera.operators.pair_sums import pair_sums
 from tessera.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tessera.session import stage
 
 PAIR_COLUMNS = ("item_a", "item_b", "similarity", "n_pairs")
 
@@ -174,8 +175,7 @@ def candidate_pairs(ratings: DataFrame, min_pairs: int) -> DataFrame:
     share = sampled_share(min_pairs)
     sampled = F.pmod(F.xxhash64("user_id"), F.lit(100)) < round(100 * share)
     hits = SAMPLED_HITS if share < 1 else 1
-    found = (co_rated_pairs(ratings.where(sampled)).groupBy("item_a", "item_b").agg(F.count("*").alias("_hits"))
-             .where(F.col("_hits") >= hits).select("item_a", "item_b"))
+    found = pair_sums(ratings.where(sampled)).where(F.col("n") >= hits).select("item_a", "item_b")
     times = ratings.groupBy("user_id", "item_id").agg(F.count("*").alias("_times"))
     repeated = times.where("_times > 1").select("user_id", F.col("item_id").alias("_again"), F.col("_times").alias("_more"))
     alone = (times.join(repeated, "user_id").where((F.col("item_id") != F.col("_again")) & (F.col("_times") * F.col("_more") >= ONE_USER_HITS))
@@ -186,24 +186,12 @@ def candidate_pairs(ratings: DataFrame, min_pairs: int) -> DataFrame:
 def score_pairs(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Exact similarity of the given (item_a, item_b) only.
 
-    Each pair starts from the ratings of its rarer item and looks up whether
-    the same users rated the other one, so a popular item costs no more than
-    its partners' ratings.
+    Ratings of items in none of the pairs are left out first. Looking each pair's
+    ratings up instead would move those of a popular item once per partner.
     """
-    sizes = ratings.groupBy("item_id").agg(F.count("*").alias("_n"))
-    sized = (pairs.join(sizes.select(F.col("item_id").alias("item_a"), F.col("_n").alias("_na")), "item_a")
-             .join(sizes.select(F.col("item_id").alias("item_b"), F.col("_n").alias("_nb")), "item_b"))
-    a_first = F.col("_na") <= F.col("_nb")
-    start = sized.select(F.when(a_first, F.col("item_a")).otherwise(F.col("item_b")).alias("item_id"),
-                         F.when(a_first, F.col("item_b")).otherwise(F.col("item_a")).alias("_other"))
-    seen = ratings.select("item_id", "user_id", F.col("rating").alias("_rating")).join(start, "item_id")
-    other = ratings.select(F.col("item_id").alias("_other"), "user_id", F.col("rating").alias("_other_rating"))
-    both = seen.join(other, ["_other", "user_id"])
-    ordered = F.col("item_id") < F.col("_other")
-    return similarity_from_partials(pair_partials(both.select(
-        F.least("item_id", "_other").alias("item_a"), F.greatest("item_id", "_other").alias("item_b"),
-        F.when(ordered, F.col("_rating")).otherwise(F.col("_other_rating")).alias("rating_a"),
-        F.when(ordered, F.col("_other_rating")).otherwise(F.col("_rating")).alias("rating_b"))))
+    items = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item_id")).distinct()
+    return (similarity_from_partials(pair_sums(ratings.join(items, "item_id", "left_semi")))
+            .join(pairs, ["item_a", "item_b"], "left_semi"))
 
 
 def strong_pairs_sampled(ratings: DataFrame, min_similarity: float = 0.9, min_pairs: int = 20) -> DataFrame:
@@ -212,7 +200,7 @@ def strong_pairs_sampled(ratings: DataFrame, min_similarity: float = 0.9, min_pa
     Scores are exact. A pair just above ``min_pairs`` is missed with a chance of
     at most 4 %, one with more support hardly ever.
     """
-    return (score_pairs(ratings, candidate_pairs(ratings, min_pairs))
+    return (score_pairs(ratings, stage(candidate_pairs(ratings, min_pairs), "candidates"))
             .where((F.col("similarity") > min_similarity) & (F.col("n_pairs") > min_pairs)))
 
 
