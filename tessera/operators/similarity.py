@@ -89,7 +89,7 @@ def similarity_from_partials(partials: DataFrame) -> DataFrame:
 
 def item_similarity(ratings: DataFrame) -> DataFrame:
     """(item_a, item_b, similarity, n_pairs) for every co-rated pair."""
-    return similarity_from_partials(pair_partials(co_rated_pairs(ratings)))
+    return similarity_from_partials(pair_sums(ratings))
 
 
 def similar_items(similarity: DataFrame, item_id: int, min_similarity: float, min_pairs: int) -> DataFrame:

@@ -43,3 +43,8 @@ def test_a_long_list_is_paired_in_chunks(monkeypatch):
     rows = pa.Table.from_batches(pair_sums._sum_pairs(iter([batch, batch]))).to_pylist()
     assert [tuple(r.values()) for r in rows] == [(a, b, 2.0 * a * b, 2.0 * a * a, 2.0 * b * b, 2)
                                                  for a, b in [(3, 5), (3, 7), (3, 9), (5, 7), (5, 9), (7, 9)]]
+
+
+def test_no_shuffle_by_pair(spark):
+    plan = similarity.item_similarity(made_up_ratings(spark, 3))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(item_a" not in plan
