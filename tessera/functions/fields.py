@@ -36,7 +36,10 @@ def split_trimmed(text, separator: str, runs: bool = False) -> Column:
 
 def split_fields(text, sep: str = ",") -> Column:
     """Split on every occurrence of the literal separator ``sep``, no quoting."""
-    return split_trimmed(text, re.escape(sep))
+    text = _col(text)
+    # Few lines end with a separator; the others need no search for a run of them.
+    return (F.when(F.endswith(text, F.lit(sep)), split_trimmed(text, re.escape(sep)))
+            .otherwise(F.split(text, re.escape(sep), -1)))
 
 
 def field(fields, index: int) -> Column:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tessera.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits_broadcast
 
 
 def template_shape(tiles: DataFrame) -> tuple[int, list[int]]:
@@ -87,3 +87,22 @@ def region_sets(tiles: DataFrame, by: str = "region") -> DataFrame:
               .agg(F.sum("n_tiles").alias("n_tiles")))
     return (around.groupBy("quadkey").agg(F.sort_array(F.collect_list(F.struct(by, "n_tiles"))).alias("regions"))
             .withColumn("region_set", F.unhex(F.sha2(F.to_json("regions"), 256))))
+
+
+def with_region_set(places: DataFrame, sets: DataFrame, broadcast_limit_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``places``, which are distinct rows, with the region_set of the longest tile of
+    :func:`region_sets` that contains their quadkey; those in no tile drop out.
+
+    Tiles that fit in memory are looked up once per length, which adds no rows.
+    """
+    n_tiles, lengths = template_shape(sets)
+    tiles = sets.select("quadkey", "region_set")
+    if not lengths or not fits_broadcast(tiles, n_tiles, broadcast_limit_rows):
+        at = places.withColumnRenamed("quadkey", "_at")
+        return innermost_tile(at.withColumn("quadkey", F.col("_at")), at.columns, sets).join(tiles, "quadkey").drop("_at")
+    found = places
+    for n in lengths:
+        side = F.broadcast(tiles.where(F.length("quadkey") == n).select(F.col("quadkey").alias("_tile"), F.col("region_set").alias(f"_set{n}")))
+        found = found.join(side, F.substring(found["quadkey"], 1, n) == F.col("_tile"), "left").drop("_tile")
+    longest = F.coalesce(*[F.col(f"_set{n}") for n in reversed(lengths)])
+    return found.select(*places.columns, longest.alias("region_set")).where("region_set IS NOT NULL")

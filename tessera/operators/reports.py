@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.regions import innermost_tile, region_sets
+from tessera.operators.regions import region_sets, with_region_set
 from tessera.operators.sizing import broadcast_if_small
 from tessera.session import stage
 
@@ -63,10 +63,7 @@ def region_activity_counts(events: DataFrame, tiles: DataFrame, by: str = "regio
     No such pair is formed: each event gets the set of regions of its innermost tile.
     """
     sets = stage(region_sets(tiles, by), "region_sets")
-    places = _per_device(events, ["ad_id", "quadkey"]).withColumnRenamed("quadkey", "_at")
-    inner = innermost_tile(places.withColumn("quadkey", F.col("_at")), places.columns, tiles)
-    placed = inner.join(broadcast_if_small(sets.select("quadkey", "region_set"), sets.count()), "quadkey")
-    return set_activity_counts(placed, sets, by)
+    return set_activity_counts(with_region_set(_per_device(events, ["ad_id", "quadkey"]), sets), sets, by)
 
 
 def set_activity_counts(placed: DataFrame, sets: DataFrame, by: str = "region") -> DataFrame:

@@ -22,8 +22,12 @@ def row_bytes(side: DataFrame) -> int:
     return sum(8 if isinstance(f.dataType, (NumericType, DatetimeType, BooleanType)) else TEXT_BYTES for f in side.schema)
 
 
+def fits_broadcast(side: DataFrame, bound_rows: int, limit_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``bound_rows`` rows like those of ``side`` are few and small enough to broadcast."""
+    return bound_rows <= limit_rows and bound_rows * row_bytes(side) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(side: DataFrame, bound_rows: int, limit_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``bound_rows`` (an upper bound on the rows of
     ``side``) is within ``limit_rows`` and such rows fit in BROADCAST_BYTES."""
-    small = bound_rows <= limit_rows and bound_rows * row_bytes(side) <= BROADCAST_BYTES
-    return F.broadcast(side) if small else side
+    return F.broadcast(side) if fits_broadcast(side, bound_rows, limit_rows) else side

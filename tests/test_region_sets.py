@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from tessera.operators.regions import region_prefix_join, region_sets
+from tessera.operators.regions import region_prefix_join, region_sets, with_region_set
 from tessera.operators.reports import activity_counts, region_activity_counts
-from tessera.session import fresh_path, join_path
+from tessera.session import fresh_path, join_path, stage
 from tessera.streaming import jobs
 from tests.compare import normalised, spark_rows
 
@@ -37,3 +37,18 @@ def test_stream_keeps_one_row_per_event_at_most(spark, base_dir):
     jobs.stream_region_report(spark, stream, valid, tiles, out)
     twice = normalised((a, r, i // 2, v, c // 2, k) for a, r, i, v, c, k in spark_rows(jobs.region_report_view(spark, out)))
     assert twice == once
+
+
+def test_looking_tiles_up_adds_no_rows(spark):
+    tiles = spark.createDataFrame([("a", "0"), ("b", "01"), ("b", "0123"), ("c", "3")], "region string, quadkey string")
+    sets = stage(region_sets(tiles), "test_region_sets")
+    keys = ["", "0", "01", "0122", "01230", "1", "30", None]
+    places = spark.createDataFrame(list(enumerate(keys)), "id int, quadkey string")
+    placed = with_region_set(places, sets)
+    # Places in no tile drop out; the others take the longest one.
+    want = {1: "0", 2: "01", 3: "01", 4: "0123", 6: "3"}
+    digests = {r.quadkey: r.region_set for r in sets.collect()}
+    assert {r.id: r.region_set for r in placed.collect()} == {k: digests[t] for k, t in want.items()}
+    assert "Generate" not in placed._jdf.queryExecution().executedPlan().toString()
+    shuffled = with_region_set(places, sets, broadcast_limit_rows=0)
+    assert {r.id: r.region_set for r in shuffled.collect()} == {r.id: r.region_set for r in placed.collect()}
