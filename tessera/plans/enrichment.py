@@ -124,10 +124,11 @@ def read_enriched_by_day(spark: SparkSession, table_path: str) -> DataFrame:
         *[f.name for f in DAY_PARTITIONED_SCHEMA.fields])
 
 
-def enriched_with_day(log: DataFrame, valid_ranges: DataFrame, observation: Observation | None = None) -> DataFrame:
+def enriched_with_day(log: DataFrame, valid_ranges: DataFrame, observation: Observation | None = None,
+                      range_rows: int | None = None) -> DataFrame:
     """Enriched rows with their event day (first 10 characters of the event time)."""
     obs = observation or Observation("enrichment_by_day")
-    rows = observed_enrichment(log, valid_ranges, obs)
+    rows = observed_enrichment(log, valid_ranges, obs, range_rows=range_rows)
     return rows.withColumn("event_day", F.substring(F.split(F.col("line"), ",", 2)[0], 1, 10))
 
 

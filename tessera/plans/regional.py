@@ -339,7 +339,7 @@ def ad_region_report_from_table(spark: SparkSession, base_dir: str, regions=ALL_
     """Store the enriched log partitioned by event day, then report from the stored table."""
     log, valid, tiles = _inputs(spark, base_dir)
     table = fresh_path(spark, "enriched_by_day")
-    write_enriched_by_day(enriched_with_day(log, valid), table)
+    write_enriched_by_day(enriched_with_day(log, valid, range_rows=_range_rows(spark, base_dir)), table)
     return region_report_from_enriched(read_enriched_by_day(spark, table), tiles, regions)
 
 
