@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from tessera.operators.similarity import co_rated_pairs, pair_partials, similarity_from_partials
+from tessera.operators.pair_sums import pair_sums, pair_sums_between
+from tessera.operators.similarity import similarity_from_partials
 from tessera.operators.sizing import broadcast_if_small
-from tessera.session import join_path
+from tessera.session import join_path, stage
 from tessera.sources.ratings import ratings_scan
 from tessera.streaming.batches import commit_batch, committed, new_attempt, read_committed, write_batch
 
@@ -35,19 +36,6 @@ PARTIALS_SCHEMA = StructType([StructField("item_a", IntegerType()), StructField(
                               StructField("syy", DoubleType()), StructField("n", LongType())])
 
 
-def _cross_pairs(new: DataFrame, seen: DataFrame) -> DataFrame:
-    """Pairs of one new and one earlier rating of the same user, oriented a < b."""
-    joined = (new.alias("n").join(seen.alias("s"), "user_id")
-              .where(F.col("n.item_id") != F.col("s.item_id")))
-    new_first = F.col("n.item_id") < F.col("s.item_id")
-    return joined.select(
-        "user_id",
-        F.when(new_first, F.col("n.item_id")).otherwise(F.col("s.item_id")).alias("item_a"),
-        F.when(new_first, F.col("s.item_id")).otherwise(F.col("n.item_id")).alias("item_b"),
-        F.when(new_first, F.col("n.rating")).otherwise(F.col("s.rating")).alias("rating_a"),
-        F.when(new_first, F.col("s.rating")).otherwise(F.col("n.rating")).alias("rating_b"))
-
-
 def is_applied(spark: SparkSession, state_dir: str, batch_name: str) -> bool:
     """Whether the batch of that name is already part of the table."""
     marks = committed(spark, join_path(state_dir, "seen"))
@@ -62,7 +50,7 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_name: str, lines: Dat
     partials_dir = join_path(state_dir, "partials")
     done = committed(spark, seen_dir)
     batch_no = (done.agg(F.max("batch_id")).first()[0] or 0) + 1
-    new = ratings_scan(lines)
+    new = stage(ratings_scan(lines), "ratings")
     # Only the batch's users need their history: filter it against them (a
     # broadcast semi-join when a count bounds them) before pairing, so other
     # users' history is dropped at the scan instead of shuffled.
@@ -70,9 +58,8 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_name: str, lines: Dat
     users = broadcast_if_small(users, users.count())
     earlier = (read_committed(spark, seen_dir, RATING_SCHEMA).select("user_id", "item_id", "rating")
                .join(users, "user_id", "left_semi"))
-    pairs = co_rated_pairs(new).unionByName(_cross_pairs(new, earlier))
     attempt = new_attempt()
-    write_batch(pair_partials(pairs), partials_dir, batch_no, attempt)
+    write_batch(pair_sums(new).unionByName(pair_sums_between(new, earlier)), partials_dir, batch_no, attempt)
     write_batch(new, seen_dir, batch_no, attempt)
     run_id = uuid.uuid4().hex
     # One marker commits both tables: the partial sums are read by its attempt.
