@@ -14,8 +14,8 @@ from tessera.operators.model import held_out_predictions
 from tessera.operators.similarity import (co_rated_pairs, item_rating_summary, item_similarity, pair_partials,
                                           pairs_with_item, similar_items, similar_items_batch, similarity_clusters,
                                           similarity_from_partials, strong_pairs_sampled, top_similar_items)
-from tessera.session import fresh_path, join_path
-from tessera.sources.ratings import ratings_line_counts, ratings_rejected, ratings_scan
+from tessera.session import fresh_path, join_path, stage
+from tessera.sources.ratings import parsed_ratings, ratings_line_counts, ratings_rejected, ratings_scan
 from tessera.sources.tables import read_parquet, read_table
 from tessera.sources.text import stored_lines
 
@@ -112,7 +112,7 @@ def run_similar_items(spark: SparkSession, ratings_path: str, requests_path: str
     Unparsable lines go to ``rejected_path`` when given. The answers read the
     stored table, so later lookups can reuse it without re-pairing.
     """
-    lines = stored_lines(spark, ratings_path, lines_format)
+    lines = stage(parsed_ratings(stored_lines(spark, ratings_path, lines_format)), "parsed_ratings")
     counts = ratings_line_counts(lines).first()
     if rejected_path:
         ratings_rejected(lines).write.mode("errorifexists").parquet(rejected_path)

@@ -18,7 +18,11 @@ from tessera.functions.numbers import int32_or_null, is_decimal_text
 from tessera.sources.tables import spread
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def parsed_ratings(lines: DataFrame) -> DataFrame:
+    """Every line with its fields and whether it is valid. The functions below take
+    this table, stored, in place of the lines, so that several share one parse."""
+    if "_valid" in lines.columns:
+        return lines
     f = F.col("_f")
     user_id = int32_or_null(field(f, 0))
     item_id = int32_or_null(field(f, 1))
@@ -31,15 +35,15 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 def ratings_scan(lines: DataFrame) -> DataFrame:
     """Valid rating rows: user_id INT, item_id INT, rating DOUBLE."""
-    return _parsed(lines).where("_valid").select("user_id", "item_id", "rating")
+    return parsed_ratings(lines).where("_valid").select("user_id", "item_id", "rating")
 
 
 def ratings_rejected(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, with the raw text."""
-    return _parsed(lines).where(~F.col("_valid")).select("value")
+    return parsed_ratings(lines).where(~F.col("_valid")).select("value")
 
 
 def ratings_line_counts(lines: DataFrame) -> DataFrame:
     """One row: numbers of valid and invalid lines, counted in one pass."""
-    return _parsed(lines).agg(F.count_if("_valid").alias("valid_lines"),
+    return parsed_ratings(lines).agg(F.count_if("_valid").alias("valid_lines"),
                               F.count_if(~F.col("_valid")).alias("invalid_lines"))

@@ -7,6 +7,8 @@ import random
 import pyarrow as pa
 
 from tessera.operators import pair_sums, similarity
+from tessera.session import stage
+from tessera.sources import ratings
 from tests.compare import normalised, spark_rows
 
 SCHEMA = "user_id int, item_id int, rating double"
@@ -21,12 +23,12 @@ def made_up_ratings(spark, seed, users=30):
 
 
 def test_sums_equal_those_of_all_co_ratings(spark, monkeypatch):
-    ratings = made_up_ratings(spark, 1)
-    want = similarity.pair_partials(similarity.co_rated_pairs(ratings))
-    assert normalised(spark_rows(pair_sums.pair_sums(ratings))) == normalised(spark_rows(want))
+    rated = made_up_ratings(spark, 1)
+    want = similarity.pair_partials(similarity.co_rated_pairs(rated))
+    assert normalised(spark_rows(pair_sums.pair_sums(rated))) == normalised(spark_rows(want))
     monkeypatch.setattr(pair_sums, "LIST_RATINGS", 7)
     monkeypatch.setattr(pair_sums, "GROUP_PAIRS", 500)
-    assert normalised(spark_rows(pair_sums.pair_sums(ratings))) == normalised(spark_rows(want))
+    assert normalised(spark_rows(pair_sums.pair_sums(rated))) == normalised(spark_rows(want))
 
 
 def test_a_long_list_is_paired_in_chunks(monkeypatch):
@@ -48,3 +50,12 @@ def test_a_long_list_is_paired_in_chunks(monkeypatch):
 def test_no_shuffle_by_pair(spark):
     plan = similarity.item_similarity(made_up_ratings(spark, 3))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(item_a" not in plan
+
+
+def test_stored_parse_serves_all_readers(spark):
+    lines = spark.createDataFrame([("1\t2\t3.5",), ("1\t2",), ("x\t2\t3",)], "value string")
+    parsed = stage(ratings.parsed_ratings(lines), "test_parsed_ratings")
+    assert [tuple(r) for r in ratings.ratings_scan(parsed).collect()] == [(1, 2, 3.5)]
+    assert {r.value for r in ratings.ratings_rejected(parsed).collect()} == {"1\t2", "x\t2\t3"}
+    assert tuple(ratings.ratings_line_counts(parsed).first()) == (1, 2)
+    assert "split" not in ratings.ratings_scan(parsed)._jdf.queryExecution().optimizedPlan().toString()
