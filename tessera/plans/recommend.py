@@ -9,7 +9,7 @@ from tessera.operators.reports import top_k_per_group
 from tessera.operators.similarity import both_sides, item_similarity
 from tessera.plans.similar import RATINGS_CTE
 from tessera.session import fresh_path, join_path, stage
-from tessera.sources.ratings import ratings_rejected, ratings_scan
+from tessera.sources.ratings import parsed_ratings, ratings_rejected, ratings_scan
 from tessera.sources.tables import read_parquet
 
 
@@ -42,9 +42,9 @@ def recommendations(ratings: DataFrame, neighbours: DataFrame, k: int = 10) -> D
 def run_recommendations(spark: SparkSession, ratings_path: str, out_path: str, rejected_path: str) -> DataFrame:
     """Write every user's recommendations to ``out_path`` and return them as
     stored; lines that do not parse go to ``rejected_path``."""
-    lines = read_parquet(spark, ratings_path)
+    lines = stage(parsed_ratings(read_parquet(spark, ratings_path)), "parsed_ratings")
     ratings_rejected(lines).write.mode("errorifexists").parquet(rejected_path)
-    ratings = stage(ratings_scan(lines), "ratings")
+    ratings = ratings_scan(lines)
     neighbours = stage(item_neighbours(item_similarity(ratings)), "neighbours")
     recommendations(ratings, neighbours).write.mode("errorifexists").parquet(out_path)
     return read_parquet(spark, out_path)
