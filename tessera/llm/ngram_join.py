@@ -17,7 +17,9 @@ each class is compared with the most typical one that it shares a fragment
 with. Only pairs that these links leave in different groups are compared then,
 so no link between groups is missed. They meet in their rarer fragments: two
 sets that share k fragments still share one when each leaves out its k - 1 most
-frequent.
+frequent. Two that were compared with the same typical class share at most what
+the smaller overlap with it allows, and shingles that it lacks. Where the first
+is too little, they meet only in a shingle of the second kind, which few have.
 """
 
 from __future__ import annotations
@@ -174,15 +176,51 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return F.expr(f"{100 + percent} * least({a}.n - {a}.n_unique, {b}.n - {b}.n_unique) >= {percent} * ({a}.n + {b}.n)")
 
 
-def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The (src, dst) of ``pairs`` (src, dst, sizes, level) that are similar
-    enough: overlaps counted per fragment and summed."""
+def _overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """``pairs`` (src, dst, sizes, level) with the number of ``shared`` shingles,
+    counted per fragment and summed; pairs without any fragment in common are left out."""
     src = parts.select(F.col("id").alias("src"), "level", "fragment", F.col("hashes").alias("_s"))
     dst = parts.select(F.col("id").alias("dst"), "level", "fragment", F.col("hashes").alias("_d"))
-    shared = F.sum(F.size(F.array_intersect("_s", "_d")))
     return (pairs.join(dst, ["dst", "level"]).join(src, ["src", "level", "fragment"])
-            .groupBy("src", "dst", "sizes").agg(shared.alias("shared"))
-            .where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("src", "dst"))
+            .groupBy("src", "dst", "sizes", "level").agg(F.sum(F.size(F.array_intersect("_s", "_d"))).alias("shared")))
+
+
+def _links(overlaps: DataFrame, percent: int) -> DataFrame:
+    """The (src, dst) of ``overlaps`` that are similar enough."""
+    return overlaps.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("src", "dst")
+
+
+def _beyond(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """(src, dst, shingle): the shingles of each dst that its src lacks."""
+    src = parts.select(F.col("id").alias("src"), "level", "fragment", F.col("hashes").alias("_s"))
+    dst = parts.select(F.col("id").alias("dst"), "level", "fragment", F.col("hashes").alias("_d"))
+    lacking = F.when(F.col("_s").isNull(), F.col("_d")).otherwise(F.array_except("_d", "_s"))
+    return (pairs.join(dst, ["dst", "level"]).join(src, ["src", "level", "fragment"], "left")
+            .select("src", "dst", F.explode(lacking).alias("shingle")))
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    """Two classes as a row for :func:`_overlaps`."""
+    return [F.least(f"{a}.id", f"{b}.id").alias("src"), F.greatest(f"{a}.id", f"{b}.id").alias("dst"),
+            (F.col(f"{a}.n") + F.col(f"{b}.n")).alias("sizes"), _level(F.greatest(f"{a}.n", f"{b}.n")).alias("level")]
+
+
+def _pairs_beyond(compared: DataFrame, labels: DataFrame, sizes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes in different groups that were ``compared`` with the same
+    one and share a shingle that it lacks."""
+    named = (compared.join(sizes.withColumnRenamed("id", "dst"), "dst")
+             .join(labels.select(F.col("id").alias("dst"), F.col("component").alias("_own")), "dst", "left")
+             .join(labels.select(F.col("id").alias("src"), F.col("component").alias("_main")), "src", "left")
+             .withColumn("label", F.coalesce("_own", "dst"))
+             .withColumn("outside", F.col("label") != F.coalesce("_main", "src")))
+    # Only where someone is outside the group of the typical class can labels differ.
+    several = named.where("outside").select("src").distinct()
+    named = stage(named.join(several, "src", "left_semi"), "near_duplicates")
+    beyond = stage(_beyond(named.select("src", "dst", "level"), parts)
+                   .join(named.select("src", "dst", "n", "n_unique", "label", "outside"), ["src", "dst"])
+                   .withColumnRenamed("src", "typical").withColumnRenamed("dst", "id"), "near_duplicates")
+    return (beyond.where("outside").alias("a").join(beyond.alias("b"), ["typical", "shingle"])
+            .where((F.col("a.label") != F.col("b.label")) & _possible("a", "b", percent)).select(*_pair("a", "b")))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -233,7 +271,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
              .agg(F.min(F.struct("t.n_unique", "t.id", "t.n")).alias("t"))
              .select(F.col("t.id").alias("src"), "dst", (F.col("t.n") + F.col("_n")).alias("sizes"),
                      _level(F.greatest("t.n", "_n")).alias("level")))
-    links = stage(_links(first, parts, percent), "near_duplicates")
+    compared = stage(_overlaps(first, parts), "near_duplicates")
+    links = _links(compared, percent)
 
     labels = stage(connected_components(spark, links).withColumnRenamed("node", "id"), "near_duplicates")
     frequency = met.groupBy("signature").agg(F.count("*").alias("_f"))
@@ -243,18 +282,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
              .select("*", F.row_number().over(by_rarity).alias("_place"), F.count("*").over(own).alias("_all"),
                      F.collect_list("signature").over(by_rarity.rowsBetween(-RARER, -1)).alias("rarer"))
              .where("_place <= _all - shared + 1").drop("_f", "_place", "_all"))
-    labelled = stage(rarer.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")), "near_duplicates")
+    typical = compared.select(F.col("dst").alias("id"), F.col("src").alias("typical"), F.col("shared").alias("with_typical"))
+    labelled = stage(rarer.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
+                     .drop("component", "shared").join(typical, "id", "left"), "near_duplicates")
     main = stage(labelled.groupBy("signature").agg(F.min(F.struct("n_unique", "id", "label")).alias("t"))
                  .select("signature", F.col("t.label").alias("main")), "near_duplicates")
     # A pair across groups has an end outside its signature's main group.
     outside = labelled.join(main, "signature").where("label != main").drop("main")
+    # Below this, classes with the same typical one must share a shingle that it lacks.
+    enough = (F.coalesce(F.col("a.typical") != F.col("b.typical"), F.lit(True))
+              | ((100 + percent) * F.least("a.with_typical", "b.with_typical") >= percent * (F.col("a.n") + F.col("b.n"))))
     across = (outside.alias("a").join(labelled.alias("b"), "signature")
-              .where((F.col("a.label") != F.col("b.label")) & _possible("a", "b", percent)
-                     & ~F.arrays_overlap("a.rarer", "b.rarer"))
-              .select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"),
-                      (F.col("a.n") + F.col("b.n")).alias("sizes"),
-                      _level(F.greatest("a.n", "b.n")).alias("level")).distinct())
-    links = links.unionByName(_links(stage(across, "near_duplicates"), parts, percent))
+              .where((F.col("a.label") != F.col("b.label")) & _possible("a", "b", percent) & enough
+                     & ~F.arrays_overlap("a.rarer", "b.rarer")).select(*_pair("a", "b")))
+    across = across.union(_pairs_beyond(compared, labels, met.select("id", "n", "n_unique").distinct(), parts, percent))
+    links = links.unionByName(_links(_overlaps(stage(across.distinct(), "near_duplicates"), parts), percent))
 
     groups = connected_components(spark, links).select(F.col("node").alias("class_id"), "component")
     return (members.join(stage(groups, "near_duplicates"), "class_id", "left")
