@@ -1,24 +1,28 @@
 """Sums over the co-ratings of every item pair, formed where a pair's items belong.
 
 The number of co-ratings is quadratic per user, so they are never moved. Items are
-dealt into groups, and each user's ratings are sent once to every group that holds
-some of the user's items, in lists. The task of a group forms the pairs of its
-items and adds them up as they arrive, so it keeps one row per pair.
+dealt into groups, and every two groups meet in a task of their own, to which each
+user's ratings of their items are sent in lists. The task forms the pairs and adds
+them up as they arrive, so it keeps one row per pair. The partners of an item that
+very many users rated are thus spread over as many tasks as there are groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Co-ratings that the items of one group have, about.
+#: Co-ratings between the items of two groups, about.
 GROUP_PAIRS = 12_000_000
 #: Ratings of one user in a list; longer lists are cut.
 LIST_RATINGS = 4000
+#: More ratings than a user has.
+ALL = (1 << 31) - 1
 #: Co-ratings that are added up at once.
 CHUNK_PAIRS = 2_000_000
 
@@ -99,21 +103,35 @@ def _sum_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["item_a", "item_b", *SUMS])
 
 
-def _spread_pairs(own: DataFrame, listed: DataFrame, n_pairs: int) -> DataFrame:
-    """The sums of the pairs of each row of ``own`` (its ``_reach`` first ones) with
-    the same user's rows of ``listed``, which ``_place`` numbers from 0."""
-    groups = 1 + max(n_pairs // GROUP_PAIRS, own.sparkSession.sparkContext.defaultParallelism)
-    own = (own.withColumn("_group", F.pmod(F.xxhash64("item_id"), F.lit(groups)).cast("int"))
-           .groupBy("user_id", "_group").agg(F.collect_list(F.struct(*FIELDS, "_reach")).alias("_own"),
-                                             F.max("_reach").alias("_most")))
-    listed = (listed.groupBy("user_id", F.floor(F.col("_place") / LIST_RATINGS).alias("_cut"))
+def _groups(ratings: DataFrame, n_pairs: int) -> int:
+    """Into how many groups items are dealt: a power of two, so that a group's items
+    also fall into few buckets of a table that is bucketed by item."""
+    tasks = 1 + max(n_pairs // GROUP_PAIRS, ratings.sparkSession.sparkContext.defaultParallelism)
+    return 1 << (math.isqrt(2 * tasks) - 1).bit_length()
+
+
+def _placed(ratings: DataFrame, groups: int) -> DataFrame:
+    """The rows of :func:`_per_item`, numbered from 0 for each user and group of items."""
+    group = F.pmod(F.hash("item_id"), F.lit(groups)).alias("_group")
+    place = F.row_number().over(Window.partitionBy("user_id", "_group").orderBy("item_id")) - 1
+    # Few ratings make many lists, so their number of tasks follows that of the groups.
+    return _per_item(ratings.repartition(groups * groups, "user_id")).select("*", group).withColumn("_place", place)
+
+
+def _spread_pairs(own: DataFrame, listed: DataFrame, tasks: int, task: Column, reach: Callable[[Column], Column]) -> DataFrame:
+    """The sums of the pairs of each row of ``own`` with the same user's rows of
+    ``listed``. Two groups meet in ``task``, unless it is NULL, and ``reach`` tells from
+    a row's place how many of the other group's rows it is paired with."""
+    own = own.groupBy("user_id", "_group").agg(F.collect_list(F.struct(*FIELDS, "_place")).alias("_own"))
+    listed = (listed.groupBy("user_id", F.col("_group").alias("_other"), F.floor(F.col("_place") / LIST_RATINGS).alias("_cut"))
               .agg(F.sort_array(F.collect_list(F.struct("_place", *FIELDS))).alias("_list")))
     before = (F.col("_cut") * LIST_RATINGS).cast("int")
-    sent = own.join(listed, "user_id").where(F.col("_most") > before).select(
-        "_group", F.transform("_own._reach", lambda r: r - before).alias("reach"),
-        *(F.col(f"_own.{name}").alias(f"own_{name}") for name in FIELDS),
-        *(F.slice(F.col(f"_list.{name}"), F.lit(1), F.col("_most") - before).alias(f"list_{name}") for name in FIELDS))
-    return (sent.repartitionById(groups, "_group").drop("_group")
+    sent = (own.join(listed, "user_id").withColumn("_task", task)
+            .withColumn("reach", F.transform("_own._place", lambda place: reach(place) - before))
+            .where(F.col("_task").isNotNull() & (F.array_max("reach") > 0))
+            .select("_task", "reach", *(F.col(f"_own.{name}").alias(f"own_{name}") for name in FIELDS),
+                    *(F.col(f"_list.{name}").alias(f"list_{name}") for name in FIELDS)))
+    return (sent.repartitionById(tasks, "_task").drop("_task")
             .mapInArrow(_sum_pairs, "item_a int, item_b int, sxy double, sxx double, syy double, n bigint"))
 
 
@@ -122,18 +140,20 @@ def pair_sums(ratings: DataFrame) -> DataFrame:
     sxx and syy over the user's pairs of ratings, and their number n. One row per pair."""
     per_user = ratings.groupBy("user_id").agg(F.count("*").alias("_n"))
     n_pairs = per_user.agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()[0] or 0
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("item_id"))) - 1
-    placed = _per_item(ratings).withColumn("_place", place)
-    # Larger items come first, so those before an item are its partners.
-    return _spread_pairs(placed.withColumn("_reach", F.col("_place")).where("_reach > 0"), placed, int(n_pairs))
+    groups = _groups(ratings, int(n_pairs))
+    placed = _placed(ratings, groups)
+    group, other = F.col("_group"), F.col("_other")
+    task = F.when(group <= other, (other * (other + 1) / 2).cast("int") + group)
+    # Within a group, those before an item are its partners.
+    return _spread_pairs(placed, placed, groups * (groups + 1) // 2, task,
+                         lambda place: F.when(group == other, place).otherwise(ALL))
 
 
 def pair_sums_between(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The same sums over pairs of one new and one earlier rating of a user. A pair
     may have two rows, which add up."""
-    new, earlier = _per_item(new), _per_item(earlier)
-    counts = earlier.groupBy("user_id").agg(F.count("*").cast("int").alias("_reach"))
-    own = new.join(counts, "user_id")
-    n_pairs = own.agg(F.sum(F.col("_reach").cast("double"))).first()[0] or 0
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy("item_id")) - 1
-    return _spread_pairs(own, earlier.withColumn("_place", place), int(n_pairs))
+    counts = earlier.groupBy("user_id").agg(F.count("*").cast("double").alias("_n"))
+    n_pairs = new.join(counts, "user_id").agg(F.sum("_n")).first()[0] or 0
+    groups = _groups(new, int(n_pairs))
+    return _spread_pairs(_placed(new, groups), _placed(earlier, groups), groups * groups,
+                         F.col("_group") * groups + F.col("_other"), lambda place: F.lit(ALL))

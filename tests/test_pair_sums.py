@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tessera.operators import pair_sums, similarity
 from tessera.session import stage
@@ -59,3 +60,17 @@ def test_stored_parse_serves_all_readers(spark):
     assert {r.value for r in ratings.ratings_rejected(parsed).collect()} == {"1\t2", "x\t2\t3"}
     assert tuple(ratings.ratings_line_counts(parsed).first()) == (1, 2)
     assert "split" not in ratings.ratings_scan(parsed)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_partners_of_a_popular_item_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(pair_sums, "GROUP_PAIRS", 500)
+    rated = spark.createDataFrame([(u, i, 3.0) for u in range(200) for i in (0, 1 + u, 201 + u, 401 + u)], SCHEMA)
+    tasks = pair_sums.pair_sums(rated).where("item_a = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and max(r["count"] for r in tasks) < 400
+
+
+def test_pairs_of_a_task_fall_into_few_buckets(spark):
+    scores = similarity.item_similarity(made_up_ratings(spark, 4))
+    ends = scores.select(F.spark_partition_id().alias("task"), F.explode(F.array("item_a", "item_b")).alias("item_id"))
+    quarters = ends.groupBy("task").agg(F.countDistinct(F.pmod(F.hash("item_id"), F.lit(4))).alias("n"))
+    assert max(r.n for r in quarters.collect()) <= 2
