@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Co-ratings between the items of two groups, about.
-GROUP_PAIRS = 12_000_000
+GROUP_PAIRS = 6_000_000
 #: Ratings of one user in a list; longer lists are cut.
 LIST_RATINGS = 4000
 #: More ratings than a user has.
