@@ -23,8 +23,8 @@ BUCKETS = 64
 def store_pair_index(similarity: DataFrame, table: str, path: str, buckets: int = BUCKETS) -> DataFrame:
     """Write (item_a, item_b, similarity, n_pairs) rows as a new bucketed table
     at ``path`` and return it as stored: item_id, partner, similarity, n_pairs."""
-    # One task writes each bucket, which keeps it in one file.
-    (both_sides(similarity).repartition(buckets, "item_id").write.mode("errorifexists").option("path", path)
+    # Scored pairs come by groups of items that share few buckets, so they are written where they are.
+    (both_sides(similarity).write.mode("errorifexists").option("path", path)
      .bucketBy(buckets, "item_id").sortBy("item_id").saveAsTable(table))
     return similarity.sparkSession.table(table)
 
