@@ -244,7 +244,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     signed = profile.select("id", F.explode("signatures").alias("signature"))
     repeated = stage(signed.groupBy("signature").agg(F.count("*").alias("_n")).where("_n > 1").select("signature"),
                      "near_duplicates")
-    met = stage(signed.join(repeated, "signature").join(members.distinct(), "id")
+    # Written on its own, so that the shuffled signatures are gone before the next joins.
+    met = stage(signed.join(repeated, "signature"), "near_duplicates")
+    met = stage(met.join(members.distinct(), "id")
                 .select("signature", F.col("class_id").alias("id"), "n", "shared").distinct(), "near_duplicates")
     several = met.groupBy("signature").agg(F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a < _b")
     met = stage(met.join(several.select("signature"), "signature"), "near_duplicates")

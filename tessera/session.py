@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether Spark removes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "tessera", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -65,11 +68,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the work folder and return it as read back.
 
     The written table cuts the lineage, survives lost executors and gives
-    later joins its real size.
+    later joins its real size. Nothing reads the shuffle files of the write
+    again, so they go when it ends; else those of a whole job could pile up.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_path(base: str, *parts: str) -> str:
